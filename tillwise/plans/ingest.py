@@ -18,6 +18,13 @@ from tillwise.sources import logs, topics
 
 TYPED_COLUMNS = ["record_key", "is_null_value", "log_partition", "log_offset", "ts", "appended_at"]
 
+# Reference SQL (DuckDB) for scan_log_read: each record once, numbered in arrival order.
+SCAN_LOG_ARRIVAL_SQL = """
+SELECT decode(record_key) AS record_key, value, log_partition, log_offset, ts, appended_at,
+       row_number() OVER (ORDER BY appended_at, log_partition, log_offset) AS arrival_rank
+FROM (SELECT DISTINCT ON (log_partition, log_offset) * FROM scan_log)
+"""
+
 
 def scan_log_read(spark: SparkSession, source_dir: str) -> DataFrame:
     """The scan topic from its earliest offset: one row per record with its arrival rank."""

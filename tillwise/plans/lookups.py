@@ -99,3 +99,10 @@ def enriched_json_export(spark: SparkSession, source_dir: str, out_dir: str | No
         F.col("key").alias("record_key"), "value", "ts", "log_partition", "log_offset"
     )
 
+
+
+def merge_slice(spark: SparkSession, changes: DataFrame, spec: TopicSpec, path: str) -> DataFrame:
+    """Merge decoded changelog rows into the stored snapshot at ``path``; return its live rows."""
+    payload = list(spec.fields)
+    changelog.merge_into_snapshot(spark, changes, payload, path)
+    return changelog.read_snapshot(spark, path, payload)
