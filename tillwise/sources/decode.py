@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillwise.functions import strict_json
+from tillwise.session import ship_code
 
 EPOCH = "1970-01-01 00:00:00"
 
@@ -86,6 +87,7 @@ def decode_object_values(records: DataFrame, fields: tuple[str, ...]) -> DataFra
     ``status`` is ``ok``, ``null`` (a null value or the text null) or the reason
     the record is invalid; decoded fields are null unless the status is ok.
     """
+    ship_code(records.sparkSession)
     text = F.col("value").cast("string")
     valid_utf8 = F.is_valid_utf8(F.col("value"))
     canonical = None
@@ -126,6 +128,7 @@ def decode_object_values(records: DataFrame, fields: tuple[str, ...]) -> DataFra
 
 def decode_set_values(records: DataFrame) -> DataFrame:
     """Add ``plus`` (distinct elements as compact JSON text) and ``status``."""
+    ship_code(records.sparkSession)
     staged = records.withColumn("_slow", _set_udf()(F.col("value")))
     status = F.when(F.col("value").isNull(), F.lit(NULL)).otherwise(F.col("_slow.status"))
     return (
