@@ -149,3 +149,40 @@ def test_basket_plan_has_no_python_and_no_big_single_partition(spark):
     plan = final_baskets(frame)._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan
     assert F is not None
+
+
+def test_running_counts_across_append_blocks_match_replay(spark):
+    rows = random_rows(13, 300)
+    expect, seen = {}, {}
+    clock = None
+    for seq, c, _i, _p, ts, _part in sorted(rows):
+        clock = ts if clock is None else max(clock, ts)
+        start = (ts // 60_000) * 60_000
+        if start + 60_000 + 86_340_000 <= clock:
+            continue
+        seen[(c, start)] = seen.get((c, start), 0) + 1
+        expect[seq] = seen[(c, start)]
+    # Spread append times over many one-second blocks.
+    data = [(c, i, p, at(ts), at(10_000_000 + 700 * seq), part, seq) for seq, c, i, p, ts, part in rows]
+    frame = spark.createDataFrame(
+        data,
+        "cliente string, idTrasaccion string, plu string, ts timestamp, appended_at timestamp, "
+        "log_partition int, log_offset long",
+    ).repartition(4)
+    got = {r.log_offset: r.n_scans for r in running_count_updates(frame).collect()}
+    assert got == expect
+
+
+def test_count_upserts_are_idempotent(spark, out_dir):
+    from tillwise.plans.counts import apply_count_updates
+    from tillwise.operators import upsert
+
+    frame = as_frame(spark, random_rows(17, 200))
+    updates = running_count_updates(frame)
+    path = f"{out_dir}/counts"
+    apply_count_updates(spark, updates, path)
+    first = sorted(upsert.read_table(spark, path).select("cliente", "window_start", "n_scans").collect())
+    assert apply_count_updates(spark, updates, path) == 0
+    assert sorted(upsert.read_table(spark, path).select("cliente", "window_start", "n_scans").collect()) == first
+    final = baskets.count_windows(lateness.mark_late(frame, 60_000, 86_340_000).where(~F.col("late")), 60_000)
+    assert first == sorted(final.select("cliente", "window_start", "n_scans").collect())

@@ -60,8 +60,26 @@ def count_windows(rows: DataFrame, window_ms: int) -> DataFrame:
     )
 
 
-def running_counts(rows: DataFrame, window_ms: int) -> DataFrame:
-    """For each row, how many rows of its (cliente, window) arrived up to it."""
-    framed = with_window(rows, window_ms)
-    upto = Window.partitionBy("cliente", "window_start").orderBy(*ARRIVAL_COLUMNS)
-    return framed.withColumn("n_scans", F.row_number().over(upto).cast("long"))
+def running_counts(rows: DataFrame, window_ms: int, block_ms: int = 1_000) -> DataFrame:
+    """For each row, how many rows of its (cliente, window) arrived up to and including it.
+
+    A busy customer can hold a large share of a window's rows, so the running
+    count is not one window over the whole group.  Rows are cut into blocks by
+    append time: the rows of earlier blocks come from a running sum over the
+    per-block counts (one row per block), and only one block's rows are
+    numbered together.
+    """
+    framed = with_window(rows, window_ms).withColumn(
+        "_block", F.floor(F.unix_millis("appended_at") / F.lit(block_ms)).cast("long")
+    )
+    group = ["cliente", "window_start"]
+    per_block = framed.groupBy(*group, "_block").agg(F.count(F.lit(1)).alias("_in_block"))
+    before = Window.partitionBy(*group).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    carry = per_block.select(*group, "_block", F.coalesce(F.sum("_in_block").over(before), F.lit(0)).alias("_before"))
+    inside = Window.partitionBy(*group, "_block").orderBy(*ARRIVAL_COLUMNS)
+    numbered = framed.withColumn("_upto", F.row_number().over(inside))
+    return (
+        numbered.join(carry, [*group, "_block"])
+        .withColumn("n_scans", (F.col("_before") + F.col("_upto")).cast("long"))
+        .drop("_block", "_upto", "_before")
+    )

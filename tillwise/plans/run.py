@@ -32,6 +32,7 @@ STAGE_FIELDS = {
     2: ["idTrasaccion", "cliente", "plu", "almacen"],
     3: ["idTrasaccion", "cliente", "plu", "almacen", "caja"],
 }
+STAGE_BASE = ["record_key", "idTrasaccion", "cliente", "plu", "ts", "appended_at", "log_partition", "log_offset"]
 TABLE_FOR_DEPTH = {1: (CUSTOMERS,), 2: (CUSTOMERS, STORES), 3: (CUSTOMERS, STORES, REGISTERS)}
 
 
@@ -108,13 +109,25 @@ class CheckoutRun:
         return self._enriched[key]
 
     def publish_stages(self, enriched: DataFrame, depth: int, tag: str = "") -> dict[int, DataFrame]:
-        """Publish stage topics 1..depth as keyed JSON records; return their typed rows."""
+        """Publish stage topics 1..depth as keyed JSON records; return their typed rows.
+
+        All stages are written in one pass: each enriched row is emitted once
+        per stage it reached, into the folder of that stage's topic.
+        """
+        path = self.path("topics", f"stages{tag}")
+        stages = None
+        for stage in range(1, depth + 1):
+            rows = stage_records(lookup.stage_rows(enriched, stage), stage)
+            for extra in STAGE_FIELDS[depth]:
+                if extra not in rows.columns:
+                    rows = rows.withColumn(extra, F.lit(None).cast("string"))
+            rows = rows.withColumn("topic", F.lit(STAGE_TOPICS[stage]))
+            stages = rows if stages is None else stages.unionByName(rows)
+        topics.publish(stages, path, partition_by=["topic"])
         out = {}
         for stage in range(1, depth + 1):
-            rows = lookup.stage_rows(enriched, stage)
-            path = self.path("topics", f"{STAGE_TOPICS[stage]}{tag}")
-            topics.publish(stage_records(rows, stage), path)
-            out[stage] = self.spark.read.parquet(path)
+            typed = [*STAGE_BASE, *STAGE_FIELDS[stage][3:]]
+            out[stage] = self.spark.read.parquet(f"{path}/topic={STAGE_TOPICS[stage]}").select("key", "value", *typed)
         return out
 
 

@@ -21,7 +21,6 @@ from pyspark.sql import types as T
 from tillwise.functions import strict_json
 from tillwise.session import ship_code
 
-EPOCH = "1970-01-01 00:00:00"
 
 # Status column values for valid records; any other status is a reject reason.
 OK = strict_json.OK
@@ -76,7 +75,7 @@ def _set_udf():
 
 
 def _time_check(status: Column) -> Column:
-    return F.when(F.col("ts") < F.lit(EPOCH).cast("timestamp"), F.lit("record time before 1970")).otherwise(
+    return F.when(F.col("ts") < F.timestamp_millis(F.lit(0)), F.lit("record time before 1970")).otherwise(
         status
     )
 
