@@ -68,3 +68,31 @@ def test_basket_laws(spark, tables):
     by_minute = counts.lateness_by_minute(spark, tables)
     assert by_minute.agg(F.sum("n_late")).first()[0] == late.count()
     assert SCANS.table == "scan_log"
+
+
+def test_transaction_receipts_match_a_pandas_rebuild(spark, tables):
+    run = CheckoutRun(spark, tables)
+    scans = run.scans().where(F.col("idTrasaccion").isNotNull()).toPandas()
+    scans = scans.sort_values(["appended_at", "log_partition", "log_offset"])
+    expect = {}
+    for tid, g in scans.groupby("idTrasaccion", sort=False):
+        plus = ",".join("null" if p is None else p for p in g["plu"])
+        expect[tid] = (g["record_key"].iloc[0], len(g), plus)
+    got = {r.idTrasaccion: (r.device, r.n_scans, r.plus) for r in baskets.transaction_receipts(spark, tables).collect()}
+    assert got == expect
+
+
+def test_store_minute_load_matches_a_pandas_rebuild(spark, tables):
+    rows = lookups.scan_store_join(spark, tables).toPandas()
+    rows["minute"] = rows["ts"].dt.floor("min")
+    expect = {
+        (k[0], k[1]): (len(g), g["cliente"].nunique(), g["idTrasaccion"].nunique())
+        for k, g in rows.groupby(["almacen", "minute"], dropna=False)
+        if k[0] == k[0] and k[0] is not None
+    }
+    got = {
+        (r.almacen, r.window_start): (r.n_scans, r.n_customers, r.n_transactions)
+        for r in counts.store_minute_load(spark, tables).collect()
+        if r.almacen is not None
+    }
+    assert got == expect

@@ -23,6 +23,9 @@ from tillwise.settings import (
     GRACE_MS,
     REGISTERS,
     SCANS,
+    STAGE_CUSTOMER,
+    STAGE_REGISTER,
+    STAGE_STORE,
     STORES,
     WINDOW_MS,
 )
@@ -79,6 +82,7 @@ def customer_baskets(
     basket_topic: str = CUSTOMER_BASKETS_TOPIC,
     exclude_plu: str | None = None,
     clock_by: tuple[str, ...] = (),
+    stage_topic: str = STAGE_CUSTOMER,
 ) -> DataFrame:
     """Run the customer-basket program over whole logs; returns the published baskets.
 
@@ -86,7 +90,7 @@ def customer_baskets(
     so they neither join, move the clock nor enter a basket.  ``clock_by``
     keeps a separate lateness clock per value of those scan columns.
     """
-    run = CheckoutRun(spark, source_dir, out_dir, "customer_baskets")
+    run = CheckoutRun(spark, source_dir, out_dir, "customer_baskets", {1: stage_topic})
     run.quarantine([SCANS, CUSTOMERS])
     scans, tag = None, ""
     if exclude_plu is not None:
@@ -104,9 +108,10 @@ def checkout_baskets(
     window_ms: int = WINDOW_MS,
     grace_ms: int = GRACE_MS,
     basket_topic: str = CHECKOUT_BASKETS_TOPIC,
+    stage_topics: tuple[str, str, str] = (STAGE_CUSTOMER, STAGE_STORE, STAGE_REGISTER),
 ) -> DataFrame:
     """Run the checkout program: three published stages, then final baskets."""
-    run = CheckoutRun(spark, source_dir, out_dir, "checkout_baskets")
+    run = CheckoutRun(spark, source_dir, out_dir, "checkout_baskets", dict(enumerate(stage_topics, start=1)))
     run.quarantine([SCANS, CUSTOMERS, STORES, REGISTERS])
     rows = _customer_rows(run, stage_topic_depth=3)
     result = final_baskets(rows, window_ms, grace_ms, last_fields=CHECKOUT_EXTRA)
@@ -157,3 +162,34 @@ def checkout_minute_baskets(spark: SparkSession, source_dir: str, out_dir: str |
     run.quarantine([SCANS, CUSTOMERS, STORES, REGISTERS])
     rows = _customer_rows(run, stage_topic_depth=3)
     return baskets.gather(rows, WINDOW_MS, CHECKOUT_EXTRA).select(*BASKET_COLUMNS, "n_scans", *CHECKOUT_EXTRA)
+
+
+def transaction_receipts(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One receipt per transaction id: its scans in arrival order, oldest first.
+
+    The basket programs group by customer, so two purchases of one customer in
+    a minute share a basket; a receipt keeps each transaction apart, for
+    reconciling baskets against the tills.  Built from decoded scans with a
+    value and a transaction id, before any lookup.
+    """
+    run = CheckoutRun(spark, source_dir, out_dir, "transaction_receipts")
+    run.quarantine([SCANS])
+    scans = run.scans().where(F.col("idTrasaccion").isNotNull())
+    arrival = [F.col(c) for c in ("appended_at", "log_partition", "log_offset")]
+    items = F.sort_array(F.collect_list(F.struct(*arrival, "plu")))
+    first = F.min(F.struct(*arrival, "record_key"))
+    grouped = scans.groupBy("idTrasaccion").agg(
+        items.alias("_items"),
+        first.alias("_first"),
+        F.count(F.lit(1)).alias("n_scans"),
+        F.min("ts").alias("first_ts"),
+        F.max("ts").alias("last_ts"),
+    )
+    return grouped.select(
+        "idTrasaccion",
+        F.col("_first.record_key").alias("device"),
+        "n_scans",
+        "first_ts",
+        "last_ts",
+        F.array_join(F.transform("_items", lambda x: x.getField("plu")), ",", "null").alias("plus"),
+    )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillwise.operators import baskets, lateness, upsert
 from tillwise.plans.run import CheckoutRun
-from tillwise.settings import CUSTOMERS, GRACE_MS, HOT_CUSTOMERS, RUNNING_GRACE_MS, SCANS, WINDOW_MS
+from tillwise.settings import CUSTOMERS, GRACE_MS, HOT_CUSTOMERS, RUNNING_GRACE_MS, SCANS, STORES, WINDOW_MS
 
 COUNT_COLUMNS = ["cliente", "window_start", "window_end", "n_scans"]
 
@@ -131,3 +131,21 @@ def hot_customers(spark: SparkSession, source_dir: str, out_dir: str | None = No
         "n_scans",
         (F.col("n_scans") / total).cast("double").alias("share"),
     )
+
+
+def store_minute_load(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per store and minute of event time: scans, customers and transactions seen.
+
+    Built on the second enrichment stage (scans that found their customer and
+    store).  Distinct counts become a second grouping on (store, minute,
+    value), so one busy store's minute is never gathered into one list.
+    """
+    run = CheckoutRun(spark, source_dir, out_dir, "store_minute_load")
+    run.quarantine([SCANS, CUSTOMERS, STORES])
+    rows = run.publish_stages(run.enriched(2), 2)[2]
+    framed = baskets.with_window(rows, WINDOW_MS)
+    return framed.groupBy("almacen", "window_start", "window_end").agg(
+        F.count(F.lit(1)).alias("n_scans"),
+        F.countDistinct("cliente").alias("n_customers"),
+        F.countDistinct("idTrasaccion").alias("n_transactions"),
+    )

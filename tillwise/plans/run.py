@@ -44,8 +44,16 @@ class CheckoutRun:
     receives everything the run stores or publishes.
     """
 
-    def __init__(self, spark: SparkSession, source_dir: str, out_dir: str | None = None, job: str = "checkout"):
+    def __init__(
+        self,
+        spark: SparkSession,
+        source_dir: str,
+        out_dir: str | None = None,
+        job: str = "checkout",
+        stage_topics: dict[int, str] | None = None,
+    ):
         self.spark = spark
+        self.stage_topics = {**STAGE_TOPICS, **(stage_topics or {})}
         self.source_dir = source_dir
         self.out_dir = (out_dir or run_dir(spark, job)).rstrip("/")
         ensure_checkpoint_dir(spark)
@@ -121,13 +129,15 @@ class CheckoutRun:
             for extra in STAGE_FIELDS[depth]:
                 if extra not in rows.columns:
                     rows = rows.withColumn(extra, F.lit(None).cast("string"))
-            rows = rows.withColumn("topic", F.lit(STAGE_TOPICS[stage]))
+            rows = rows.withColumn("topic", F.lit(self.stage_topics[stage]))
             stages = rows if stages is None else stages.unionByName(rows)
         topics.publish(stages, path, partition_by=["topic"])
         out = {}
         for stage in range(1, depth + 1):
             typed = [*STAGE_BASE, *STAGE_FIELDS[stage][3:]]
-            out[stage] = self.spark.read.parquet(f"{path}/topic={STAGE_TOPICS[stage]}").select("key", "value", *typed)
+            out[stage] = self.spark.read.parquet(f"{path}/topic={self.stage_topics[stage]}").select(
+                "key", "value", *typed
+            )
         return out
 
 

@@ -156,7 +156,13 @@ def enrichment_stream(
             tables.append(df.select("record_key", "idTrasaccion", topic))
         return lookup.chain_tables(*tables)
 
-    chain_at_start = None if refresh_lookups else load_chain().checkpoint(eager=True)
+    # The chain is stored once and its size checked once; when small enough it
+    # is broadcast to every batch, so no batch shuffles it.
+    chain_at_start = None
+    if not refresh_lookups:
+        chain_at_start = load_chain().checkpoint(eager=True)
+        if chain_at_start.count() <= lookup.BROADCAST_ROWS:
+            chain_at_start = F.broadcast(chain_at_start)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         decoded = topics.decode_topic(batch, SCANS).persist()
