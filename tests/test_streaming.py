@@ -31,7 +31,9 @@ def test_stepped_stream_emits_each_basket_once_after_its_window(spark, out_dir):
         value = json.dumps({"idTrasaccion": tid, "plu": plu})
         append_slice(spark, topic, [("K", value, 0, seq, ts, 1_000_000 + seq)], seq)
         jobs.run(jobs.enrichment_stream(spark, topic, {"cliente": lookup_path}, f"{out_dir}/out", f"{out_dir}/ck1"))
-        jobs.run(jobs.basket_stream(spark, stage, f"{out_dir}/out/prueba1", f"{out_dir}/ck2"))
+        query = jobs.run(jobs.basket_stream(spark, stage, f"{out_dir}/out/prueba1", f"{out_dir}/ck2"))
+    # Closed windows leave the state store; only the last customer's window stays open.
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 1
     got = spark.read.parquet(f"{out_dir}/out/prueba1").orderBy("window_start").collect()
     assert [(r.cliente, r.idTrasaccion, r.plu) for r in got] == [("ana", "t2", "60,30,20,10"), ("bob", "t3", "70,50,40")]
     # Each scan was published once on the stage topic, whatever the number of restarts.

@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillwise.session import stored
+
 # Stage names, in lookup order, as the published topics call them.
 CUSTOMER_STAGE = "cliente"
 STORE_STAGE = "almacen"
@@ -28,10 +30,10 @@ BROADCAST_ROWS = 2_000_000
 def join_checked(big: DataFrame, small: DataFrame, on, how: str = "inner", max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Join with ``small`` broadcast only when its materialised size allows it.
 
-    ``small`` is checkpointed to the shared folder, counted, and broadcast when
-    it holds at most ``max_rows`` rows; otherwise both sides shuffle.
+    ``small`` is stored in the shared folder, counted, and broadcast when it
+    holds at most ``max_rows`` rows; otherwise both sides shuffle.
     """
-    small = small.checkpoint(eager=True)
+    small = stored(small, "small-side")
     if small.count() <= max_rows:
         small = F.broadcast(small)
     return big.join(small, on, how)

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwise.session import stored
+
 BUCKETS = 64
 
 
@@ -48,9 +50,9 @@ def upsert(
     """Merge ``rows`` into the table at ``path``; returns how many keys changed."""
     carried = [*version, *[c for c in columns if c not in version]]
     incoming = newest_per_key(rows, keys, version, columns).withColumn("bucket", bucket_of(keys))
-    stored = spark.read.parquet(path).select(*keys, *carried, "bucket")
+    current = spark.read.parquet(path).select(*keys, *carried, "bucket")
     touched = incoming.select("bucket").distinct()
-    stored_touched = stored.join(touched, "bucket", "left_semi")
+    stored_touched = current.join(touched, "bucket", "left_semi")
 
     s_version = F.struct(*[F.col(f"s.{c}") for c in version])
     i_version = F.struct(*[F.col(f"i.{c}") for c in version])
@@ -69,7 +71,7 @@ def upsert(
         )
     )
     # Materialise the merged buckets before overwriting the files they came from.
-    merged = merged.checkpoint(eager=True)
+    merged = stored(merged, "merged-buckets")
     changed = merged.where("_changed").count()
     if changed:
         (

@@ -103,3 +103,16 @@ def ship_code(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
     sc.addPyFile(target)
     _SHIPPED.add(sc.applicationId)
+
+
+def stored(df, label: str = "stored"):
+    """Write ``df`` as a parquet table in the shared folder and read it back.
+
+    Cuts the lineage in one pass over the data (an eager ``checkpoint`` runs
+    its input twice: once to count, once to write).  A lost executor then
+    recomputes from the stored files, never from the original inputs.
+    """
+    spark = df.sparkSession
+    path = f"{shared_dir(spark)}/tillwise/stored/{label}-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillwise.functions.columns import ARRIVAL_COLUMNS, key_text
-from tillwise.session import ensure_checkpoint_dir
+from tillwise.session import ensure_checkpoint_dir, stored
 
 ENVELOPE_SCHEMA = T.StructType(
     [
@@ -65,9 +65,9 @@ def with_arrival_rank(records: DataFrame, partitions: int | None = None) -> Data
         .withColumn("_range", F.shiftright("_row_id", 33))
     )
     # Range bounds come from a sample of the input, whose order after a shuffle
-    # is not fixed; store the numbered ranges once so that the counts and the
-    # numbers below come from the same partitioning.
-    ranged = ranged.checkpoint(eager=True)
+    # is not fixed; store the numbered rows once so that the counts and the
+    # numbers below come from the same numbering.
+    ranged = stored(ranged, "arrival-ranges")
     # monotonically_increasing_id puts the range number in the upper 31 bits and
     # the position inside the range in the lower 33 bits.
     sizes = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))

@@ -22,7 +22,7 @@ from tillwise.functions.columns import ARRIVAL_COLUMNS, newest_first_join
 from tillwise.operators import changelog, lookup, routing, upsert
 from tillwise.plans.baskets import basket_records
 from tillwise.plans.run import STAGE_TOPICS, stage_records
-from tillwise.session import ensure_checkpoint_dir, ship_code
+from tillwise.session import ensure_checkpoint_dir, ship_code, stored
 from tillwise.settings import CUSTOMERS, EXCLUDED_PLU, GRACE_MS, RUNNING_GRACE_MS, SCANS, WINDOW_MS, TopicSpec
 from tillwise.sources import topics
 from tillwise.sources.logs import ENVELOPE_SCHEMA
@@ -160,7 +160,7 @@ def enrichment_stream(
     # is broadcast to every batch, so no batch shuffles it.
     chain_at_start = None
     if not refresh_lookups:
-        chain_at_start = load_chain().checkpoint(eager=True)
+        chain_at_start = stored(load_chain(), "lookup-chain")
         if chain_at_start.count() <= lookup.BROADCAST_ROWS:
             chain_at_start = F.broadcast(chain_at_start)
 
