@@ -96,3 +96,40 @@ def test_store_minute_load_matches_a_pandas_rebuild(spark, tables):
         if r.almacen is not None
     }
     assert got == expect
+
+
+def test_exports_round_trip(spark, tables):
+    import json
+    import struct
+
+    mirror = ingest.scan_topic_mirror(spark, tables).collect()
+    typed = {(r.log_partition, r.log_offset): r for r in ingest.scan_json_ingest(spark, tables).collect()}
+    for r in mirror:
+        src = typed[(r.log_partition, r.log_offset)]
+        if src.is_null_value:
+            assert r.value == b"null"
+        else:
+            assert json.loads(r.value.decode("utf-8")) == {"idTrasaccion": src.idTrasaccion, "plu": src.plu}
+        assert r.record_key == (None if src.record_key is None else src.record_key.encode("utf-8"))
+
+    full = {(r.log_partition, r.log_offset): r for r in lookups.scan_register_join(spark, tables).collect()}
+    for r in lookups.enriched_json_export(spark, tables).collect():
+        src = full[(r.log_partition, r.log_offset)]
+        assert json.loads(r.value.decode("utf-8")) == {
+            "idTrasaccion": src.idTrasaccion, "cliente": src.cliente, "plu": src.plu,
+            "almacen": src.almacen, "caja": src.caja,
+        }
+
+    exported = baskets.customer_basket_export(spark, tables).collect()
+    replay = {
+        (r.cliente, round(r.window_start.timestamp() * 1000)): r
+        for r in baskets.customer_baskets_replay(spark, tables).collect()
+    }
+    assert len(exported) == len(replay)
+    for r in exported:
+        body = json.loads(r.value.decode("utf-8"))
+        start_ms = struct.unpack(">q", r.record_key[-8:])[0]
+        assert r.record_key[:-8].decode("utf-8") == body["cliente"]
+        b = replay[(body["cliente"], start_ms)]
+        assert body == {"idTrasaccion": b.idTrasaccion, "cliente": b.cliente, "plu": b.plu}
+        assert r.ts == b.last_ts

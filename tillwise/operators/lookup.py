@@ -172,3 +172,40 @@ def as_of_lookup(scans: DataFrame, changes: DataFrame, attribute: str) -> DataFr
         F.col("_current.value").alias(attribute),
     )
 
+
+
+def all_stage_rows(enriched: DataFrame, depth: int, topic_names: dict[int, str]) -> DataFrame:
+    """Every enriched row once per stage it reached, up to ``depth``, in one pass.
+
+    Each output row carries its stage's ``topic``, the stage's payload id as
+    ``idTrasaccion`` and only the fields that stage publishes (later fields
+    are null).  ``value`` is the stage's keyed JSON.
+    """
+    ids = ["c_id", "s_id", "r_id"][:depth]
+    reached = F.least(F.col("stages"), F.lit(depth))
+    rows = enriched.where(F.col("stages") >= 1).withColumn("_stage", F.explode(F.sequence(F.lit(1), reached)))
+    stage = F.col("_stage")
+    payload_id = F.col(ids[0])
+    for i, name in enumerate(ids[1:], start=2):
+        payload_id = F.when(stage == i, F.col(name)).otherwise(payload_id)
+    extra = {2: "almacen", 3: "caja"}
+    cols = {"idTrasaccion": payload_id}
+    for i in range(2, depth + 1):
+        cols[extra[i]] = F.when(stage >= i, F.col(extra[i]))
+    framed = rows.select(
+        "record_key", "cliente", "plu", "ts", "appended_at", "log_partition", "log_offset", "_stage",
+        *[c.alias(n) for n, c in cols.items()],
+    )
+    fields = ["idTrasaccion", "cliente", "plu"]
+    value = None
+    for i in range(1, depth + 1):
+        json_i = F.to_json(F.struct(*[F.col(f) for f in fields + [extra[k] for k in range(2, i + 1)]]), {"ignoreNullFields": "false"})
+        value = F.when(stage == i, json_i) if value is None else value.when(stage == i, json_i)
+    topic = F.element_at(F.array(*[F.lit(topic_names[i]) for i in range(1, depth + 1)]), stage)
+    return framed.select(
+        F.encode(F.col("record_key"), "UTF-8").alias("key"),
+        F.encode(value, "UTF-8").alias("value"),
+        "record_key", "idTrasaccion", "cliente", "plu", "ts", "appended_at", "log_partition", "log_offset",
+        *[extra[i] for i in range(2, depth + 1)],
+        topic.alias("topic"),
+    )

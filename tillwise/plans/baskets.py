@@ -63,7 +63,7 @@ def basket_records(basket_rows: DataFrame, value_fields: list[str]) -> DataFrame
 
 
 def _customer_rows(run: CheckoutRun, scans: DataFrame | None = None, tag: str = "", stage_topic_depth: int = 1) -> DataFrame:
-    stages = run.publish_stages(run.enriched(stage_topic_depth, scans=scans, tag=tag), stage_topic_depth, tag)
+    stages = run.publish_stages(stage_topic_depth, scans, tag)
     return stages[stage_topic_depth].where(F.col("cliente").isNotNull())
 
 

@@ -23,7 +23,7 @@ def customer_stage_rows(
     """Published customer-stage rows with a customer (the input of every count)."""
     run = run or CheckoutRun(spark, source_dir, out_dir, job)
     run.quarantine([SCANS, CUSTOMERS])
-    stage = run.publish_stages(run.enriched(1), 1)[1]
+    stage = run.publish_stages(1)[1]
     return stage.where(F.col("cliente").isNotNull())
 
 
@@ -142,7 +142,7 @@ def store_minute_load(spark: SparkSession, source_dir: str, out_dir: str | None
     """
     run = CheckoutRun(spark, source_dir, out_dir, "store_minute_load")
     run.quarantine([SCANS, CUSTOMERS, STORES])
-    rows = run.publish_stages(run.enriched(2), 2)[2]
+    rows = run.publish_stages(2)[2]
     framed = baskets.with_window(rows, WINDOW_MS)
     return framed.groupBy("almacen", "window_start", "window_end").agg(
         F.count(F.lit(1)).alias("n_scans"),

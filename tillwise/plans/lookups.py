@@ -55,7 +55,7 @@ def snapshot_then_merge(
 def _stages(spark: SparkSession, source_dir: str, depth: int, out_dir: str | None, job: str) -> dict[int, DataFrame]:
     run = CheckoutRun(spark, source_dir, out_dir, job)
     run.quarantine([SCANS, *[CUSTOMERS, STORES, REGISTERS][:depth]])
-    return run.publish_stages(run.enriched(depth), depth)
+    return run.publish_stages(depth)
 
 
 def scan_customer_join(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -94,7 +94,7 @@ def enriched_json_export(spark: SparkSession, source_dir: str, out_dir: str | No
     """Fully enriched scans as keyed JSON records on the full stage topic."""
     run = CheckoutRun(spark, source_dir, out_dir, "enriched_export")
     run.quarantine([SCANS, CUSTOMERS, STORES, REGISTERS])
-    stage = run.publish_stages(run.enriched(3), 3)[3]
+    stage = run.publish_stages(3)[3]
     return stage.select(
         F.col("key").alias("record_key"), "value", "ts", "log_partition", "log_offset"
     )

@@ -60,7 +60,7 @@ class CheckoutRun:
         ship_code(spark)
         self._decoded: dict[str, DataFrame] = {}
         self._latest: dict[str, DataFrame] = {}
-        self._enriched: dict[tuple, DataFrame] = {}
+        self._stages: dict[tuple, dict[int, DataFrame]] = {}
 
     def path(self, *parts: str) -> str:
         return "/".join([self.out_dir, *parts])
@@ -104,41 +104,32 @@ class CheckoutRun:
         """Scan records with a value (null values carry nothing to look up)."""
         return self.typed(SCANS).where(~F.col("is_null_value")).drop("is_null_value")
 
-    def enriched(self, depth: int, keep_misses: bool = False, scans: DataFrame | None = None, tag: str = "") -> DataFrame:
-        """Scans joined to the first ``depth`` lookup tables, stored once per run."""
-        key = (depth, keep_misses, tag)
-        if key not in self._enriched:
-            tables = [self.latest(s) for s in TABLE_FOR_DEPTH[depth]]
-            chain = lookup.chain_tables(*tables)
-            source = scans if scans is not None else self.scans()
-            path = self.path("enriched", f"depth{depth}{'_all' if keep_misses else ''}{tag}")
-            lookup.enrich(source, chain, keep_misses).write.mode("overwrite").parquet(path)
-            self._enriched[key] = self.spark.read.parquet(path)
-        return self._enriched[key]
-
-    def publish_stages(self, enriched: DataFrame, depth: int, tag: str = "") -> dict[int, DataFrame]:
+    def enriched(self, depth: int, keep_misses: bool = False, scans: DataFrame | None = None) -> DataFrame:
+        """Scans joined to the first ``depth`` lookup tables (not stored)."""
+        tables = [self.latest(s) for s in TABLE_FOR_DEPTH[depth]]
+        chain = lookup.chain_tables(*tables)
+        source = scans if scans is not None else self.scans()
+        return lookup.enrich(source, chain, keep_misses)
+
+    def publish_stages(self, depth: int, scans: DataFrame | None = None, tag: str = "") -> dict[int, DataFrame]:
         """Publish stage topics 1..depth as keyed JSON records; return their typed rows.
 
-        All stages are written in one pass: each enriched row is emitted once
-        per stage it reached, into the folder of that stage's topic.
+        The lookup join runs once; each joined row is emitted once per stage it
+        reached, into the folder of that stage's topic, in a single write.
         """
-        path = self.path("topics", f"stages{tag}")
-        stages = None
-        for stage in range(1, depth + 1):
-            rows = stage_records(lookup.stage_rows(enriched, stage), stage)
-            for extra in STAGE_FIELDS[depth]:
-                if extra not in rows.columns:
-                    rows = rows.withColumn(extra, F.lit(None).cast("string"))
-            rows = rows.withColumn("topic", F.lit(self.stage_topics[stage]))
-            stages = rows if stages is None else stages.unionByName(rows)
-        topics.publish(stages, path, partition_by=["topic"])
-        out = {}
-        for stage in range(1, depth + 1):
-            typed = [*STAGE_BASE, *STAGE_FIELDS[stage][3:]]
-            out[stage] = self.spark.read.parquet(f"{path}/topic={self.stage_topics[stage]}").select(
-                "key", "value", *typed
-            )
-        return out
+        key = (depth, tag)
+        if key not in self._stages:
+            path = self.path("topics", f"stages{tag}")
+            rows = lookup.all_stage_rows(self.enriched(depth, scans=scans), depth, self.stage_topics)
+            topics.publish(rows, path, partition_by=["topic"])
+            out = {}
+            for stage in range(1, depth + 1):
+                typed = [*STAGE_BASE, *STAGE_FIELDS[stage][3:]]
+                out[stage] = self.spark.read.parquet(f"{path}/topic={self.stage_topics[stage]}").select(
+                    "key", "value", *typed
+                )
+            self._stages[key] = out
+        return self._stages[key]
 
 
 def stage_records(rows: DataFrame, stage: int) -> DataFrame:
