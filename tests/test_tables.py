@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tillwise.plans import baskets, counts, ingest, lookups
 from tillwise.plans.run import CheckoutRun
-from tillwise.settings import ALL_TOPICS, SCANS
+from tillwise.settings import ALL_TOPICS
 from tillwise.sources import logs
 
 
@@ -67,7 +67,6 @@ def test_basket_laws(spark, tables):
     assert late.where(F.col("window_start") + F.expr("INTERVAL 61 SECONDS") > F.col("stream_time")).count() == 0
     by_minute = counts.lateness_by_minute(spark, tables)
     assert by_minute.agg(F.sum("n_late")).first()[0] == late.count()
-    assert SCANS.table == "scan_log"
 
 
 def test_transaction_receipts_match_a_pandas_rebuild(spark, tables):

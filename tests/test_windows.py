@@ -144,11 +144,10 @@ def test_stream_time_matches_running_maximum(spark):
     assert got == expect
 
 
-def test_basket_plan_has_no_python_and_no_big_single_partition(spark):
+def test_basket_plan_stays_in_the_jvm(spark):
     frame = as_frame(spark, random_rows(5, 50))
     plan = final_baskets(frame)._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan
-    assert F is not None
 
 
 def test_running_counts_across_append_blocks_match_replay(spark):
