@@ -185,3 +185,25 @@ def test_count_upserts_are_idempotent(spark, out_dir):
     assert sorted(upsert.read_table(spark, path).select("cliente", "window_start", "n_scans").collect()) == first
     final = baskets.count_windows(lateness.mark_late(frame, 60_000, 86_340_000).where(~F.col("late")), 60_000)
     assert first == sorted(final.select("cliente", "window_start", "n_scans").collect())
+
+
+def test_lateness_with_records_appended_at_the_same_instant(spark):
+    rnd = random.Random(23)
+    rows = []
+    for seq in range(300):
+        ts = 60_000 * rnd.randint(0, 12) + rnd.randint(0, 59_999)
+        rows.append((seq, f"c{rnd.randint(0, 3)}", "t", str(seq), ts, rnd.randint(0, 3), 10_000_000 + (seq // 6) * 1000))
+    order = sorted(rows, key=lambda r: (r[6], r[5], r[0]))
+    clock, late = None, set()
+    for seq, _c, _i, _p, ts, _part, _at in order:
+        clock = ts if clock is None else max(clock, ts)
+        if (ts // 60_000) * 60_000 + 61_000 <= clock:
+            late.add(seq)
+    data = [(c, i, p, at(ts), at(app), part, seq) for seq, c, i, p, ts, part, app in rows]
+    frame = spark.createDataFrame(
+        data,
+        "cliente string, idTrasaccion string, plu string, ts timestamp, appended_at timestamp, "
+        "log_partition int, log_offset long",
+    ).repartition(3)
+    got = {r.log_offset for r in lateness.mark_late(frame, 60_000, 1_000).where("late").collect()}
+    assert got == late

@@ -32,10 +32,23 @@ def _closes_from(ts: str, window_ms: int, grace_ms: int) -> Column:
 
 
 def first_closing_arrival(rows: DataFrame, window_ms: int, grace_ms: int, clock_by: list[str]) -> DataFrame:
-    """Per window end index (and clock), the earliest arrival of a record closing it."""
-    closing = rows.groupBy(*clock_by, _closes_from("ts", window_ms, grace_ms).alias("_end")).agg(
-        F.min(arrival_key()).alias("_first")
+    """Per window end index (and clock), the earliest arrival of a record closing it.
+
+    The minimum of the arrival struct is found in two hash-aggregated passes
+    (a struct minimum would force a sort of every row): the earliest append
+    time per group first, then the smallest (partition, offset) among the
+    few rows appended at exactly that time.
+    """
+    keyed = rows.select(
+        *clock_by,
+        _closes_from("ts", window_ms, grace_ms).alias("_end"),
+        "appended_at",
+        "log_partition",
+        "log_offset",
     )
+    first_at = keyed.groupBy(*clock_by, "_end").agg(F.min("appended_at").alias("_at"))
+    at_first = join_checked(keyed, first_at, [*clock_by, "_end"]).where(F.col("appended_at") == F.col("_at"))
+    closing = at_first.groupBy(*clock_by, "_end").agg(F.min(arrival_key()).alias("_first"))
     needed = rows.select(*clock_by, (window_index("ts", window_ms) + 1).alias("_end")).distinct()
     points = (
         closing.unionByName(needed.withColumn("_first", F.lit(None).cast(closing.schema["_first"].dataType)))

@@ -23,8 +23,9 @@ CUSTOMER_STAGE = "cliente"
 STORE_STAGE = "almacen"
 REGISTER_STAGE = "caja"
 
-# Largest row count of a side that a join may broadcast after checking it.
-BROADCAST_ROWS = 2_000_000
+# Largest row count of a side that a join may broadcast after checking it
+# (a lookup chain row is under 100 bytes, so this stays below 100 MB).
+BROADCAST_ROWS = 1_000_000
 
 
 def join_checked(big: DataFrame, small: DataFrame, on, how: str = "inner", max_rows: int = BROADCAST_ROWS) -> DataFrame:
@@ -39,6 +40,18 @@ def join_checked(big: DataFrame, small: DataFrame, on, how: str = "inner", max_r
     return big.join(small, on, how)
 
 
+def checked_chain(chain: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Store the lookup chain once; mark it for broadcast when its row count allows.
+
+    Left to the planner, a small scan input can be broadcast instead and the
+    chain streamed; checking the chain keeps the scans the streamed side, so
+    the join runs in as many tasks as the scans have partitions.  Beyond the
+    limit both sides shuffle on the transaction id.
+    """
+    chain = stored(chain, "lookup-chain")
+    return F.broadcast(chain) if chain.count() <= max_rows else chain
+
+
 def chain_tables(customers: DataFrame, stores: DataFrame | None = None, registers: DataFrame | None = None) -> DataFrame:
     """One row per customer key with the store and register its ids lead to.
 

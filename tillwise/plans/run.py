@@ -107,7 +107,7 @@ class CheckoutRun:
     def enriched(self, depth: int, keep_misses: bool = False, scans: DataFrame | None = None) -> DataFrame:
         """Scans joined to the first ``depth`` lookup tables (not stored)."""
         tables = [self.latest(s) for s in TABLE_FOR_DEPTH[depth]]
-        chain = lookup.chain_tables(*tables)
+        chain = lookup.checked_chain(lookup.chain_tables(*tables))
         source = scans if scans is not None else self.scans()
         return lookup.enrich(source, chain, keep_misses)
 

@@ -40,10 +40,13 @@ def read_log(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
 def distinct_records(log: DataFrame) -> DataFrame:
     """One row per (partition, offset): copies of a record collapse to one.
 
-    Copies are identical, so any of them may stand for the record.  The
-    aggregation is partial on each input split before the shuffle.
+    A partition and offset name exactly one record of a log, so copies are
+    byte-identical rows and a distinct over all columns collapses exactly
+    them.  It plans as a hash aggregation with a partial step on each input
+    split; keeping "any row per offset" instead would need a sort-based
+    aggregation, because the kept columns are binary.
     """
-    return log.dropDuplicates(RECORD_ID)
+    return log.distinct()
 
 
 def with_arrival_rank(records: DataFrame, partitions: int | None = None) -> DataFrame:
