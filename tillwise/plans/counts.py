@@ -58,16 +58,21 @@ def window_count_running(spark: SparkSession, source_dir: str, out_dir: str | No
 
 
 COUNT_KEYS = ["cliente", "window_start"]
-COUNT_VERSION = ["appended_at", "log_partition", "log_offset"]
 
 
 def apply_count_updates(spark: SparkSession, updates: DataFrame, path: str) -> int:
     """Upsert count updates into the stored table at ``path`` (created on first use).
 
-    The newest update of a key by arrival wins, so applying updates again
-    changes nothing.  Returns the number of keys changed.
+    The newest update of a key wins, so applying updates again changes
+    nothing.  Returns the number of keys changed.
     """
-    columns = ["window_end", "n_scans"]
+    # Counts only grow in arrival order, so a key's newest update is its
+    # largest count: a hash aggregation keeps it before the upsert.
+    updates = updates.groupBy(*COUNT_KEYS).agg(
+        F.max("n_scans").alias("n_scans"),
+        F.max("window_end").alias("window_end"),
+    )
+    columns = ["window_end"]
     try:
         spark.read.parquet(path).limit(0).collect()
         exists = True
@@ -76,9 +81,9 @@ def apply_count_updates(spark: SparkSession, updates: DataFrame, path: str) -> i
             raise
         exists = False
     if not exists:
-        upsert.create_table(updates, COUNT_KEYS, COUNT_VERSION, columns, path)
+        upsert.create_table(updates, COUNT_KEYS, ["n_scans"], columns, path)
         return -1
-    return upsert.upsert(spark, updates, COUNT_KEYS, COUNT_VERSION, columns, path)
+    return upsert.upsert(spark, updates, COUNT_KEYS, ["n_scans"], columns, path)
 
 
 def window_count_running_upsert(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
