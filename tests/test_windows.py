@@ -68,7 +68,7 @@ def test_reducer_edge_cases(spark):
 
 
 def simulate(rows, window_ms=60_000, grace_ms=1_000, clock_of=lambda r: 0):
-    """Record-at-a-time reference: rows are (seq, cliente, id, plu, ts, partition)."""
+    """Record-at-a-time model of the stream processor: rows are (seq, cliente, id, plu, ts, partition)."""
     clocks, late, state = {}, set(), {}
     for seq, c, i, p, ts, part in sorted(rows):
         key = clock_of((seq, c, i, p, ts, part))
