@@ -79,28 +79,32 @@ def ship_code(spark: SparkSession) -> None:
     """Make this package importable in Python workers (once per application).
 
     Pandas UDFs run the package's per-value helpers on executors; the package
-    is zipped into the shared folder and added with ``addPyFile``.
+    is zipped in memory, written into the shared folder and added with
+    ``addPyFile``.
     """
     sc = spark.sparkContext
     if sc.applicationId in _SHIPPED:
         return
+    import io
     import zipfile
 
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    base = shared_dir(spark)
-    if "://" in base:
-        import tempfile
-
-        base = tempfile.mkdtemp(prefix="tillwise-code-")
-    target_dir = f"{base}/tillwise/code"
-    os.makedirs(target_dir, exist_ok=True)
-    target = f"{target_dir}/tillwise-{uuid.uuid4().hex[:8]}.zip"
-    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as zf:
         for root, _dirs, files in os.walk(package_dir):
             for name in files:
                 if name.endswith(".py") or name.endswith(".sql"):
                     full = os.path.join(root, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    target = f"{shared_dir(spark)}/tillwise/code/tillwise-{uuid.uuid4().hex[:8]}.zip"
+    jvm = sc._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(target)
+    fs = hpath.getFileSystem(sc._jsc.hadoopConfiguration())
+    out = fs.create(hpath, True)
+    try:
+        out.write(bytearray(buffer.getvalue()))
+    finally:
+        out.close()
     sc.addPyFile(target)
     _SHIPPED.add(sc.applicationId)
 
