@@ -120,3 +120,22 @@ def stored(df, label: str = "stored"):
     path = f"{shared_dir(spark)}/tillwise/stored/{label}-{uuid.uuid4().hex[:12]}"
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+# Target size of one partition when a job chooses its own partition count.
+TARGET_PARTITION_BYTES = 128 * 1024 * 1024
+
+
+def partitions_for(df, target_bytes: int = TARGET_PARTITION_BYTES) -> int:
+    """Partitions so that each holds about ``target_bytes`` of ``df``.
+
+    Uses the optimizer's size estimate of the plan (file sizes for scans) and
+    never goes below ``spark.sql.shuffle.partitions``.
+    """
+    spark = df.sparkSession
+    floor = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    try:
+        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        return floor
+    return max(floor, -(-size // target_bytes))

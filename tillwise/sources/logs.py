@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillwise.functions.columns import ARRIVAL_COLUMNS, key_text
-from tillwise.session import ensure_checkpoint_dir, stored
+from tillwise.session import ensure_checkpoint_dir, partitions_for, stored
 
 ENVELOPE_SCHEMA = T.StructType(
     [
@@ -58,9 +58,8 @@ def with_arrival_rank(records: DataFrame, partitions: int | None = None) -> Data
     range partitioner samples the key, so a burst of records at one instant
     still splits across tasks.
     """
-    spark = records.sparkSession
-    ensure_checkpoint_dir(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ensure_checkpoint_dir(records.sparkSession)
+    n = partitions or partitions_for(records)
     ranged = (
         records.repartitionByRange(n, *ARRIVAL_COLUMNS)
         .sortWithinPartitions(*ARRIVAL_COLUMNS)
