@@ -25,6 +25,14 @@ VALUES = [
     '{"IDTRASACCION":"t11","plu":"1"}',
     b'{"idTrasaccion":"t12","plu":"\xff"}',
     '{"idTrasaccion":"","plu":""}',
+    '  {"plu" : -1.50e3 , "idTrasaccion":null}\n tail',
+    '{"idTrasaccion" :true,\t"plu": false}',
+    '{"idTrasaccion":"a\u2028b","plu":"x y"}',
+    '{"idTrasaccion":"t","plu":01}',
+    '{"idTrasaccion":"t","plu":1.}',
+    '{"idTrasaccion":"t","idTrasaccion":"u"}',
+    '{"idTrasaccion":"t","plu":"1",}',
+    '{"idTrasaccion" : "t" , "plu" : "é" }',
 ]
 
 

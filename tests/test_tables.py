@@ -132,3 +132,27 @@ def test_exports_round_trip(spark, tables):
         b = replay[(body["cliente"], start_ms)]
         assert body == {"idTrasaccion": b.idTrasaccion, "cliente": b.cliente, "plu": b.plu}
         assert r.ts == b.last_ts
+
+
+def test_spark_decoding_equals_the_per_value_decoder_on_every_record(spark, tables):
+    from tillwise.functions.strict_json import decode_flat_object
+    from tillwise.settings import CUSTOMERS, SCANS, STORES
+    from tillwise.sources import topics
+
+    for spec in (SCANS, CUSTOMERS, STORES):
+        records = logs.distinct_records(logs.read_log(spark, tables, spec.table))
+        decoded = topics.decode_topic(records, spec).select("log_partition", "log_offset", "status", *spec.fields)
+        raw = {(r.log_partition, r.log_offset): (r.value, r.ts) for r in records.collect()}
+        for r in decoded.collect():
+            value, ts = raw[(r.log_partition, r.log_offset)]
+            if value is None:
+                want_status, want = "null", (None, None)
+            else:
+                want_status, want = decode_flat_object(bytes(value), spec.fields)
+                want = want or (None, None)
+            if ts.year < 1970:
+                assert r.status not in ("ok", "null")
+                continue
+            got_status = r.status if r.status in ("ok", "null") else "invalid"
+            want_status = want_status if want_status in ("ok", "null") else "invalid"
+            assert (got_status, tuple(r[f] for f in spec.fields)) == (want_status, want), (spec.table, value)

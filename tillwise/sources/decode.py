@@ -28,12 +28,34 @@ NULL = strict_json.NULL
 
 # A JSON string body without quote, backslash or control characters.
 _PLAIN_STRING = r'"([^"\\\x00-\x1f]*)"'
+# JSON white space, and one scalar token: plain string, number, true, false, null.
+_WS = r"[ \t\n\r]*"
+_SCALAR = r'("[^"\\\x00-\x1f]*"|-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?|true|false|null)'
 
 
 def _canonical_pattern(first: str, second: str) -> str:
+    """``{"first":"...","second":"..."}`` exactly, strings without escapes."""
     return r"^\{" + f'"{first}":' + _PLAIN_STRING + f',"{second}":' + _PLAIN_STRING + r"\}$"
 
 
+def _member(name: str) -> str:
+    return f'"{name}"' + _WS + ":" + _WS + _SCALAR
+
+
+def _relaxed_pattern(first: str, second: str) -> str:
+    """The two names once each, any JSON white space, scalar values, text after allowed."""
+    return "^" + _WS + r"\{" + _WS + _member(first) + _WS + "," + _WS + _member(second) + _WS + r"\}"
+
+
+def _scalar_text(token: Column) -> Column:
+    """Text of a scalar token as the strict decoder gives it: strings unquoted, null as null."""
+    return (
+        F.when(token == "null", F.lit(None).cast("string"))
+        .when(token.startswith('"'), F.substring(token, F.lit(2), F.length(token) - 2))
+        .otherwise(token)
+    )
+
+
 def _object_udf(names: tuple[str, ...]):
     fields = [T.StructField("status", T.StringType())] + [
         T.StructField(n, T.StringType()) for n in names
@@ -86,43 +108,52 @@ def decode_object_values(records: DataFrame, fields: tuple[str, ...]) -> DataFra
     ``status`` is ``ok``, ``null`` (a null value or the text null) or the reason
     the record is invalid; decoded fields are null unless the status is ok.
     """
+    if len(fields) != 2:
+        raise ValueError("object topics carry exactly two fields")
     ship_code(records.sparkSession)
+    a, b = fields
     text = F.col("value").cast("string")
-    valid_utf8 = F.is_valid_utf8(F.col("value"))
-    canonical = None
-    parts = None
-    if len(fields) == 2:
-        a, b = fields
-        forward = text.rlike(_canonical_pattern(a, b))
-        backward = text.rlike(_canonical_pattern(b, a))
-        canonical = F.col("value").isNotNull() & valid_utf8 & (forward | backward)
-        # In the canonical shape the values are the 4th and 8th quote-separated pieces.
-        pieces = F.split(text, '"')
-        first_is_a = pieces.getItem(1) == F.lit(a)
-        parts = {
-            a: F.when(first_is_a, pieces.getItem(3)).otherwise(pieces.getItem(7)),
-            b: F.when(first_is_a, pieces.getItem(7)).otherwise(pieces.getItem(3)),
-        }
-    slow_input = F.col("value")
-    if canonical is not None:
-        slow_input = F.when(canonical, F.lit(None).cast("binary")).otherwise(F.col("value"))
-    staged = records.withColumn("_canonical", canonical if canonical is not None else F.lit(False))
+    usable = F.col("value").isNotNull() & F.is_valid_utf8(F.col("value"))
+    canonical = (_canonical_pattern(a, b), _canonical_pattern(b, a))
+    relaxed = (_relaxed_pattern(a, b), _relaxed_pattern(b, a))
+    # Which decoder settles the value: the exact canonical shape, the relaxed
+    # shape with the names in either order, or the per-value Python decoder.
+    path = (
+        F.when(~usable, F.lit("python"))
+        .when(text.rlike(canonical[0]) | text.rlike(canonical[1]), F.lit("canonical"))
+        .when(text.rlike(relaxed[0]), F.lit("forward"))
+        .when(text.rlike(relaxed[1]), F.lit("backward"))
+        .otherwise(F.lit("python"))
+    )
+    staged = records.withColumn("_path", path)
+    slow_input = F.when(F.col("_path") == "python", F.col("value")).otherwise(F.lit(None).cast("binary"))
     staged = staged.withColumn("_slow", _object_udf(tuple(fields))(slow_input))
+
+    # In the canonical shape the values are the 4th and 8th quote-separated pieces.
+    pieces = F.split(text, '"')
+    first_is_a = pieces.getItem(1) == F.lit(a)
+    jvm_value = {
+        a: F.when(F.col("_path") == "canonical", F.when(first_is_a, pieces.getItem(3)).otherwise(pieces.getItem(7)))
+        .when(F.col("_path") == "forward", _scalar_text(F.regexp_extract(text, relaxed[0], 1)))
+        .otherwise(_scalar_text(F.regexp_extract(text, relaxed[1], 2))),
+        b: F.when(F.col("_path") == "canonical", F.when(first_is_a, pieces.getItem(7)).otherwise(pieces.getItem(3)))
+        .when(F.col("_path") == "forward", _scalar_text(F.regexp_extract(text, relaxed[0], 2)))
+        .otherwise(_scalar_text(F.regexp_extract(text, relaxed[1], 1))),
+    }
     status = (
         F.when(F.col("value").isNull(), F.lit(NULL))
-        .when(F.col("_canonical"), F.lit(OK))
+        .when(F.col("_path") != "python", F.lit(OK))
         .otherwise(F.col("_slow.status"))
     )
     out = staged.withColumn("status", _time_check(status))
     for name in fields:
-        fast = parts[name] if parts else F.lit(None).cast("string")
         out = out.withColumn(
             name,
             F.when(F.col("status") != OK, F.lit(None).cast("string"))
-            .when(F.col("_canonical"), fast)
+            .when(F.col("_path") != "python", jvm_value[name])
             .otherwise(F.col(f"_slow.{name}")),
         )
-    return out.drop("_canonical", "_slow")
+    return out.drop("_path", "_slow")
 
 
 def decode_set_values(records: DataFrame) -> DataFrame:
