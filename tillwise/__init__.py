@@ -13,5 +13,3 @@ Subpackages:
 * ``plans``     whole batch jobs, one per published result
 * ``streaming`` checkpointed streaming versions of the jobs
 """
-
-__all__ = ["settings"]
