@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tillwise.operators import baskets, lateness, upsert
 from tillwise.plans.run import CheckoutRun
+from tillwise.session import path_exists
 from tillwise.settings import CUSTOMERS, GRACE_MS, HOT_CUSTOMERS, RUNNING_GRACE_MS, SCANS, STORES, WINDOW_MS
 
 COUNT_COLUMNS = ["cliente", "window_start", "window_end", "n_scans"]
@@ -73,14 +74,7 @@ def apply_count_updates(spark: SparkSession, updates: DataFrame, path: str) -> i
         F.max("window_end").alias("window_end"),
     )
     columns = ["window_end"]
-    try:
-        spark.read.parquet(path).limit(0).collect()
-        exists = True
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
-            raise
-        exists = False
-    if not exists:
+    if not path_exists(spark, f"{path}/_SUCCESS"):
         upsert.create_table(updates, COUNT_KEYS, ["n_scans"], columns, path)
         return -1
     return upsert.upsert(spark, updates, COUNT_KEYS, ["n_scans"], columns, path)

@@ -139,3 +139,10 @@ def partitions_for(df, target_bytes: int = TARGET_PARTITION_BYTES) -> int:
     except Exception:
         return floor
     return max(floor, -(-size // target_bytes))
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, through the Hadoop file system of the cluster."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)

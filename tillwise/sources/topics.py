@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.functions.columns import key_text
-from tillwise.session import stored
+from tillwise.session import path_exists, stored
 from tillwise.settings import TopicSpec
 from tillwise.sources import decode
 from tillwise.sources.logs import distinct_records, read_log
@@ -77,13 +77,11 @@ def append_to_quarantine(spark: SparkSession, rejects: DataFrame, path: str) ->
     (topic, partition, offset) against the stored rows.
     """
     fresh = rejects.select(*REJECT_COLUMNS)
-    try:
+    if path_exists(spark, f"{path}/_SUCCESS"):
         held = spark.read.parquet(path).select("topic", "log_partition", "log_offset")
         fresh = fresh.join(held, ["topic", "log_partition", "log_offset"], "left_anti")
+        # Stored before appending, so the check never reads the files being added.
         fresh = stored(fresh, "fresh-rejects")
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
-            raise
     fresh.write.mode("append").partitionBy("topic").parquet(path)
 
 
