@@ -207,3 +207,21 @@ def test_lateness_with_records_appended_at_the_same_instant(spark):
     ).repartition(3)
     got = {r.log_offset for r in lateness.mark_late(frame, 60_000, 1_000).where("late").collect()}
     assert got == late
+
+
+def test_basket_plan_aggregates_by_hash_and_never_windows_the_scans(spark):
+    frame = as_frame(spark, random_rows(19, 120))
+    plan = final_baskets(frame)._jdf.queryExecution().executedPlan().toString()
+    assert "SortAggregate" not in plan
+    # The running minimum runs over the stored per-minute table, before this plan.
+    assert "Window" not in plan
+
+
+def test_copy_removal_is_a_hash_aggregation(spark):
+    from tillwise.sources import logs
+
+    from helpers import envelope
+
+    rows = [("K", '{"plu":"1"}', 0, i % 3, 1_000, 2_000) for i in range(9)]
+    plan = logs.distinct_records(envelope(spark, rows))._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
