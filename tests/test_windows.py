@@ -225,3 +225,18 @@ def test_copy_removal_is_a_hash_aggregation(spark):
     rows = [("K", '{"plu":"1"}', 0, i % 3, 1_000, 2_000) for i in range(9)]
     plan = logs.distinct_records(envelope(spark, rows))._jdf.queryExecution().executedPlan().toString()
     assert "HashAggregate" in plan and "SortAggregate" not in plan
+
+
+def test_hot_baskets_built_in_blocks_equal_direct_baskets(spark):
+    rows = random_rows(29, 400)
+    data = [(c, i, p, at(ts), at(10_000_000 + 350 * seq), part, seq) for seq, c, i, p, ts, part in rows]
+    frame = spark.createDataFrame(
+        data,
+        "cliente string, idTrasaccion string, plu string, ts timestamp, appended_at timestamp, "
+        "log_partition int, log_offset long",
+    ).repartition(4)
+    direct = sorted(baskets.gather(frame, 60_000, hot_rows=10**9).collect())
+    split = baskets.gather(frame, 60_000, hot_rows=2, block_ms=1_000)
+    assert sorted(split.collect()) == direct
+    # Some baskets really took the block path, and one-row baskets kept their value.
+    assert any(r.n_scans > 2 for r in direct) and any(r.n_scans == 1 for r in direct)
