@@ -70,3 +70,13 @@ def test_typed_and_rejects_partition_the_records(spark):
     assert typed.count() + rejects.count() == len(VALUES)
     assert typed.join(rejects, "log_offset").count() == 0
     assert typed.where(F.col("is_null_value")).count() == 2
+
+
+def test_fail_mode_stops_at_the_first_invalid_record(spark):
+    import pytest
+
+    rows = [("K", '{"plu":"1"}', 0, 0, 1_000, 2_000), ("K", "{bad", 0, 1, 1_000, 2_001)]
+    with pytest.raises(Exception, match="invalid scan_log record at partition 0 offset 1"):
+        topics.decode_topic(envelope(spark, rows), SCANS, on_invalid="fail").collect()
+    good = topics.decode_topic(envelope(spark, rows[:1]), SCANS, on_invalid="fail").collect()
+    assert good[0].valid and good[0].plu == "1"

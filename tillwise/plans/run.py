@@ -41,7 +41,8 @@ class CheckoutRun:
 
     ``source_dir`` holds the dumped logs, one parquet table per topic;
     ``out_dir`` (default: a fresh folder under ``spark.checkpoint.dir``)
-    receives everything the run stores or publishes.
+    receives everything the run stores or publishes.  ``on_invalid`` chooses
+    between quarantining invalid records and failing on the first one.
     """
 
     def __init__(
@@ -51,8 +52,10 @@ class CheckoutRun:
         out_dir: str | None = None,
         job: str = "checkout",
         stage_topics: dict[int, str] | None = None,
+        on_invalid: str = topics.QUARANTINE,
     ):
         self.spark = spark
+        self.on_invalid = on_invalid
         self.stage_topics = {**STAGE_TOPICS, **(stage_topics or {})}
         self.source_dir = source_dir
         self.out_dir = (out_dir or run_dir(spark, job)).rstrip("/")
@@ -69,7 +72,7 @@ class CheckoutRun:
     def decoded(self, spec: TopicSpec) -> DataFrame:
         if spec.table not in self._decoded:
             self._decoded[spec.table] = topics.store_decoded(
-                self.spark, self.source_dir, spec, self.path("decoded", spec.table)
+                self.spark, self.source_dir, spec, self.path("decoded", spec.table), self.on_invalid
             )
         return self._decoded[spec.table]
 

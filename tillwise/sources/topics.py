@@ -22,13 +22,30 @@ TYPED_TAIL = ["log_partition", "log_offset", "ts", "appended_at"]
 REJECT_COLUMNS = ["topic", "log_partition", "log_offset", "record_key", "value", "ts", "reason"]
 
 
-def decode_topic(records: DataFrame, spec: TopicSpec) -> DataFrame:
-    """Decoded records with ``status``; raw ``value`` is kept only for rejects."""
+QUARANTINE = "quarantine"
+FAIL = "fail"
+
+
+def decode_topic(records: DataFrame, spec: TopicSpec, on_invalid: str = QUARANTINE) -> DataFrame:
+    """Decoded records with ``status``; raw ``value`` is kept only for rejects.
+
+    ``on_invalid`` is ``quarantine`` (invalid records are kept aside with
+    their reason) or ``fail`` (the job stops at the first invalid record, the
+    way a record-at-a-time consumer throws on a value it cannot read).
+    """
+    if on_invalid not in (QUARANTINE, FAIL):
+        raise ValueError(f"on_invalid must be {QUARANTINE!r} or {FAIL!r}")
     if spec.fields == ("plus",):
         decoded = decode.decode_set_values(records)
     else:
         decoded = decode.decode_object_values(records, spec.fields)
     valid = decode.is_valid()
+    if on_invalid == FAIL:
+        message = F.format_string(
+            "invalid %s record at partition %d offset %d: %s",
+            F.lit(spec.table), F.col("log_partition"), F.col("log_offset"), F.col("status"),
+        )
+        valid = F.when(valid, F.lit(True)).otherwise(F.raise_error(message).cast("boolean"))
     return decoded.select(
         F.col("record_key").alias("raw_key"),
         F.when(valid, F.lit(None).cast("binary")).otherwise(F.col("value")).alias("raw_value"),
@@ -62,9 +79,11 @@ def reject_rows(decoded: DataFrame, spec: TopicSpec) -> DataFrame:
     )
 
 
-def store_decoded(spark: SparkSession, source_dir: str, spec: TopicSpec, path: str) -> DataFrame:
+def store_decoded(
+    spark: SparkSession, source_dir: str, spec: TopicSpec, path: str, on_invalid: str = QUARANTINE
+) -> DataFrame:
     """Decode one dumped log (each record once) and store it at ``path``."""
-    decoded = decode_topic(distinct_records(read_log(spark, source_dir, spec.table)), spec)
+    decoded = decode_topic(distinct_records(read_log(spark, source_dir, spec.table)), spec, on_invalid)
     decoded.write.mode("overwrite").partitionBy("valid").parquet(path)
     # Partition values read back as text; the filter on the cast still prunes folders.
     return spark.read.parquet(path).withColumn("valid", F.col("valid").cast("boolean"))
