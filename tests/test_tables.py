@@ -156,3 +156,22 @@ def test_spark_decoding_equals_the_per_value_decoder_on_every_record(spark, tabl
             got_status = r.status if r.status in ("ok", "null") else "invalid"
             want_status = want_status if want_status in ("ok", "null") else "invalid"
             assert (got_status, tuple(r[f] for f in spec.fields)) == (want_status, want), (spec.table, value)
+
+
+def test_set_decoding_equals_the_per_value_decoder_on_every_record(spark, tables):
+    from tillwise.functions.strict_json import decode_ordered_set
+    from tillwise.settings import PLU_SETS
+    from tillwise.sources import topics
+
+    records = logs.distinct_records(logs.read_log(spark, tables, PLU_SETS.table))
+    decoded = {(r.log_partition, r.log_offset): r for r in topics.decode_topic(records, PLU_SETS).collect()}
+    for rec in records.collect():
+        got = decoded[(rec.log_partition, rec.log_offset)]
+        if rec.value is None:
+            assert got.status == "null" and got.plus is None
+            continue
+        status, plus = decode_ordered_set(bytes(rec.value))
+        if status in ("ok", "null") and rec.ts.year >= 1970:
+            assert (got.status, got.plus) == (status, plus)
+        else:
+            assert got.status not in ("ok", "null")
