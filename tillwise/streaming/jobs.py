@@ -53,13 +53,19 @@ def run(query: StreamingQuery) -> StreamingQuery:
     return query
 
 
-def read_topic_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A folder-backed topic as a stream of envelope rows, each record once."""
+def read_topic_stream(
+    spark: SparkSession, path: str, max_files_per_trigger: int | None = None, copy_delay: str = COPY_DELAY
+) -> DataFrame:
+    """A folder-backed topic as a stream of envelope rows, each record once.
+
+    ``copy_delay`` bounds the de-duplication state: a copy of a record is
+    dropped when it turns up within that much append time of the first.
+    """
     reader = spark.readStream.schema(ENVELOPE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(path).select(*[f.name for f in ENVELOPE_SCHEMA.fields])
-    return stream.withWatermark("appended_at", COPY_DELAY).dropDuplicatesWithinWatermark(
+    return stream.withWatermark("appended_at", copy_delay).dropDuplicatesWithinWatermark(
         ["log_partition", "log_offset"]
     )
 
