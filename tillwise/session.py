@@ -124,13 +124,16 @@ def stored(df, label: str = "stored"):
 
 # Target size of one partition when a job chooses its own partition count.
 TARGET_PARTITION_BYTES = 128 * 1024 * 1024
+# The optimizer's estimate for rows that don't come from files.
+UNKNOWN_BYTES = 2**63 - 1
 
 
 def partitions_for(df, target_bytes: int = TARGET_PARTITION_BYTES) -> int:
     """Partitions so that each holds about ``target_bytes`` of ``df``.
 
     Uses the optimizer's size estimate of the plan (file sizes for scans) and
-    never goes below ``spark.sql.shuffle.partitions``.
+    never goes below ``spark.sql.shuffle.partitions``, which also serves rows
+    of unknown size.
     """
     spark = df.sparkSession
     floor = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -138,6 +141,8 @@ def partitions_for(df, target_bytes: int = TARGET_PARTITION_BYTES) -> int:
         size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     except Exception:
         return floor
+    if size >= UNKNOWN_BYTES:
+        return floor
     return max(floor, -(-size // target_bytes))
 
 
