@@ -108,7 +108,7 @@ def known_spans(text: Column) -> Column:
 
 def _log_tail(z: Column) -> Column:
     """Logarithm of the upper tail of the normal distribution (logistic approximation)."""
-    z = F.greatest(F.lit(-6.0), F.least(F.lit(30.0), z))
+    z = F.greatest(F.lit(-6.0), F.least(F.lit(20.0), z))
     return -F.log1p(F.exp(F.lit(1.5976) * z + F.lit(0.07056) * z * z * z))
 
 
