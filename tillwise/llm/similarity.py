@@ -28,7 +28,7 @@ from fractions import Fraction
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwise.llm.graph import components
@@ -41,7 +41,8 @@ PIVOTS = 16  # sets compared with all others before the tree is built
 FAN_OUT = 8
 
 _U = np.uint64
-_PARTS = "doc_id long, class long, n_shingles long, parts array<long>"
+_CLASSES = "doc_id long, class long, n_shingles long"
+_PARTS = "class long, parts array<long>"
 _SETS = "class long, members array<long>"
 _LINKS = "a long, b long, hub long, apart long, linked boolean"
 
@@ -64,7 +65,7 @@ class Likeness:
         """Parts in a band, and how many of a set's parts may be empty and stay unpublished."""
         least, most = float(self.t) * self.bands[band], self.bands[band + 1] - 1
         needed, spare = self.apart(2 * most) + 1, 0
-        while needed > 1 and spare <= needed // 4:
+        while needed > 1 and spare <= needed // 8:
             empty = (needed + spare) * math.exp(-least / (needed + spare))
             if spare >= empty + 4 * math.sqrt(empty):
                 break
@@ -97,6 +98,11 @@ def shingle_sets(texts: list[bytes], words: int) -> Iterator[np.ndarray]:
                 yield np.empty(0, _U)
 
 
+def class_of(members: np.ndarray) -> int:
+    """One number for all equal sets."""
+    return int(combine(np.sum(mix(members), keepdims=True), np.array([len(members)], _U)).view(np.int64)[0])
+
+
 def part_hashes(members: np.ndarray, likeness: Likeness) -> np.ndarray:
     """Hashes of the parts of a set, for every band in which it can find partners."""
     result = []
@@ -284,19 +290,16 @@ def near_duplicates(
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            classes, sizes, parts, seen = [], [], [], set()
-            for members in shingle_sets(encoded(batch.column(1)), words):
-                whole = int(combine(np.sum(mix(members), keepdims=True), np.array([len(members)], _U)).view(np.int64)[0])
-                classes.append(whole)
-                sizes.append(len(members))
-                new = len(members) and whole not in seen
-                parts.append(part_hashes(members, likeness).view(np.int64) if new else np.empty(0, np.int64))
-                seen.add(whole)
-            ends = np.append(0, np.cumsum([len(p) for p in parts]))
-            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(parts) if parts else np.empty(0, np.int64)))
+            sets = [(class_of(members), len(members)) for members in shingle_sets(encoded(batch.column(1)), words)]
+            classes, sizes = (pa.array([s[i] for s in sets], pa.int64()) for i in range(2))
+            yield pa.RecordBatch.from_arrays([batch.column(0), classes, sizes], names=["doc_id", "class", "n_shingles"])
+
+    def publish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = {class_of(m): m for m in shingle_sets(encoded(batch.column(1)), words) if len(m)}
+            parts = [part_hashes(m, likeness).view(np.int64) for m in found.values()]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(classes, pa.int64()), pa.array(sizes, pa.int64()), lists],
-                names=["doc_id", "class", "n_shingles", "parts"],
+                [pa.array(list(found), pa.int64()), pa.array(parts, pa.list_(pa.int64()))], names=["class", "parts"]
             )
 
     def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -304,11 +307,13 @@ def near_duplicates(
             sets = [s.view(np.int64) for s in shingle_sets(encoded(batch.column(1)), words)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.list_(pa.int64()))], names=["class", "members"])
 
-    described = stored(texts.mapInArrow(describe, _PARTS), "described")
+    described = stored(texts.mapInArrow(describe, _CLASSES), "described")
     classes = described.where("n_shingles > 0").groupBy("class").agg(F.min("doc_id").alias("least"))
-    parts = described.select("class", F.explode("parts").alias("part"))
-    shared = parts.groupBy("part").agg(F.min("class").alias("hub"), F.max("class").alias("top")).where("hub < top")
-    routes = stored(parts.join(shared.drop("top"), "part").select("hub", "class").distinct(), "routes")
+    # One shuffle of the parts finds both the shared ones and their hubs.
+    parts = texts.mapInArrow(publish, _PARTS).select("class", F.explode("parts").alias("part"))
+    alike = Window.partitionBy("part")
+    met = parts.select("class", F.min("class").over(alike).alias("hub"), F.max("class").over(alike).alias("top"))
+    routes = stored(met.where("hub < top").select("hub", "class").distinct(), "routes")
 
     chosen = routes.select("class").distinct().join(classes, "class")
     sets = texts.join(chosen, texts["doc_id"] == chosen["least"]).select("class", "text").dropDuplicates(["class"])
@@ -338,7 +343,7 @@ def near_duplicates(
     grouped = stored(grouped, "grouped")
     heads = grouped.groupBy("component").agg(F.min("least").alias("component_id"))
     named = grouped.join(heads, "component").select("class", "component_id")
-    return described.drop("parts").join(named, "class", "left").select(
+    return described.join(named, "class", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
     )
 
