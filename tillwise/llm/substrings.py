@@ -15,11 +15,11 @@ place of a repeated window is removed, the first included.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,7 +29,9 @@ from tillwise.session import partitions_for, ship_code
 WINDOW = 35
 ANCHOR = 12  # words of a seed
 
-_SEEDS = "anchor long, windows array<long>, docs array<long>, starts array<int>"
+HASH_BYTES = 6  # of a window; rows are compared only where their 8-byte anchors agree
+
+_SEEDS = "anchor long, windows binary, docs array<long>, starts array<int>"
 _REPEATS = "doc_id long, begin int, end int"
 
 
@@ -37,6 +39,21 @@ def _lists(values: np.ndarray, offsets: np.ndarray, kind: pa.DataType) -> pa.Arr
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values, kind))
 
 
+def _packed(hashes: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """The leading bytes of each row's hashes."""
+    data = hashes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :HASH_BYTES].tobytes()
+    ends = (HASH_BYTES * np.append(0, np.cumsum(sizes))).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(ends), pa.py_buffer(data)])
+
+
+def _unpacked(rows: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All hashes of ``rows`` and how many each row has."""
+    data = np.frombuffer(b"".join(rows.to_pylist()), np.uint8).reshape(-1, HASH_BYTES)
+    hashes = np.zeros((len(data), 8), np.uint8)
+    hashes[:, :HASH_BYTES] = data
+    return hashes.view("<u8").ravel(), pc.binary_length(rows).to_numpy() // HASH_BYTES
+
+
 def _take_ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """Positions of all ranges, one after the other."""
     ends = np.cumsum(sizes)
@@ -71,7 +88,7 @@ def seeds_of(ids: np.ndarray, texts: list[bytes], window: int, anchor: int) -> I
         yield pa.RecordBatch.from_arrays(
             [
                 pa.array(seeds[best[heads[one]]].view(np.int64)),
-                _lists(windows[_take_ranges(heads[one], sizes[one])].view(np.int64), np.append(0, np.cumsum(sizes[one])), pa.int64()),
+                _packed(windows[_take_ranges(heads[one], sizes[one])], sizes[one]),
                 _lists(ids[first + doc[order]], members, pa.int64()),
                 _lists((heads - bounds[doc])[order], members, pa.int32()),
             ],
@@ -82,10 +99,10 @@ def seeds_of(ids: np.ndarray, texts: list[bytes], window: int, anchor: int) -> I
 def _extended(table: pa.Table, window: int) -> pa.RecordBatch:
     """Maximal repeated stretches of every row; all rows of an anchor are in ``table``."""
     column = lambda name: table[name].combine_chunks()
-    windows, docs = column("windows"), column("docs")
-    sizes = np.diff(windows.offsets.to_numpy())
+    docs, (windows, sizes) = column("docs"), _unpacked(column("windows"))
     copies = np.diff(docs.offsets.to_numpy())
-    _, key, = np.unique(windows.flatten().to_numpy(), return_inverse=True)
+    windows = combine(np.repeat(column("anchor").to_numpy().view(np.uint64), sizes), windows)
+    _, key = np.unique(windows, return_inverse=True)
     places = np.bincount(key, weights=np.repeat(copies, sizes))
     again = places[key] > 1
     # Runs of repeated windows within a row.
