@@ -43,8 +43,7 @@ FAN_OUT = 8
 _U = np.uint64
 _CLASSES = "doc_id long, class long, n_shingles long"
 _PARTS = "class long, parts array<long>"
-_SETS = "class long, members array<long>"
-_LINKS = "a long, b long, hub long, apart long, linked boolean"
+_LINKS = "a long, b long, hub long, size long, apart long, linked boolean"
 
 
 class Likeness:
@@ -239,15 +238,16 @@ def link(sets: list[np.ndarray], likeness: Likeness) -> tuple[np.ndarray, np.nda
     return first, shared
 
 
-def _linking(likeness: Likeness):
+def _linking(likeness: Likeness, words: int):
     def run(group: pd.DataFrame) -> pd.DataFrame:
         hub = int(group["hub"].iloc[0])
-        group = group.assign(_first=group["class"] != hub).sort_values(["_first", "class"], ignore_index=True)
-        sets = [np.asarray(x, np.int64).view(_U) for x in group["members"]]
+        group = group.drop_duplicates("class").assign(_first=lambda g: g["class"] != hub)
+        group = group.sort_values(["_first", "class"], ignore_index=True)
+        sets = list(shingle_sets([text.encode() for text in group["text"]], words))
         first, shared = link(sets, likeness)
         sizes = np.array([len(x) for x in sets], np.int64)
         return pd.DataFrame({
-            "a": group["class"], "b": group["class"].to_numpy()[first], "hub": hub,
+            "a": group["class"], "b": group["class"].to_numpy()[first], "hub": hub, "size": sizes,
             "apart": sizes + sizes[0] - 2 * shared, "linked": first == first[0],
         })
 
@@ -256,13 +256,13 @@ def _linking(likeness: Likeness):
 
 def _missed(links: DataFrame, at_hub: DataFrame, big: DataFrame, likeness: Likeness) -> DataFrame:
     """Members of large hubs whose links can cross blocks, dealt to pairs of blocks."""
-    found = links.join(big.select("hub"), "hub").select("hub", F.col("a").alias("class"), "apart", "linked").distinct()
+    found = links.join(big.select("hub"), "hub").select("hub", F.col("a").alias("class"), "size", "apart", "linked").distinct()
     near = found.where("NOT linked").groupBy("hub").agg(F.min("apart").alias("nearest"))
     reach = float((1 - likeness.t) / (1 + likeness.t)) * (1 + 1 / float(likeness.t))  # of the set's own size
     waiting = (
         at_hub.join(found, ["hub", "class"]).join(near, "hub")
-        .where(~F.col("linked") | (F.col("apart") + F.lit(reach) * F.size("members") + 1 >= F.col("nearest")))
-        .select("hub", "class", "members")
+        .where(~F.col("linked") | (F.col("apart") + F.lit(reach) * F.col("size") + 1 >= F.col("nearest")))
+        .select("hub", "class", "text")
     )
     waiting = stored(waiting, "waiting")
     blocks = waiting.groupBy("hub").agg(F.ceil(F.count("*") * 2 / BLOCK).alias("blocks"))
@@ -270,7 +270,7 @@ def _missed(links: DataFrame, at_hub: DataFrame, big: DataFrame, likeness: Liken
     return (
         waiting.join(blocks, "hub").withColumn("mine", mine)
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-        .select("hub", "class", "members", (F.least("mine", "other") * F.col("blocks") + F.greatest("mine", "other")).alias("block"))
+        .select("hub", "class", "text", (F.least("mine", "other") * F.col("blocks") + F.greatest("mine", "other")).alias("block"))
     )
 
 
@@ -302,11 +302,6 @@ def near_duplicates(
                 [pa.array(list(found), pa.int64()), pa.array(parts, pa.list_(pa.int64()))], names=["class", "parts"]
             )
 
-    def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = [s.view(np.int64) for s in shingle_sets(encoded(batch.column(1)), words)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.list_(pa.int64()))], names=["class", "members"])
-
     described = stored(texts.mapInArrow(describe, _CLASSES), "described")
     classes = described.where("n_shingles > 0").groupBy("class").agg(F.min("doc_id").alias("least"))
     # One shuffle of the parts finds both the shared ones and their hubs.
@@ -315,27 +310,26 @@ def near_duplicates(
     met = parts.select("class", F.min("class").over(alike).alias("hub"), F.max("class").over(alike).alias("top"))
     routes = stored(met.where("hub < top").select("hub", "class").distinct(), "routes")
 
-    chosen = routes.select("class").distinct().join(classes, "class")
-    sets = texts.join(chosen, texts["doc_id"] == chosen["least"]).select("class", "text").dropDuplicates(["class"])
-    sets = sets.mapInArrow(members, _SETS)
+    # A class has at most one hub for each of its parts; its text travels to them.
+    hubs = routes.groupBy("class").agg(F.collect_list("hub").alias("hubs")).join(classes, "class")
+    at_hub = texts.join(hubs, texts["doc_id"] == hubs["least"]).select(F.explode("hubs").alias("hub"), "class", "text")
     big = stored(
         routes.groupBy("hub").agg(F.count("*").alias("n")).where(F.col("n") > block).select("hub", F.ceil(F.col("n") / block).alias("blocks")),
         "hubs",
     )
-    at_hub = routes.join(sets, "class")
     crowded = big.count() > 0
     if crowded:
         at_hub = stored(at_hub, "at-hub")
     every = F.sequence(F.lit(0).cast("long"), F.coalesce("blocks", F.lit(1)) - 1)
     one = F.array(F.pmod(F.xxhash64("class"), F.coalesce("blocks", F.lit(1))))
     dealt = at_hub.join(big, "hub", "left").select(
-        "hub", "class", "members", F.explode(F.when(F.col("hub") == F.col("class"), every).otherwise(one)).alias("block")
+        "hub", "class", "text", F.explode(F.when(F.col("hub") == F.col("class"), every).otherwise(one)).alias("block")
     )
-    links = stored(dealt.groupBy("hub", "block").applyInPandas(_linking(likeness), _LINKS), "links")
+    links = stored(dealt.groupBy("hub", "block").applyInPandas(_linking(likeness, words), _LINKS), "links")
     pairs = links.select("a", "b")
     if crowded:
         rest = _missed(links, at_hub, big, likeness)
-        pairs = pairs.unionByName(rest.groupBy("hub", "block").applyInPandas(_linking(likeness), _LINKS).select("a", "b"))
+        pairs = pairs.unionByName(rest.groupBy("hub", "block").applyInPandas(_linking(likeness, words), _LINKS).select("a", "b"))
     found = components(pairs)
     grouped = classes.join(found, F.col("class") == F.col("node"), "left").select(
         "class", "least", F.coalesce("component", "class").alias("component")
