@@ -5,6 +5,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from tillwise.sources.logs import read_committed_offsets
 from tillwise.streaming import jobs
 
 from helpers import envelope
@@ -55,3 +56,19 @@ def test_restarted_ingest_repeats_and_loses_nothing(spark, out_dir):
     assert typed.count() == 20
     assert typed.select("log_partition", "log_offset").distinct().count() == 20
     assert spark.read.parquet(f"{out_dir}/out/quarantine").where(F.col("log_offset") == 99).count() == 1
+
+
+def test_lagging_partition_loses_and_repeats_nothing(spark, out_dir):
+    """One partition is appended hours behind the other; copies come back late too."""
+    topic, hour = f"{out_dir}/topics/scan_log", 3_600_000
+    os.makedirs(topic)
+    value = json.dumps({"idTrasaccion": "t", "plu": "1"})
+    ahead = [("K", value, 0, i, i, 9 * hour + i) for i in range(5)]
+    behind = [("K", value, 1, i, i, hour + i) for i in range(5)]
+    for n, rows in enumerate((ahead, behind[:3], behind[2:] + ahead[:2])):
+        append_slice(spark, topic, rows, n)
+        jobs.run(jobs.ingest_stream(spark, topic, f"{out_dir}/out", f"{out_dir}/ck"))
+    typed = spark.read.parquet(f"{out_dir}/out/typed")
+    assert sorted((r.log_partition, r.log_offset) for r in typed.collect()) == [(p, i) for p in range(2) for i in range(5)]
+    committed = {r.log_partition: r.next_offset for r in read_committed_offsets(spark, f"{out_dir}/ck").collect()}
+    assert committed == {0: 5, 1: 5}

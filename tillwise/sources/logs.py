@@ -113,15 +113,18 @@ def from_committed_offsets(records: DataFrame, committed: DataFrame) -> DataFram
 
 
 OFFSETS_SCHEMA = "log_partition int, next_offset bigint"
+OFFSETS_DIR = "next-offsets"  # in a job's checkpoint folder, one part per batch
 
 
 def write_committed_offsets(committed: DataFrame, checkpoint_dir: str) -> str:
     """Store a job's committed next offsets in its checkpoint folder."""
-    path = f"{checkpoint_dir.rstrip('/')}/offsets"
+    path = f"{checkpoint_dir.rstrip('/')}/{OFFSETS_DIR}/batch=0"
     committed.select("log_partition", "next_offset").coalesce(1).write.mode("overwrite").parquet(path)
     return path
 
 
 def read_committed_offsets(spark: SparkSession, checkpoint_dir: str) -> DataFrame:
-    path = f"{checkpoint_dir.rstrip('/')}/offsets"
-    return spark.read.schema(OFFSETS_SCHEMA).parquet(path)
+    """The next offset of each partition, as any streaming job leaves it."""
+    path = f"{checkpoint_dir.rstrip('/')}/{OFFSETS_DIR}"
+    parts = spark.read.schema(OFFSETS_SCHEMA).parquet(path)
+    return parts.groupBy("log_partition").agg(F.max("next_offset").alias("next_offset"))

@@ -27,10 +27,7 @@ from tillwise.settings import CUSTOMERS, EXCLUDED_PLU, GRACE_MS, RUNNING_GRACE_M
 from tillwise.sources import topics
 from tillwise.sources.logs import ENVELOPE_SCHEMA
 from tillwise.streaming.publish import exists, publish_batch
-
-# Copies of one record share partition, offset and append time; a copy that
-# turns up within this delay of the first is dropped.
-COPY_DELAY = "1 hour"
+from tillwise.streaming.records import new_records
 
 STAGE_SCHEMA = {
     1: "key binary, value binary, record_key string, idTrasaccion string, cliente string, plu string, "
@@ -53,26 +50,23 @@ def run(query: StreamingQuery) -> StreamingQuery:
     return query
 
 
-def read_topic_stream(
-    spark: SparkSession, path: str, max_files_per_trigger: int | None = None, copy_delay: str = COPY_DELAY
-) -> DataFrame:
-    """A folder-backed topic as a stream of envelope rows, each record once.
-
-    ``copy_delay`` bounds the de-duplication state: a copy of a record is
-    dropped when it turns up within that much append time of the first.
-    """
+def read_topic_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A folder-backed topic as a stream of envelope rows, copies included."""
     reader = spark.readStream.schema(ENVELOPE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(path).select(*[f.name for f in ENVELOPE_SCHEMA.fields])
-    return stream.withWatermark("appended_at", copy_delay).dropDuplicatesWithinWatermark(
-        ["log_partition", "log_offset"]
-    )
+    return reader.parquet(path).select(*[f.name for f in ENVELOPE_SCHEMA.fields])
 
 
 def _start(stream: DataFrame, handle, checkpoint: str) -> StreamingQuery:
+    """Run ``handle`` on each batch of a topic, every record of the log once."""
+
+    def once(batch: DataFrame, batch_id: int) -> None:
+        with new_records(batch, checkpoint, batch_id) as records:
+            handle(records, batch_id)
+
     return (
-        stream.writeStream.foreachBatch(handle)
+        stream.writeStream.foreachBatch(once)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
