@@ -30,7 +30,10 @@ SEQUENCE = 4096
 END_ID = 1
 GROUP = 20_000  # pieces packed together
 FAN_IN = 8  # groups whose leftovers meet in the next pass
-MEMO = 300_000  # words whose ids a worker remembers
+MEMO = 400_000  # words whose ids a worker remembers
+END_MARK = "<|endoftext|>"
+JOINED = 2000  # words between end marks in one call of the tokenizer
+TOGETHER = 200  # texts whose new words are tokenised at once
 
 _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, uid long"
 _PACKED = _PIECES + ", bucket long, sequence_id long, offset long, settled boolean"
@@ -41,7 +44,7 @@ def default_tokenizer() -> str:
 
 
 class TokenIds:
-    """Token ids of a text as little-endian 32-bit integers.
+    """Token ids of texts as little-endian 32-bit integers.
 
     The tokenizer drops white space and never joins what it separates, so a
     text's ids are those of its words, and common words are looked up once.
@@ -54,16 +57,33 @@ class TokenIds:
         self.tokenizer = Tokenizer.from_file(path)
         self.memo: dict[bytes, bytes] = {}
 
-    def __call__(self, text: bytes) -> bytes:
-        words = text.split()
-        new = list(set(words).difference(self.memo))
-        if new:
-            if len(self.memo) > MEMO:
+    def __call__(self, texts: list[bytes]) -> Iterator[bytes]:
+        split = [text.split() for text in texts]
+        for first in range(0, len(split), TOGETHER):
+            group = split[first : first + TOGETHER]
+            new = set().union(*group).difference(self.memo)
+            if len(self.memo) + len(new) > MEMO:
                 self.memo.clear()
-                new = list(set(words))
-            found = self.tokenizer.encode_batch([w.decode() for w in new], add_special_tokens=False)
-            self.memo.update(zip(new, (np.array(x.ids, "<u4").tobytes() for x in found)))
-        return b"".join(map(self.memo.__getitem__, words))
+                new = set().union(*group)
+            self.learn(list(new))
+            for words in group:
+                yield b"".join(map(self.memo.__getitem__, words))
+
+
+    def learn(self, words: list[bytes]) -> None:
+        """Remember the ids of ``words``, many at a time with an end mark between them."""
+        mark = self.tokenizer.token_to_id(END_MARK)
+        alone = [w for w in words if mark is None or b"<|" in w]
+        for word, found in zip(alone, self.tokenizer.encode_batch_fast([w.decode() for w in alone], add_special_tokens=False)):
+            self.memo[word] = np.array(found.ids, "<u4").tobytes()
+        plain = [w for w in words if w not in self.memo]
+        for i in range(0, len(plain), JOINED):
+            group = plain[i : i + JOINED]
+            joined = END_MARK.join(w.decode() for w in group)
+            ids = np.array(self.tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, "<u4")
+            marks = np.flatnonzero(ids == mark) * 4
+            data, starts, ends = ids.tobytes(), [0, *(marks + 4).tolist()], [*marks.tolist(), 4 * len(ids)]
+            self.memo.update(zip(group, (data[a:b] for a, b in zip(starts, ends))))
 
 
 def cut(ids: bytes, sequence: int) -> list[tuple[int, int, int]]:
@@ -83,8 +103,8 @@ def pieces(docs: DataFrame, tokenizer: str, sequence: int, key: str, text: str)
         schema = pa.schema([("doc_id", pa.int64()), ("piece", pa.int32())] + [(n, pa.int64()) for n in ("start", "length", "ids_crc32", "uid")])
         for batch in batches:
             rows = []
-            for doc_id, data in zip(batch.column(0).to_pylist(), encoded(batch.column(1))):
-                for piece, (start, length, crc) in enumerate(cut(ids_of(data) + end, sequence)):
+            for doc_id, ids in zip(batch.column(0).to_pylist(), ids_of(encoded(batch.column(1)))):
+                for piece, (start, length, crc) in enumerate(cut(ids + end, sequence)):
                     rows.append((doc_id, piece, start, length, crc, uid))
                     uid += 1
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)] if rows else [pa.array([], f.type) for f in schema], schema=schema)
