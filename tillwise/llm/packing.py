@@ -30,7 +30,7 @@ SEQUENCE = 4096
 END_ID = 1
 GROUP = 20_000  # pieces packed together
 FAN_IN = 8  # groups whose leftovers meet in the next pass
-MEMO = 400_000  # words whose ids a worker remembers
+MEMO = 800_000  # words whose ids a worker remembers
 END_MARK = "<|endoftext|>"
 JOINED = 2000  # words between end marks in one call of the tokenizer
 TOGETHER = 200  # texts whose new words are tokenised at once
