@@ -25,7 +25,7 @@ from tillwise.session import ship_code
 
 PREFIXES = (4, 5, 6, 7)
 BITS = 20
-SAMPLE = 8000  # labelled rows that a model is trained on at most
+SAMPLE = 4000  # labelled rows that a model is trained on at most
 TOXIC_FROM = 0.3
 
 _U = np.uint64
