@@ -77,3 +77,26 @@ def test_set_shapes(raw, status):
 @pytest.mark.parametrize("raw", [b'{"a":1}', b'["1"', b"", b"7"])
 def test_invalid_sets(raw):
     assert decode_ordered_set(raw)[0] not in ("ok", "null")
+
+
+def test_sets_take_integers_of_any_length():
+    digits = "7" * 5_000
+    status, plus = decode_ordered_set(f"[{digits}, {digits}, -0, 0, 1.0, 1.00]".encode())
+    assert status == "ok"
+    assert plus == [digits, "-0", "1.0"]
+
+
+def test_sets_take_deeply_nested_elements():
+    deep = "[" * 600 + "1" + "]" * 600
+    assert decode_ordered_set(f'[{deep}, {deep}, "x"]'.encode()) == ("ok", [deep, '"x"'])
+
+
+def test_objects_are_one_element_whatever_the_order_of_their_members():
+    status, plus = decode_ordered_set(b'[{"a":1,"b":[2]}, {"b":[2],"a":1}, {"a":"1","b":[2]}, {"a":0,"a":1,"b":[2]}]')
+    assert status == "ok"
+    assert plus == ['{"a":1,"b":[2]}', '{"a":"1","b":[2]}']
+
+
+def test_reasons_name_the_whole_field():
+    name = "q" * 200
+    assert name in decode_flat_object(f'{{"{name}":1}}'.encode(), NAMES)[0]

@@ -73,7 +73,7 @@ def _parse(body: str):
     try:
         parsed, _end = _DECODER.raw_decode(body)
     except (ValueError, RecursionError) as exc:
-        return f"bad JSON: {str(exc)[:80]}", None
+        return f"bad JSON: {exc}", None
     return OK, parsed
 
 
@@ -93,7 +93,7 @@ def decode_flat_object(raw: bytes, names: tuple[str, ...]) -> tuple[str, tuple |
     values = dict.fromkeys(names)
     for name, value in obj:
         if name not in values:
-            return f"unexpected field {name[:40]!r}", None
+            return f"unexpected field {name!r}", None
         if isinstance(value, list):
             return f"nested value in {name}", None
         if value is True:
@@ -110,40 +110,51 @@ def decode_flat_object(raw: bytes, names: tuple[str, ...]) -> tuple[str, tuple |
     return OK, tuple(values[n] for n in names)
 
 
-def _compact(value) -> str:
-    """Compact JSON text of a decoded value; numbers keep their written form."""
-    if value is None:
-        return "null"
-    if value is True:
-        return "true"
-    if value is False:
-        return "false"
-    if isinstance(value, _Number):
-        return str(value)
-    if isinstance(value, str):
-        return json.dumps(value, ensure_ascii=False)
-    if isinstance(value, _Object):
-        return "{" + ",".join(f"{json.dumps(k, ensure_ascii=False)}:{_compact(v)}" for k, v in value) + "}"
-    return "[" + ",".join(_compact(v) for v in value) + "]"
-
-
-def _identity(value):
-    """Key under which two elements are the same element: equal kind and value."""
+def _scalar_texts(value) -> tuple[str, str]:
+    """A scalar as JSON text, and as text that is equal for equal kinds and values."""
     if value is None or value is True or value is False:
-        return ("literal", value)
-    if isinstance(value, _Number):
-        text = str(value)
-        if any(c in text for c in ".eE"):
-            return ("float", float(text))
-        return ("int", int(text))
-    if isinstance(value, str):
-        return ("string", value)
-    if isinstance(value, _Object):
-        members = {}
-        for k, v in value:
-            members[k] = _identity(v)
-        return ("object", frozenset(members.items()))
-    return ("array", tuple(_identity(v) for v in value))
+        text = json.dumps(value)
+        return text, text
+    if not isinstance(value, _Number):
+        text = json.dumps(value, ensure_ascii=False)
+        return text, text
+    text = str(value)
+    if any(c in text for c in ".eE"):
+        # Adding zero turns -0.0 into 0.0.
+        return text, f"float {float(text) + 0.0}"
+    return text, "int 0" if text == "-0" else f"int {text}"
+
+
+def _texts(value) -> tuple[str, str]:
+    """Compact JSON text of a decoded value, and text that is equal for equal values.
+
+    Numbers keep their written form in the first.  Integers compare as text,
+    so they may have any length.  Nested values are taken innermost first
+    instead of by recursion, so they may be as deep as the parser allows.
+    """
+    if not isinstance(value, list):
+        return _scalar_texts(value)
+    containers = [value]
+    for container in containers:
+        inner = [v for _, v in container] if isinstance(container, _Object) else container
+        containers.extend(v for v in inner if isinstance(v, list))
+    done = {}
+
+    def texts(v):
+        return done[id(v)] if isinstance(v, list) else _scalar_texts(v)
+
+    for container in reversed(containers):
+        if isinstance(container, _Object):
+            members = [(json.dumps(k, ensure_ascii=False), *texts(v)) for k, v in container]
+            last = {name: identity for name, _, identity in members}
+            done[id(container)] = (
+                "{" + ",".join(f"{name}:{text}" for name, text, _ in members) + "}",
+                "{" + ",".join(f"{name}:{last[name]}" for name in sorted(last)) + "}",
+            )
+        else:
+            pairs = [texts(v) for v in container]
+            done[id(container)] = tuple("[" + ",".join(p[i] for p in pairs) + "]" for i in (0, 1))
+    return done[id(value)]
 
 
 def decode_ordered_set(raw: bytes) -> tuple[str, list | None]:
@@ -161,11 +172,10 @@ def decode_ordered_set(raw: bytes) -> tuple[str, list | None]:
     seen = set()
     out = []
     for element in arr:
-        key = _identity(element)
+        text, key = _texts(element)
         if key in seen:
             continue
         seen.add(key)
-        text = _compact(element)
         if _has_lone_surrogate(text):
             return "unpaired surrogate in element", None
         out.append(text)
