@@ -3,6 +3,7 @@
 import json
 
 from tillwise.plans import routing
+from tillwise.sources.topics import read_quarantine
 
 from helpers import write_tables
 
@@ -50,3 +51,21 @@ def test_print_lines(spark, out_dir):
     assert ("tap", "A2: {idTrasaccion='t6', plu='null'}") in routed
     assert ("A", "A: {idTrasaccion='t6', plu='null'}") in routed
     assert len(routed) == 2 * 9
+
+
+def test_set_aside_records_keep_the_bytes_that_were_sent(spark, out_dir):
+    source = logs(spark, out_dir)
+    routing.exclude_product(spark, source, f"{out_dir}/exclude")
+    held = {r.log_offset: r for r in read_quarantine(spark, f"{out_dir}/exclude/quarantine").collect()}
+    assert {o: r.reason for o, r in held.items()} == {6: "null plu", 7: "null value"}
+    assert bytes(held[6].value) == ROWS[6][1].encode() and bytes(held[6].record_key) == b"A2"
+    assert held[7].value is None
+    routing.route_scans(spark, source, f"{out_dir}/route")
+    held = {r.log_offset: r for r in read_quarantine(spark, f"{out_dir}/route/quarantine").collect()}
+    assert bytes(held[5].value) == ROWS[5][1].encode() and held[5].record_key is None
+
+
+def test_a_log_without_routable_scans_gives_no_rows(spark, out_dir):
+    source = write_tables(spark, f"{out_dir}/none", {"scan_log": [scan(None, "7", 0)]})
+    assert routing.route_scans(spark, source).collect() == []
+    assert routing.route_print_lines(spark, source).collect() == []

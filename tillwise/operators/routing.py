@@ -46,13 +46,13 @@ def exclude_product(rows: DataFrame, plu: str = EXCLUDED_PLU) -> DataFrame:
 
 
 def as_rejects(rows: DataFrame, topic: str) -> DataFrame:
-    """Set-aside typed rows in the quarantine's shape (key re-encoded as bytes)."""
+    """Set-aside typed rows in the quarantine's shape, with the bytes that were sent."""
     return rows.select(
         F.lit(topic).alias("topic"),
         "log_partition",
         "log_offset",
-        F.encode(F.col("record_key"), "UTF-8").alias("record_key"),
-        F.lit(None).cast("binary").alias("value"),
+        F.col("raw_key").alias("record_key"),
+        F.col("raw_value").alias("value"),
         "ts",
         "reason",
     )

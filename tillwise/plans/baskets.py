@@ -68,9 +68,7 @@ def _customer_rows(run: CheckoutRun, scans: DataFrame | None = None, tag: str =
 
 
 def _publish_baskets(run: CheckoutRun, result: DataFrame, topic: str, value_fields: list[str]) -> DataFrame:
-    path = run.path("topics", topic)
-    topics.publish(basket_records(result, value_fields), path)
-    return run.spark.read.parquet(path)
+    return topics.publish(basket_records(result, value_fields), run.path("topics", topic))
 
 
 def customer_baskets(

@@ -8,11 +8,14 @@ written under a fresh run folder in the shared checkpoint folder, or under
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.functions.columns import keyed_json, utf8_bytes
 from tillwise.plans.run import CheckoutRun
+from tillwise.session import shared_dir
 from tillwise.settings import ALL_TOPICS, COPY_TOPIC, CUSTOMERS, PLU_SETS, REGISTERS, SCANS, STORES, TopicSpec
 from tillwise.sources import logs, topics
 
@@ -78,10 +81,21 @@ def plu_set_ingest(spark: SparkSession, source_dir: str, out_dir: str | None = N
     )
 
 
+def quarantine_of(spark: SparkSession, source_dir: str) -> str:
+    """Where the rejects of the logs in ``source_dir`` are kept between runs."""
+    digest = hashlib.sha256(source_dir.rstrip("/").encode()).hexdigest()
+    return f"{shared_dir(spark)}/tillwise/quarantine/{digest}"
+
+
 def ingest_rejects(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The quarantine table: every invalid record of the five topics, once."""
+    """The quarantine table: every invalid record of the five topics, once.
+
+    Without ``out_dir`` the table has one fixed place per source folder in the
+    shared folder, so later runs over a grown log append to it.
+    """
     run = CheckoutRun(spark, source_dir, out_dir, "ingest_rejects")
-    path = run.quarantine(ALL_TOPICS)
+    kept = None if out_dir else quarantine_of(spark, source_dir)
+    path = run.quarantine(ALL_TOPICS, path=kept)
     return topics.read_quarantine(spark, path)
 
 
@@ -101,6 +115,5 @@ def scan_topic_mirror(spark: SparkSession, source_dir: str, out_dir: str | None
         "log_offset",
         "appended_at",
     )
-    path = run.path("topics", COPY_TOPIC)
-    topics.publish(records, path)
-    return spark.read.parquet(path).select("record_key", "value", "ts", "log_partition", "log_offset")
+    copies = topics.publish(records, run.path("topics", COPY_TOPIC))
+    return copies.select("record_key", "value", "ts", "log_partition", "log_offset")

@@ -19,20 +19,20 @@ KEPT_COLUMNS = ["record_key", "idTrasaccion", "plu", "log_partition", "log_offse
 
 
 def _tap(run: CheckoutRun) -> DataFrame:
-    tap = run.typed(SCANS)
-    topics.publish(tap, run.path("tap"))
-    return run.spark.read.parquet(run.path("tap"))
+    return topics.publish(run.typed(SCANS), run.path("tap"))
+
+
+def _with_raw(run: CheckoutRun) -> DataFrame:
+    return topics.typed_rows(run.decoded(SCANS), SCANS, raw=True)
 
 
 def routed_scans(run: CheckoutRun) -> DataFrame:
     """Write the tap, quarantine what cannot be routed, write each branch; return the routed rows."""
     tap = _tap(run)
-    unroutable = routing.unroutable(tap)
+    unroutable = routing.unroutable(_with_raw(run))
     run.quarantine([SCANS], extra=routing.as_rejects(unroutable, SCANS.table))
     routed = routing.route(routing.routable(tap))
-    path = run.path("branches")
-    topics.publish(routed, path, partition_by=["branch"])
-    return run.spark.read.parquet(path)
+    return topics.publish(routed, run.path("branches"), partition_by=["branch"])
 
 
 def kept_scans(run: CheckoutRun) -> tuple[DataFrame, DataFrame]:
@@ -41,11 +41,9 @@ def kept_scans(run: CheckoutRun) -> tuple[DataFrame, DataFrame]:
     Returns (testable rows, kept rows).
     """
     tap = _tap(run)
-    run.quarantine([SCANS], extra=routing.as_rejects(routing.untestable(tap), SCANS.table))
+    run.quarantine([SCANS], extra=routing.as_rejects(routing.untestable(_with_raw(run)), SCANS.table))
     testable = routing.testable(tap)
-    path = run.path("kept")
-    topics.publish(routing.exclude_product(testable), path)
-    return testable, run.spark.read.parquet(path)
+    return testable, topics.publish(routing.exclude_product(testable), run.path("kept"))
 
 
 def route_scans(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:

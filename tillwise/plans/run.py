@@ -82,15 +82,20 @@ class CheckoutRun:
     def rejects(self, spec: TopicSpec) -> DataFrame:
         return topics.reject_rows(self.decoded(spec), spec)
 
-    def quarantine(self, specs: tuple[TopicSpec, ...] | list[TopicSpec], extra: DataFrame | None = None) -> str:
-        """Append the invalid records of ``specs`` (and ``extra``) to the run's quarantine."""
+    def quarantine(
+        self,
+        specs: tuple[TopicSpec, ...] | list[TopicSpec],
+        extra: DataFrame | None = None,
+        path: str | None = None,
+    ) -> str:
+        """Append the invalid records of ``specs`` (and ``extra``) to a quarantine, by default the run's own."""
         parts = [self.rejects(s) for s in specs]
         if extra is not None:
             parts.append(extra.select(*topics.REJECT_COLUMNS))
         rejects = parts[0]
         for p in parts[1:]:
             rejects = rejects.unionByName(p)
-        path = self.path("quarantine")
+        path = path or self.path("quarantine")
         topics.append_to_quarantine(self.spark, rejects, path)
         return path
 
@@ -124,13 +129,12 @@ class CheckoutRun:
         if key not in self._stages:
             path = self.path("topics", f"stages{tag}")
             rows = lookup.all_stage_rows(self.enriched(depth, scans=scans), depth, self.stage_topics)
-            topics.publish(rows, path, partition_by=["topic"])
+            published = topics.publish(rows, path, partition_by=["topic"])
             out = {}
             for stage in range(1, depth + 1):
                 typed = [*STAGE_BASE, *STAGE_FIELDS[stage][3:]]
-                out[stage] = self.spark.read.parquet(f"{path}/topic={self.stage_topics[stage]}").select(
-                    "key", "value", *typed
-                )
+                of_stage = published.where(F.col("topic") == self.stage_topics[stage])
+                out[stage] = of_stage.select("key", "value", *typed)
             self._stages[key] = out
         return self._stages[key]
 

@@ -20,6 +20,9 @@ from tillwise.sources.logs import distinct_records, read_log
 
 TYPED_TAIL = ["log_partition", "log_offset", "ts", "appended_at"]
 REJECT_COLUMNS = ["topic", "log_partition", "log_offset", "record_key", "value", "ts", "reason"]
+REJECT_SCHEMA = (
+    "topic string, log_partition int, log_offset bigint, record_key binary, value binary, ts timestamp, reason string"
+)
 
 
 QUARANTINE = "quarantine"
@@ -27,7 +30,10 @@ FAIL = "fail"
 
 
 def decode_topic(records: DataFrame, spec: TopicSpec, on_invalid: str = QUARANTINE) -> DataFrame:
-    """Decoded records with ``status``; raw ``value`` is kept only for rejects.
+    """Decoded records with ``status``.
+
+    The raw ``value`` is kept for invalid records and for those with a null
+    key, value or field, which later steps may set aside.
 
     ``on_invalid`` is ``quarantine`` (invalid records are kept aside with
     their reason) or ``fail`` (the job stops at the first invalid record, the
@@ -46,9 +52,12 @@ def decode_topic(records: DataFrame, spec: TopicSpec, on_invalid: str = QUARANTI
             F.lit(spec.table), F.col("log_partition"), F.col("log_offset"), F.col("status"),
         )
         valid = F.when(valid, F.lit(True)).otherwise(F.raise_error(message).cast("boolean"))
+    complete = F.col("record_key").isNotNull()
+    for field in spec.fields:
+        complete = complete & F.col(field).isNotNull()
     return decoded.select(
         F.col("record_key").alias("raw_key"),
-        F.when(valid, F.lit(None).cast("binary")).otherwise(F.col("value")).alias("raw_value"),
+        F.when(valid & complete, F.lit(None).cast("binary")).otherwise(F.col("value")).alias("raw_value"),
         *[F.col(f) for f in spec.fields],
         "status",
         *TYPED_TAIL,
@@ -56,13 +65,17 @@ def decode_topic(records: DataFrame, spec: TopicSpec, on_invalid: str = QUARANTI
     )
 
 
-def typed_rows(decoded: DataFrame, spec: TopicSpec) -> DataFrame:
-    """Valid records as typed rows: key text, fields, ``is_null_value`` and envelope."""
+def typed_rows(decoded: DataFrame, spec: TopicSpec, raw: bool = False) -> DataFrame:
+    """Valid records as typed rows: key text, fields, ``is_null_value`` and envelope.
+
+    With ``raw`` they also carry ``raw_key`` and ``raw_value`` as decoding kept them.
+    """
     return decoded.where("valid").select(
         key_text("raw_key").alias("record_key"),
         *spec.fields,
         (F.col("status") == decode.NULL).alias("is_null_value"),
         *TYPED_TAIL,
+        *(["raw_key", "raw_value"] if raw else []),
     )
 
 
@@ -84,9 +97,7 @@ def store_decoded(
 ) -> DataFrame:
     """Decode one dumped log (each record once) and store it at ``path``."""
     decoded = decode_topic(distinct_records(read_log(spark, source_dir, spec.table)), spec, on_invalid)
-    decoded.write.mode("overwrite").partitionBy("valid").parquet(path)
-    # Partition values read back as text; the filter on the cast still prunes folders.
-    return spark.read.parquet(path).withColumn("valid", F.col("valid").cast("boolean"))
+    return publish(decoded, path, partition_by=["valid"])
 
 
 def append_to_quarantine(spark: SparkSession, rejects: DataFrame, path: str) -> None:
@@ -96,8 +107,8 @@ def append_to_quarantine(spark: SparkSession, rejects: DataFrame, path: str) ->
     (topic, partition, offset) against the stored rows.
     """
     fresh = rejects.select(*REJECT_COLUMNS)
-    if path_exists(spark, f"{path}/_SUCCESS"):
-        held = spark.read.parquet(path).select("topic", "log_partition", "log_offset")
+    if path_exists(spark, path):
+        held = read_quarantine(spark, path).select("topic", "log_partition", "log_offset")
         fresh = fresh.join(held, ["topic", "log_partition", "log_offset"], "left_anti")
         # Stored before appending, so the check never reads the files being added.
         fresh = stored(fresh, "fresh-rejects")
@@ -105,15 +116,20 @@ def append_to_quarantine(spark: SparkSession, rejects: DataFrame, path: str) ->
 
 
 def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*REJECT_COLUMNS)
+    """The stored rejects; none if no run had any."""
+    return spark.read.schema(REJECT_SCHEMA).parquet(path).select(*REJECT_COLUMNS)
 
 
-def publish(records: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Write a topic folder (a file-backed topic) of keyed records."""
+def publish(records: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Write a topic folder (a file-backed topic) of keyed records; return the stored rows.
+
+    They are read with the schema of ``records``, since a folder without rows has none.
+    """
     writer = records.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+    return records.sparkSession.read.schema(records.schema).parquet(path)
 
 
 def write_lines(lines: DataFrame, path: str) -> None:

@@ -96,7 +96,7 @@ def route_stream(spark: SparkSession, topic_dir: str, out_dir: str, checkpoint:
         tap = topics.typed_rows(decoded, SCANS).persist()
         publish_batch(tap, f"{out_dir}/tap", batch_id)
         rejects = topics.reject_rows(decoded, SCANS).unionByName(
-            routing.as_rejects(routing.unroutable(tap), SCANS.table)
+            routing.as_rejects(routing.unroutable(topics.typed_rows(decoded, SCANS, raw=True)), SCANS.table)
         )
         publish_batch(rejects, f"{out_dir}/quarantine", batch_id)
         routed = routing.route(routing.routable(tap))
@@ -117,7 +117,7 @@ def exclude_stream(spark: SparkSession, topic_dir: str, out_dir: str, checkpoint
         tap = topics.typed_rows(decoded, SCANS).persist()
         publish_batch(tap, f"{out_dir}/tap", batch_id)
         rejects = topics.reject_rows(decoded, SCANS).unionByName(
-            routing.as_rejects(routing.untestable(tap), SCANS.table)
+            routing.as_rejects(routing.untestable(topics.typed_rows(decoded, SCANS, raw=True)), SCANS.table)
         )
         publish_batch(rejects, f"{out_dir}/quarantine", batch_id)
         publish_batch(routing.exclude_product(routing.testable(tap), plu), f"{out_dir}/kept", batch_id)
