@@ -32,3 +32,11 @@ def test_scans_without_matches_and_empty_logs_give_no_rows(spark, out_dir):
         source = logs(spark, f"{out_dir}/{name}", scans)
         assert lookups.scan_register_join(spark, source).collect() == []
         assert baskets.checkout_baskets_replay(spark, source).collect() == []
+
+
+def test_store_days_add_up_to_the_final_baskets(spark, data_dir):
+    days = baskets.store_daily_baskets(spark, f"{data_dir}/sf0.001").collect()
+    final = baskets.checkout_baskets(spark, f"{data_dir}/sf0.001").collect()
+    assert sum(d.n_scans for d in days) == sum(b.n_scans for b in final)
+    assert sum(d.n_baskets for d in days) >= len(final)
+    assert {d.day for d in days} == {b.window_start.date() for b in final}

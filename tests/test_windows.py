@@ -173,16 +173,15 @@ def test_running_counts_across_append_blocks_match_replay(spark):
 
 
 def test_count_upserts_are_idempotent(spark, out_dir):
-    from tillwise.plans.counts import apply_count_updates
-    from tillwise.operators import upsert
+    from tillwise.plans.counts import apply_count_updates, read_counts
 
     frame = as_frame(spark, random_rows(17, 200))
     updates = running_count_updates(frame)
     path = f"{out_dir}/counts"
     apply_count_updates(spark, updates, path)
-    first = sorted(upsert.read_table(spark, path).select("cliente", "window_start", "n_scans").collect())
+    first = sorted(read_counts(spark, path).select("cliente", "window_start", "n_scans").collect())
     assert apply_count_updates(spark, updates, path) == 0
-    assert sorted(upsert.read_table(spark, path).select("cliente", "window_start", "n_scans").collect()) == first
+    assert sorted(read_counts(spark, path).select("cliente", "window_start", "n_scans").collect()) == first
     final = baskets.count_windows(lateness.mark_late(frame, 60_000, 86_340_000).where(~F.col("late")), 60_000)
     assert first == sorted(final.select("cliente", "window_start", "n_scans").collect())
 
@@ -227,7 +226,7 @@ def test_copy_removal_is_a_hash_aggregation(spark):
     assert "HashAggregate" in plan and "SortAggregate" not in plan
 
 
-def test_hot_baskets_built_in_blocks_equal_direct_baskets(spark):
+def test_baskets_join_products_newest_first_over_blocks(spark):
     rows = random_rows(29, 400)
     data = [(c, i, p, at(ts), at(10_000_000 + 350 * seq), part, seq) for seq, c, i, p, ts, part in rows]
     frame = spark.createDataFrame(
@@ -235,8 +234,17 @@ def test_hot_baskets_built_in_blocks_equal_direct_baskets(spark):
         "cliente string, idTrasaccion string, plu string, ts timestamp, appended_at timestamp, "
         "log_partition int, log_offset long",
     ).repartition(4)
-    direct = sorted(baskets.gather(frame, 60_000, hot_rows=10**9).collect())
-    split = baskets.gather(frame, 60_000, hot_rows=2, block_ms=1_000)
-    assert sorted(split.collect()) == direct
-    # Some baskets really took the block path, and one-row baskets kept their value.
-    assert any(r.n_scans > 2 for r in direct) and any(r.n_scans == 1 for r in direct)
+    expect = {}
+    for _seq, c, i, p, ts, _part in sorted(rows):
+        expect.setdefault((c, at(ts // 60_000 * 60_000)), []).insert(0, (p, i))
+    got = {(r.cliente, r.window_start): (r.plu, r.idTrasaccion, r.n_scans) for r in baskets.gather(frame, 60_000).collect()}
+    texts = {
+        k: v[0][0] if len(v) == 1 else ",".join("null" if p is None else p for p, _ in v) for k, v in expect.items()
+    }
+    assert got == {k: (texts[k], v[0][1], len(v)) for k, v in expect.items()}
+
+
+def test_final_baskets_read_their_input_once_after_the_clock_points(spark, out_dir):
+    as_frame(spark, random_rows(31, 50)).write.parquet(f"{out_dir}/stage")
+    plan = final_baskets(spark.read.parquet(f"{out_dir}/stage"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count(f"{out_dir}/stage]") == 1

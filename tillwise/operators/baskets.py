@@ -10,8 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwise.functions.columns import ARRIVAL_COLUMNS, newest_first_join, window_start
-from tillwise.operators.lookup import join_checked
+from tillwise.functions.columns import ARRIVAL_COLUMNS, window_start
 
 
 def with_window(rows: DataFrame, window_ms: int) -> DataFrame:
@@ -24,43 +23,25 @@ def with_window(rows: DataFrame, window_ms: int) -> DataFrame:
     )
 
 
-# Baskets with more rows than this are built in two levels (see ``gather``).
-HOT_BASKET_ROWS = 100_000
-# Append-time block that splits a hot basket's rows across tasks.
-HOT_BLOCK_MS = 1_000
+# Append-time block whose rows of one basket are ordered and joined together.
+BLOCK_MS = 1_000
 
 
-def _gather_direct(framed: DataFrame, last_fields: list[str] | tuple[str, ...]) -> DataFrame:
-    last = F.max(F.struct(*[F.col(c) for c in ARRIVAL_COLUMNS], "idTrasaccion", *last_fields))
-    items = F.sort_array(F.collect_list(F.struct(*[F.col(c) for c in ARRIVAL_COLUMNS], "plu")), asc=False)
-    agg = framed.groupBy("cliente", "window_start", "window_end").agg(
-        items.alias("_items"),
-        last.alias("_last"),
-        F.max("ts").alias("last_ts"),
-        F.count(F.lit(1)).alias("n_scans"),
-    )
-    return agg.select(
-        "cliente",
-        "window_start",
-        "window_end",
-        F.col("_last.idTrasaccion").alias("idTrasaccion"),
-        newest_first_join(F.col("_items"), "plu").alias("plu"),
-        "last_ts",
-        "n_scans",
-        *[F.col(f"_last.{c}").alias(c) for c in last_fields],
-    )
-
-
-def _gather_in_blocks(framed: DataFrame, last_fields: list[str] | tuple[str, ...], block_ms: int) -> DataFrame:
-    """Build baskets from per-block pieces: arrival order never crosses back over a block.
+def gather(
+    rows: DataFrame, window_ms: int, last_fields: list[str] | tuple[str, ...] = (), block_ms: int = BLOCK_MS
+) -> DataFrame:
+    """One basket per (cliente, window_start).
 
-    Blocks are append-time intervals, so every row of an earlier block
-    arrived before every row of a later one; each block's items are joined
-    newest first on their own task, then the few block strings are joined
-    newest block first.
+    Output: ``cliente``, ``window_start``, ``window_end``, ``idTrasaccion``,
+    ``plu``, ``last_ts``, ``n_scans`` and ``last_fields`` of the last arrival.
+    Rows are first joined per append-time block, newest first.  Every row of
+    an earlier block arrived before every row of a later one, so the block
+    texts only need joining, newest block first, and no task sorts the rows of
+    a whole busy basket.
     """
     keys = ["cliente", "window_start", "window_end"]
-    blocked = framed.withColumn("_block", F.floor(F.unix_millis("appended_at") / F.lit(block_ms)).cast("long"))
+    block = F.floor(F.unix_millis("appended_at") / F.lit(block_ms)).cast("long")
+    blocked = with_window(rows, window_ms).withColumn("_block", block)
     last = F.max(F.struct(*[F.col(c) for c in ARRIVAL_COLUMNS], "idTrasaccion", *last_fields))
     items = F.sort_array(F.collect_list(F.struct(*[F.col(c) for c in ARRIVAL_COLUMNS], "plu")), asc=False)
     pieces = blocked.groupBy(*keys, "_block").agg(
@@ -97,33 +78,6 @@ def _gather_in_blocks(framed: DataFrame, last_fields: list[str] | tuple[str, ...
     )
 
 
-def gather(
-    rows: DataFrame,
-    window_ms: int,
-    last_fields: list[str] | tuple[str, ...] = (),
-    hot_rows: int = HOT_BASKET_ROWS,
-    block_ms: int = HOT_BLOCK_MS,
-) -> DataFrame:
-    """One basket per (cliente, window_start).
-
-    Output: ``cliente``, ``window_start``, ``window_end``, ``idTrasaccion``,
-    ``plu``, ``last_ts``, ``n_scans`` and ``last_fields`` of the last arrival.
-    ``collect_list`` and ``max`` run partially on each task before the
-    shuffle.  A basket is one output row, but building it need not happen in
-    one task: baskets with more than ``hot_rows`` rows (found by a counting
-    pass; their keys are few and size-checked before broadcast) are built from
-    per-append-block pieces instead, so no task sorts a whole hot basket.
-    """
-    framed = with_window(rows, window_ms)
-    keys = ["cliente", "window_start"]
-    sizes = framed.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
-    hot = sizes.where(F.col("_rows") > hot_rows).select(*keys, F.lit(True).alias("_hot"))
-    flagged = join_checked(framed, hot, keys, "left")
-    ordinary = _gather_direct(flagged.where(F.col("_hot").isNull()).drop("_hot"), last_fields)
-    busy = _gather_in_blocks(flagged.where(F.col("_hot")).drop("_hot"), last_fields, block_ms)
-    return ordinary.unionByName(busy)
-
-
 def count_windows(rows: DataFrame, window_ms: int) -> DataFrame:
     """Rows and latest time per (cliente, window_start)."""
     framed = with_window(rows, window_ms)

@@ -41,7 +41,7 @@ def latest_table(changes: DataFrame, payload: list[str]) -> DataFrame:
 
 
 def write_snapshot(changes: DataFrame, payload: list[str], path: str) -> None:
-    """Store the compacted state of ``changes`` as a bucketed snapshot table.
+    """Store the compacted state of ``changes`` as a snapshot table.
 
     Deleted keys stay as tombstones with their arrival position, so that a
     replayed older record can never bring a deleted key back.
@@ -52,7 +52,7 @@ def write_snapshot(changes: DataFrame, payload: list[str], path: str) -> None:
 
 
 def merge_into_snapshot(spark: SparkSession, changes: DataFrame, payload: list[str], path: str) -> int:
-    """Upsert a newer slice of a changelog into a stored snapshot, in place.
+    """Upsert a newer slice of a changelog into a stored snapshot.
 
     A later value replaces the row, a later null value turns it into a
     tombstone and untouched keys stay.  Merging the same slice again is a
@@ -71,7 +71,14 @@ def merge_into_snapshot(spark: SparkSession, changes: DataFrame, payload: list[s
 def read_snapshot(spark: SparkSession, path: str, payload: list[str]) -> DataFrame:
     """Live rows of a stored snapshot."""
     return (
-        spark.read.parquet(path)
+        upsert.read_table(spark, path, KEY, VERSION)
         .where(~F.col("is_null_value"))
         .select("record_key", *payload, "ts", "appended_at")
     )
+
+
+def read_lookup(spark: SparkSession, path: str, payload: list[str]) -> DataFrame:
+    """Live rows of a lookup table: a stored snapshot, or parquet files of live rows only."""
+    if upsert.is_table(spark, path):
+        return read_snapshot(spark, path, payload)
+    return spark.read.parquet(path)

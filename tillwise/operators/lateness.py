@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.columns import ARRIVAL_COLUMNS, arrival_key, epoch_ms, window_index
 from tillwise.operators.lookup import join_checked
+from tillwise.session import stored
 
 
 def _closes_from(ts: str, window_ms: int, grace_ms: int) -> Column:
@@ -31,35 +32,45 @@ def _closes_from(ts: str, window_ms: int, grace_ms: int) -> Column:
     return F.floor((epoch_ms(ts) - F.lit(grace_ms)) / F.lit(window_ms)).cast("long")
 
 
-def first_closing_arrival(rows: DataFrame, window_ms: int, grace_ms: int, clock_by: list[str]) -> DataFrame:
-    """Per window end index (and clock), the earliest arrival of a record closing it.
+def clock_points(
+    rows: DataFrame, window_ms: int, grace_ms: int, clock_by: list[str] | tuple[str, ...] = ()
+) -> DataFrame:
+    """All that the lateness rules need to know of ``rows``, gathered in one pass and stored.
 
-    The minimum of the arrival struct is found in two hash-aggregated passes
-    (a struct minimum would force a sort of every row): the earliest append
-    time per group first, then the smallest (partition, offset) among the
-    few rows appended at exactly that time.
+    One row per clock, log partition, minute and window end closed (``_closes``),
+    with the first arrival and the largest ``ts``.  Inside a log partition
+    offsets rise with append time, so the smallest of both belong to one record
+    and a hash aggregation finds it.
     """
     keyed = rows.select(
         *clock_by,
-        _closes_from("ts", window_ms, grace_ms).alias("_end"),
+        *[c for c in ("log_partition",) if c not in clock_by],
         "appended_at",
-        "log_partition",
         "log_offset",
+        "ts",
+        _closes_from("ts", window_ms, grace_ms).alias("_closes"),
+        (window_index("ts", window_ms) + 1).alias("_end"),
+    )
+    points = keyed.groupBy(*dict.fromkeys([*clock_by, "log_partition", "_closes", "_end"])).agg(
+        F.min("appended_at").alias("appended_at"), F.min("log_offset").alias("log_offset"), F.max("ts").alias("ts")
     )
-    first_at = keyed.groupBy(*clock_by, "_end").agg(F.min("appended_at").alias("_at"))
-    at_first = join_checked(keyed, first_at, [*clock_by, "_end"]).where(F.col("appended_at") == F.col("_at"))
-    closing = at_first.groupBy(*clock_by, "_end").agg(F.min(arrival_key()).alias("_first"))
-    needed = rows.select(*clock_by, (window_index("ts", window_ms) + 1).alias("_end")).distinct()
-    points = (
+    return stored(points, "clock-points")
+
+
+def first_closing_arrival(points: DataFrame, clock_by: list[str]) -> DataFrame:
+    """Per window end index (and clock), the earliest arrival of a record closing it."""
+    closing = points.select(*clock_by, F.col("_closes").alias("_at"), arrival_key().alias("_first"))
+    needed = points.select(*clock_by, F.col("_end").alias("_at")).distinct()
+    ends = (
         closing.unionByName(needed.withColumn("_first", F.lit(None).cast(closing.schema["_first"].dataType)))
-        .groupBy(*clock_by, "_end")
+        .groupBy(*clock_by, "_at")
         .agg(F.min("_first").alias("_first"))
     )
     # Window ends closed at or before index k are those with a closing record at index >= k.
-    later = Window.partitionBy(*clock_by).orderBy(F.desc("_end")).rowsBetween(
+    later = Window.partitionBy(*clock_by).orderBy(F.desc("_at")).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    return points.select(*clock_by, "_end", F.min("_first").over(later).alias("_closed_by"))
+    return ends.select(*clock_by, F.col("_at").alias("_end"), F.min("_first").over(later).alias("_closed_by"))
 
 
 def mark_late(
@@ -67,26 +78,29 @@ def mark_late(
     window_ms: int,
     grace_ms: int,
     clock_by: list[str] | tuple[str, ...] = (),
+    points: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``window_start``, ``window_end`` and ``late`` to rows in arrival order.
 
     ``rows`` need ``ts`` and the arrival columns.  ``clock_by`` keeps one clock
     per value of those columns (for example per log partition) instead of one
-    clock for the whole input.
+    clock for the whole input.  ``points`` are the rows' ``clock_points``, if
+    the caller has them already.
     """
     clock_by = list(clock_by)
-    table = first_closing_arrival(rows, window_ms, grace_ms, clock_by)
+    if points is None:
+        points = clock_points(rows, window_ms, grace_ms, clock_by)
     idx = window_index("ts", window_ms)
     framed = rows.withColumn("_end", idx + 1).withColumn(
         "window_start", F.timestamp_millis(idx * F.lit(window_ms))
     ).withColumn("window_end", F.timestamp_millis((idx + 1) * F.lit(window_ms)))
-    joined = join_checked(framed, table, [*clock_by, "_end"], "left")
+    joined = join_checked(framed, first_closing_arrival(points, clock_by), [*clock_by, "_end"], "left")
     late = F.coalesce(F.col("_closed_by") < arrival_key(), F.lit(False))
     return joined.withColumn("late", late).drop("_end", "_closed_by")
 
 
 def emitted(window_end: Column, grace_ms: int, rows: DataFrame) -> Column:
-    """True for windows that the largest record time of ``rows`` has closed."""
+    """True for windows that the largest ``ts`` of ``rows`` (or of their clock points) has closed."""
     last_time = rows.agg(F.max(epoch_ms("ts"))).scalar()
     return epoch_ms(window_end) + F.lit(grace_ms) <= last_time
 

@@ -1,24 +1,32 @@
-"""Upserting versioned rows into a stored, bucketed table in place.
+"""Upserting versioned rows into a stored table.
 
-Each incoming row carries a version (a sortable struct such as the record's
+Each incoming row carries a version (sortable columns such as the record's
 arrival position).  For every key the row with the highest version wins,
 whether it is already stored or arriving now.  Applying the same rows twice
 therefore changes nothing, and an older row replayed late never overwrites a
-newer one.  Only the buckets that hold incoming keys are rewritten.
+newer one.
+
+A table is a folder of parts that never change.  An upsert adds a ``delta``
+holding only the rows it changed; after a number of them a ``base`` with the
+newest row of every key takes the place of all parts before it.  A part is
+written under a hidden name and appears by one rename, so a job stopped midway
+leaves the table as it was and readers never see half an update.  Replaced
+parts stay for jobs that still read them.  One job at a time writes to a table.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+import re
 
-from tillwise.session import stored
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-BUCKETS = 64
+from tillwise.session import discard, file_system, reveal, write_hidden
 
+# Parts that a reader merges at most before an upsert writes a new base.
+PARTS_PER_BASE = 32
 
-def bucket_of(keys: list[str]) -> Column:
-    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(BUCKETS)).cast("int")
+_PART = re.compile(r"(\d{9})-(base|delta)")
 
 
 def newest_per_key(rows: DataFrame, keys: list[str], version: list[str], columns: list[str]) -> DataFrame:
@@ -28,15 +36,31 @@ def newest_per_key(rows: DataFrame, keys: list[str], version: list[str], columns
     return rows.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_best.{c}").alias(c) for c in carried])
 
 
+def _parts(spark: SparkSession, path: str) -> list[str]:
+    """Names of the parts that make up the table now, oldest first."""
+    fs, folder = file_system(spark, path)
+    if not fs.exists(folder):
+        return []
+    names = sorted(status.getPath().getName() for status in fs.listStatus(folder))
+    parts = [name for name in names if _PART.fullmatch(name)]
+    bases = [i for i, name in enumerate(parts) if name.endswith("base")]
+    return parts[bases[-1]:] if bases else parts
+
+
+def _next_part(parts: list[str], kind: str) -> str:
+    number = int(_PART.fullmatch(parts[-1]).group(1)) + 1 if parts else 0
+    return f"{number:09d}-{kind}"
+
+
+def is_table(spark: SparkSession, path: str) -> bool:
+    return bool(_parts(spark, path))
+
+
 def create_table(rows: DataFrame, keys: list[str], version: list[str], columns: list[str], path: str) -> None:
-    """Store the newest row of every key as a new bucketed table."""
-    (
-        newest_per_key(rows, keys, version, columns)
-        .withColumn("bucket", bucket_of(keys))
-        .write.mode("overwrite")
-        .partitionBy("bucket")
-        .parquet(path)
-    )
+    """Store the newest row of every key as the whole table."""
+    spark = rows.sparkSession
+    pending = write_hidden(newest_per_key(rows, keys, version, columns), path)
+    reveal(spark, pending, f"{path}/{_next_part(_parts(spark, path), 'base')}")
 
 
 def upsert(
@@ -47,42 +71,34 @@ def upsert(
     columns: list[str],
     path: str,
 ) -> int:
-    """Merge ``rows`` into the table at ``path``; returns how many keys changed."""
-    carried = [*version, *[c for c in columns if c not in version]]
-    incoming = newest_per_key(rows, keys, version, columns).withColumn("bucket", bucket_of(keys))
-    current = spark.read.parquet(path).select(*keys, *carried, "bucket")
-    touched = incoming.select("bucket").distinct()
-    stored_touched = current.join(touched, "bucket", "left_semi")
-
-    s_version = F.struct(*[F.col(f"s.{c}") for c in version])
-    i_version = F.struct(*[F.col(f"i.{c}") for c in version])
-    stored_touched = stored_touched.withColumn("_present", F.lit(True))
-    s_present = F.col("s._present").isNotNull()
-    i_present = F.col("i._present").isNotNull()
-    take_incoming = ~s_present | (i_present & (i_version > s_version))
-    merged = (
-        stored_touched.alias("s")
-        .join(incoming.withColumn("_present", F.lit(True)).alias("i"), keys, "full_outer")
-        .select(
-            *keys,
-            *[F.when(take_incoming, F.col(f"i.{c}")).otherwise(F.col(f"s.{c}")).alias(c) for c in carried],
-            F.coalesce(F.col("i.bucket"), F.col("s.bucket")).alias("bucket"),
-            take_incoming.alias("_changed"),
-        )
-    )
-    # Materialise the merged buckets before overwriting the files they came from.
-    merged = stored(merged, "merged-buckets")
-    changed = merged.where("_changed").count()
-    if changed:
-        (
-            merged.drop("_changed")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("bucket")
-            .parquet(path)
-        )
+    """Merge ``rows`` into the table at ``path``, made if absent; returns how many keys changed.
+
+    The stored rows are only compared by key and version, never rewritten.
+    """
+    parts = _parts(spark, path)
+    incoming = newest_per_key(rows, keys, version, columns).persist()
+    fresh = incoming
+    if parts:
+        held = spark.read.parquet(*[f"{path}/{p}" for p in parts]).select(*keys, *version)
+        as_new = F.struct(*[F.col(f"held.{c}") for c in version]) >= F.struct(*[F.col(f"new.{c}") for c in version])
+        known = held.alias("held").join(incoming.alias("new"), keys).where(as_new).select(*keys).distinct()
+        fresh = incoming.join(known, keys, "left_anti")
+    pending = write_hidden(fresh, path)
+    incoming.unpersist()
+    changed = spark.read.schema(fresh.schema).parquet(pending).count()
+    if parts and not changed:
+        discard(spark, pending)
+        return 0
+    reveal(spark, pending, f"{path}/{_next_part(parts, 'delta')}")
+    if len(parts) >= PARTS_PER_BASE:
+        create_table(read_table(spark, path, keys, version), keys, version, columns, path)
     return changed
 
 
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).drop("bucket")
+def read_table(spark: SparkSession, path: str, keys: list[str], version: list[str]) -> DataFrame:
+    """The newest row of every key, as of now: later upserts don't affect it."""
+    parts = _parts(spark, path)
+    rows = spark.read.parquet(*[f"{path}/{p}" for p in parts])
+    if len(parts) == 1:
+        return rows
+    return newest_per_key(rows, keys, version, [c for c in rows.columns if c not in keys])

@@ -33,6 +33,19 @@ from tillwise.sources import topics
 
 BASKET_COLUMNS = ["cliente", "window_start", "window_end", "idTrasaccion", "plu", "last_ts"]
 CHECKOUT_EXTRA = ["almacen", "caja"]
+DAY_MS = 86_400_000
+
+
+def final_scans(
+    rows: DataFrame,
+    window_ms: int = WINDOW_MS,
+    grace_ms: int = GRACE_MS,
+    clock_by: list[str] | tuple[str, ...] = (),
+) -> DataFrame:
+    """The rows that final baskets hold: not late, in windows that the last record time has closed."""
+    points = lateness.clock_points(rows, window_ms, grace_ms, clock_by)
+    marked = lateness.mark_late(rows, window_ms, grace_ms, clock_by, points)
+    return marked.where(~F.col("late") & lateness.emitted(F.col("window_end"), grace_ms, points))
 
 
 def final_baskets(
@@ -47,9 +60,7 @@ def final_baskets(
     ``rows`` are enriched scans with a customer, in any physical order; their
     arrival columns define the order the rules follow.
     """
-    marked = lateness.mark_late(rows, window_ms, grace_ms, clock_by)
-    gathered = baskets.gather(marked.where(~F.col("late")), window_ms, last_fields)
-    return gathered.where(lateness.emitted(F.col("window_end"), grace_ms, rows))
+    return baskets.gather(final_scans(rows, window_ms, grace_ms, clock_by), window_ms, last_fields)
 
 
 def basket_records(basket_rows: DataFrame, value_fields: list[str]) -> DataFrame:
@@ -162,6 +173,23 @@ def checkout_minute_baskets(spark: SparkSession, source_dir: str, out_dir: str |
     return baskets.gather(rows, WINDOW_MS, CHECKOUT_EXTRA).select(*BASKET_COLUMNS, "n_scans", *CHECKOUT_EXTRA)
 
 
+def store_daily_baskets(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Final checkout baskets and their scans per store and UTC day, to compare stores.
+
+    A scan counts for its own store, so a basket that mixes stores counts once
+    in each.  Rows are first counted per store, customer and minute, which
+    leaves nothing to count distinctly in a busy store's day.
+    """
+    run = CheckoutRun(spark, source_dir, out_dir, "store_daily_baskets")
+    run.quarantine([SCANS, CUSTOMERS, STORES, REGISTERS])
+    scans = final_scans(_customer_rows(run, stage_topic_depth=3))
+    per_basket = scans.groupBy("almacen", "cliente", "window_start").agg(F.count(F.lit(1)).alias("_scans"))
+    day = F.date_from_unix_date(F.floor(F.unix_millis("window_start") / F.lit(DAY_MS)).cast("int"))
+    return per_basket.groupBy("almacen", day.alias("day")).agg(
+        F.count(F.lit(1)).alias("n_baskets"), F.sum("_scans").alias("n_scans")
+    )
+
+
 def transaction_receipts(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """One receipt per transaction id: its scans in arrival order, oldest first.
 

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from tillwise.operators import baskets, lateness, upsert
 from tillwise.plans.run import CheckoutRun
-from tillwise.session import path_exists
 from tillwise.settings import CUSTOMERS, GRACE_MS, HOT_CUSTOMERS, RUNNING_GRACE_MS, SCANS, STORES, WINDOW_MS
 
 COUNT_COLUMNS = ["cliente", "window_start", "window_end", "n_scans"]
@@ -31,17 +30,19 @@ def customer_stage_rows(
 def window_count_final(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Accepted scans per customer and minute, for windows that have closed."""
     rows = customer_stage_rows(spark, source_dir, out_dir, "window_count_final")
-    marked = lateness.mark_late(rows, WINDOW_MS, GRACE_MS)
+    points = lateness.clock_points(rows, WINDOW_MS, GRACE_MS)
+    marked = lateness.mark_late(rows, WINDOW_MS, GRACE_MS, points=points)
     counted = baskets.count_windows(marked.where(~F.col("late")), WINDOW_MS)
-    return counted.where(lateness.emitted(F.col("window_end"), GRACE_MS, rows)).select(*COUNT_COLUMNS)
+    return counted.where(lateness.emitted(F.col("window_end"), GRACE_MS, points)).select(*COUNT_COLUMNS)
 
 
 def open_windows(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Baskets still open when the log ends, which a final-only output never emits."""
     rows = customer_stage_rows(spark, source_dir, out_dir, "open_windows")
-    marked = lateness.mark_late(rows, WINDOW_MS, GRACE_MS)
+    points = lateness.clock_points(rows, WINDOW_MS, GRACE_MS)
+    marked = lateness.mark_late(rows, WINDOW_MS, GRACE_MS, points=points)
     counted = baskets.count_windows(marked.where(~F.col("late")), WINDOW_MS)
-    return counted.where(~lateness.emitted(F.col("window_end"), GRACE_MS, rows)).select(
+    return counted.where(~lateness.emitted(F.col("window_end"), GRACE_MS, points)).select(
         *COUNT_COLUMNS, "last_ts"
     )
 
@@ -62,7 +63,7 @@ COUNT_KEYS = ["cliente", "window_start"]
 
 
 def apply_count_updates(spark: SparkSession, updates: DataFrame, path: str) -> int:
-    """Upsert count updates into the stored table at ``path`` (created on first use).
+    """Upsert count updates into the stored table at ``path``.
 
     The newest update of a key wins, so applying updates again changes
     nothing.  Returns the number of keys changed.
@@ -73,11 +74,12 @@ def apply_count_updates(spark: SparkSession, updates: DataFrame, path: str) -> i
         F.max("n_scans").alias("n_scans"),
         F.max("window_end").alias("window_end"),
     )
-    columns = ["window_end"]
-    if not path_exists(spark, f"{path}/_SUCCESS"):
-        upsert.create_table(updates, COUNT_KEYS, ["n_scans"], columns, path)
-        return -1
-    return upsert.upsert(spark, updates, COUNT_KEYS, ["n_scans"], columns, path)
+    return upsert.upsert(spark, updates, COUNT_KEYS, ["n_scans"], ["window_end"], path)
+
+
+def read_counts(spark: SparkSession, path: str) -> DataFrame:
+    """The current count of every customer and minute in a stored table."""
+    return upsert.read_table(spark, path, COUNT_KEYS, ["n_scans"]).select(*COUNT_COLUMNS)
 
 
 def window_count_running_upsert(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -86,7 +88,7 @@ def window_count_running_upsert(spark: SparkSession, source_dir: str, out_dir: s
     rows = customer_stage_rows(spark, source_dir, None, "", run)
     path = run.path("tables", "window_counts")
     apply_count_updates(spark, running_count_updates(rows), path)
-    return upsert.read_table(spark, path).select(*COUNT_COLUMNS)
+    return read_counts(spark, path)
 
 
 def late_scans(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:

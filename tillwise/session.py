@@ -146,8 +146,32 @@ def partitions_for(df, target_bytes: int = TARGET_PARTITION_BYTES) -> int:
     return max(floor, -(-size // target_bytes))
 
 
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system holding ``path``, and ``path`` as its path object."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists, through the Hadoop file system of the cluster."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+    fs, hpath = file_system(spark, path)
+    return fs.exists(hpath)
+
+
+def write_hidden(df, folder: str) -> str:
+    """Write ``df`` inside ``folder`` under a new name that readers ignore; returns its path."""
+    pending = f"{folder.rstrip('/')}/_pending-{uuid.uuid4().hex}"
+    df.write.parquet(pending)
+    return pending
+
+
+def reveal(spark: SparkSession, pending: str, final: str) -> None:
+    """Give a hidden folder its final name in one step."""
+    fs, source = file_system(spark, pending)
+    if not fs.rename(source, file_system(spark, final)[1]):
+        raise RuntimeError(f"could not publish {pending} as {final}")
+
+
+def discard(spark: SparkSession, pending: str) -> None:
+    """Remove a folder that ``write_hidden`` has just made."""
+    fs, hpath = file_system(spark, pending)
+    fs.delete(hpath, True)

@@ -21,12 +21,13 @@ from pyspark.sql.streaming import StreamingQuery
 from tillwise.functions.columns import ARRIVAL_COLUMNS, newest_first_join
 from tillwise.operators import changelog, lookup, routing, upsert
 from tillwise.plans.baskets import basket_records
+from tillwise.plans.counts import COUNT_KEYS
 from tillwise.plans.run import STAGE_TOPICS, stage_records
 from tillwise.session import ensure_checkpoint_dir, ship_code, stored
 from tillwise.settings import CUSTOMERS, EXCLUDED_PLU, GRACE_MS, RUNNING_GRACE_MS, SCANS, WINDOW_MS, TopicSpec
 from tillwise.sources import topics
 from tillwise.sources.logs import ENVELOPE_SCHEMA
-from tillwise.streaming.publish import exists, publish_batch
+from tillwise.streaming.publish import publish_batch
 from tillwise.streaming.records import new_records
 
 STAGE_SCHEMA = {
@@ -150,9 +151,7 @@ def enrichment_stream(
     def load_chain() -> DataFrame:
         tables = []
         for topic in order:
-            df = spark.read.parquet(lookup_tables[topic])
-            if "is_null_value" in df.columns:
-                df = df.where(~F.col("is_null_value"))
+            df = changelog.read_lookup(spark, lookup_tables[topic], ["idTrasaccion", topic])
             tables.append(df.select("record_key", "idTrasaccion", topic))
         return lookup.chain_tables(*tables)
 
@@ -258,9 +257,6 @@ def final_count_stream(
     )
 
 
-COUNT_KEYS = ["cliente", "window_start"]
-
-
 def running_count_stream(
     spark: SparkSession,
     stage_dir: str,
@@ -284,12 +280,7 @@ def running_count_stream(
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        if exists_table(spark, table_path):
-            upsert.upsert(spark, batch, COUNT_KEYS, ["n_scans"], ["window_end"], table_path)
-        else:
-            upsert.create_table(batch, COUNT_KEYS, ["n_scans"], ["window_end"], table_path)
+        upsert.upsert(spark, batch, COUNT_KEYS, ["n_scans"], ["window_end"], table_path)
 
     return (
         updates.writeStream.foreachBatch(handle)
@@ -300,11 +291,6 @@ def running_count_stream(
     )
 
 
-def exists_table(spark: SparkSession, path: str) -> bool:
-    """True once a stored table has data files to read."""
-    return exists(spark, f"{path}/_SUCCESS")
-
-
 # -- lookup tables ------------------------------------------------------------
 def snapshot_stream(
     spark: SparkSession, topic_dir: str, table_path: str, quarantine_dir: str, checkpoint: str, spec: TopicSpec = CUSTOMERS
@@ -320,14 +306,7 @@ def snapshot_stream(
     def handle(batch: DataFrame, batch_id: int) -> None:
         decoded = topics.decode_topic(batch, spec).persist()
         publish_batch(topics.reject_rows(decoded, spec), quarantine_dir, batch_id)
-        changes = topics.typed_rows(decoded, spec)
-        if changes.isEmpty():
-            decoded.unpersist()
-            return
-        if exists_table(spark, table_path):
-            changelog.merge_into_snapshot(spark, changes, payload, table_path)
-        else:
-            changelog.write_snapshot(changes, payload, table_path)
+        changelog.merge_into_snapshot(spark, topics.typed_rows(decoded, spec), payload, table_path)
         decoded.unpersist()
 
     return _start(read_topic_stream(spark, topic_dir), handle, checkpoint)

@@ -10,33 +10,16 @@ batch is published exactly once.
 
 from __future__ import annotations
 
-import uuid
+from pyspark.sql import DataFrame
 
-from pyspark.sql import DataFrame, SparkSession
-
-from tillwise.session import path_exists
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
-
-
-def exists(spark: SparkSession, path: str) -> bool:
-    return path_exists(spark, path)
+from tillwise.session import path_exists, reveal, write_hidden
 
 
 def publish_batch(df: DataFrame, topic_dir: str, batch_id: int) -> bool:
     """Write ``df`` as batch ``batch_id`` of the folder topic; False if already published."""
     spark = df.sparkSession
     final = f"{topic_dir.rstrip('/')}/batch={batch_id}"
-    if exists(spark, final):
+    if path_exists(spark, final):
         return False
-    hidden = f"{topic_dir.rstrip('/')}/_pending-{batch_id}-{uuid.uuid4().hex[:8]}"
-    df.write.mode("overwrite").parquet(hidden)
-    fs, src = _fs(spark, hidden)
-    _, dst = _fs(spark, final)
-    if not fs.rename(src, dst):
-        raise RuntimeError(f"could not publish {hidden} as {final}")
+    reveal(spark, write_hidden(df, topic_dir), final)
     return True
