@@ -31,8 +31,8 @@ END_ID = 1
 GROUP = 20_000  # pieces packed together
 FAN_IN = 8  # groups whose leftovers meet in the next pass
 MEMO = 800_000  # words whose ids a worker remembers
-END_MARK = "<|endoftext|>"
-JOINED = 2000  # words between end marks in one call of the tokenizer
+MARK = "\x01"  # a word that hardly any text holds
+JOINED = 2000  # words between marks in one call of the tokenizer
 TOGETHER = 200  # texts whose new words are tokenised at once
 
 _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, uid long"
@@ -69,21 +69,23 @@ class TokenIds:
             for words in group:
                 yield b"".join(map(self.memo.__getitem__, words))
 
-
     def learn(self, words: list[bytes]) -> None:
-        """Remember the ids of ``words``, many at a time with an end mark between them."""
-        mark = self.tokenizer.token_to_id(END_MARK)
-        alone = [w for w in words if mark is None or b"<|" in w]
-        for word, found in zip(alone, self.tokenizer.encode_batch_fast([w.decode() for w in alone], add_special_tokens=False)):
-            self.memo[word] = np.array(found.ids, "<u4").tobytes()
-        plain = [w for w in words if w not in self.memo]
+        """Remember the ids of ``words``, many at a time with a mark between them."""
+        mark = self.encode([MARK])[0]
+        alone = [w for w in words if len(mark) != 1 or MARK.encode() in w]
+        for word, ids in zip(alone, self.encode([w.decode() for w in alone])):
+            self.memo[word] = ids.tobytes()
+        plain = [w for w in words if w not in self.memo] if alone else words
         for i in range(0, len(plain), JOINED):
             group = plain[i : i + JOINED]
-            joined = END_MARK.join(w.decode() for w in group)
-            ids = np.array(self.tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, "<u4")
-            marks = np.flatnonzero(ids == mark) * 4
+            ids = self.encode([f" {MARK} ".join(w.decode() for w in group)])[0]
+            marks = np.flatnonzero(ids == mark[0]) * 4
             data, starts, ends = ids.tobytes(), [0, *(marks + 4).tolist()], [*marks.tolist(), 4 * len(ids)]
-            self.memo.update(zip(group, (data[a:b] for a, b in zip(starts, ends))))
+            self.memo.update(zip(group, (data[a:b] for a, b in zip(starts, ends)), strict=True))
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [np.array(f.ids, "<u4") for f in found]
 
 
 def cut(ids: bytes, sequence: int) -> list[tuple[int, int, int]]:
