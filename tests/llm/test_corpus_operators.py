@@ -105,6 +105,10 @@ def test_toxicity_on_held_out_texts(spark):
     assert len(scores) == 602 and all(0 <= s <= 1 for s in scores.values())
     right = sum((scores[i] >= toxicity.TOXIC_FROM) == bool(t) for i, _, t in rows[400:])
     assert right >= 195
+    # Confirmed examples alone are enough: the rest is learnt from documents without a label.
+    model = toxicity.train(docs, docs.where("doc_id < 400 AND toxic = 1"))
+    scores = {r.doc_id: r.score for r in toxicity.score(docs, model).collect()}
+    assert sum((scores[i] >= toxicity.TOXIC_FROM) == bool(t) for i, _, t in rows[400:]) >= 195
     none = toxicity.train(docs, docs.limit(0))
     assert {r.score < 0.3 for r in toxicity.score(docs, none).collect()} == {True}
 

@@ -1,10 +1,11 @@
 """Score texts for toxicity from confirmed examples and unlabelled text.
 
-Only positive labels are trusted.  Unlabelled text holds toxic documents too,
-so the classifier minimises the non-negative positive-unlabelled risk: the loss
+Only positive labels are trusted; the others serve to estimate how common toxic
+text is.  Documents without a label hold toxic ones too, so the classifier minimises the non-negative positive-unlabelled risk: the loss
 of the positives, plus the loss of calling unlabelled text clean, corrected by
 the share of toxic text (the class prior) that must be in it, and never below
-zero.
+zero.  The loss is the score's distance from the label: a loss without an upper
+bound would let the correction grow without end.
 
 Features are whole words and their first bytes, which catch inflected forms,
 weighted by the logarithm of their count in the text.
@@ -25,7 +26,8 @@ from tillwise.session import ship_code
 
 PREFIXES = (4, 5, 6, 7)
 BITS = 20
-SAMPLE = 4000  # labelled rows that a model is trained on at most
+SAMPLE = 4000  # labelled rows, and documents without a label, that a model is trained on at most
+PRIOR = 0.1  # assumed share of toxic text where the labels name only toxic documents
 TOXIC_FROM = 0.3
 
 _U = np.uint64
@@ -89,16 +91,20 @@ class _Rows:
         return np.bincount(self.feature, weights=self.value * slopes[self.row], minlength=size)
 
 
-def fit(rows: list[tuple[np.ndarray, np.ndarray]], toxic: np.ndarray, steps: int = 300, rate: float = 0.05) -> Model:
-    """Train on feature rows; ``toxic`` marks the confirmed ones.
+def fit(
+    confirmed: list[tuple[np.ndarray, np.ndarray]],
+    others: list[tuple[np.ndarray, np.ndarray]],
+    prior: float,
+    steps: int = 300,
+    rate: float = 0.05,
+) -> Model:
+    """Train on feature rows of confirmed and of unlabelled text, a share ``prior`` of which is toxic.
 
-    All rows serve as unlabelled text, so the share of confirmed rows is the
-    class prior.  Without a confirmed row every text scores near zero.
+    Without a confirmed row every text scores near zero.
     """
-    positive, unlabelled = _Rows([r for r, t in zip(rows, toxic) if t]), _Rows(rows)
+    positive, unlabelled = _Rows(confirmed), _Rows(others)
     if not positive.n:
         return Model(np.empty(0, np.int64), np.empty(0), -6.0)
-    prior = positive.n / unlabelled.n
     # Keep what several toxic texts share and unlabelled text has half as much of.
     size = 1 << BITS
     seen = np.bincount(positive.feature, minlength=size)
@@ -113,11 +119,12 @@ def fit(rows: list[tuple[np.ndarray, np.ndarray]], toxic: np.ndarray, steps: int
     mean, square = np.zeros(n + 1), np.zeros(n + 1)
     for step in range(1, steps + 1):
         zp, zu = positive.scores(weights[:n]) + weights[n], unlabelled.scores(weights[:n]) + weights[n]
-        called_clean = np.logaddexp(0, zu).mean() - prior * np.logaddexp(0, zp).mean()
-        of_positive = -prior * _sigmoid(zp) / positive.n  # the correction's slope
-        of_unlabelled = _sigmoid(zu) / unlabelled.n
+        zp, zu = _sigmoid(zp), _sigmoid(zu)
+        called_clean = zu.mean() - prior * zp.mean()
+        of_positive = -prior * zp * (1 - zp) / positive.n  # the correction's slope
+        of_unlabelled = zu * (1 - zu) / unlabelled.n
         if called_clean >= 0:
-            of_positive = of_positive - prior * (1 - _sigmoid(zp)) / positive.n
+            of_positive = 2 * of_positive  # calling a positive clean costs as much
         else:  # a negative risk is overfitting: step back
             of_positive, of_unlabelled = -of_positive, -of_unlabelled
         slope = np.append(
@@ -129,20 +136,31 @@ def fit(rows: list[tuple[np.ndarray, np.ndarray]], toxic: np.ndarray, steps: int
     return Model(kept, weights[:n], float(weights[n]))
 
 
-def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, key: str = "doc_id", text: str = "text") -> Model:
-    """A model from the texts of ``labels`` (key, toxic); null labels are skipped.
+def train(
+    docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, key: str = "doc_id", text: str = "text", prior: float | None = None
+) -> Model:
+    """A model from the toxic texts of ``labels`` (key, toxic) and from documents without a label.
 
-    At most ``sample`` labelled rows are used, chosen by a hash of their id.
+    At most ``sample`` of each are used, chosen by a hash of their id; a null
+    label is none.  ``prior`` is the share of toxic text among documents without
+    a label: by default that among the labels, or ``PRIOR`` if all are toxic.
+    If every document has a label, all serve as unlabelled text.
     """
     spark = docs.sparkSession
     ship_code(spark)
     text_batches(spark)
-    chosen = (
-        labels.select(F.col(key).alias("_id"), F.col("toxic").cast("int").alias("toxic"))
-        .where("toxic IS NOT NULL AND _id IS NOT NULL")
-        .orderBy(F.xxhash64("_id"), "_id")
-        .limit(sample)
+    first = lambda rows: rows.orderBy(F.xxhash64("_id"), "_id").limit(sample)
+    known = labels.select(F.col(key).alias("_id"), F.col("toxic").cast("int").alias("toxic")).where(
+        "toxic IS NOT NULL AND _id IS NOT NULL"
     )
+    labelled = first(known)
+    if prior is None:
+        share = labelled.agg(F.avg(F.when(F.col("toxic") == 1, 1.0).otherwise(0.0))).first()[0]
+        prior = share if share and share < 1 else PRIOR
+    others = docs.select(F.col(key).alias("_id")).where("_id IS NOT NULL").join(known, "_id", "left_anti")
+    if others.isEmpty():
+        others = known.select("_id")
+    chosen = labelled.where("toxic = 1").unionByName(first(others.distinct()).withColumn("toxic", F.lit(0)))
     rows = docs.select(F.col(key).alias("_key"), F.col(text).cast("string").alias("text")).join(
         F.broadcast(chosen), F.col("_key") == F.col("_id")
     )
@@ -164,10 +182,11 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, key: str = "
     found = rows.select(F.col("_key").cast("long"), "text", "toxic").mapInArrow(
         describe, "id long, toxic int, features array<int>, counts array<int>"
     )
-    table = found.toArrow().sort_by("id")
+    table = found.toArrow().sort_by([("id", "ascending"), ("toxic", "ascending")])
     lists = lambda name: [np.asarray(x.values) for x in table[name]]
     data = [(f.astype(np.int64), np.log1p(c)) for f, c in zip(lists("features"), lists("counts"))]
-    return fit(data, table["toxic"].to_numpy() == 1)
+    toxic = table["toxic"].to_pylist()
+    return fit([x for x, t in zip(data, toxic) if t], [x for x, t in zip(data, toxic) if not t], prior)
 
 
 def score(docs: DataFrame, model: Model, key: str = "doc_id", text: str = "text") -> DataFrame:
