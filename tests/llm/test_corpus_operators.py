@@ -124,6 +124,9 @@ def test_blocks_of_a_page():
     assert [b.text for b in blocks_of(PAGE)] == [
         "Home", "News", "We use cookies", "A & B", "First bold text here.", "Second! line", "I disagree", "© us"
     ]
+    formula = "<math><mi>a</mi><mo>=</mo><mn>2</mn><annotation>a=2</annotation></math>"
+    page = f"<p>One<svg/><p>Two <math/>and {formula} here<svg><text>icon</text></svg><p>Three<svg class='x'><p>Four"
+    assert [b.text for b in blocks_of(page)] == ["One", "Two and a=2 here", "Three", "Four"]
     for broken in ("", "<", "<p", '<p class="x', "text <b", "<!-- open", "a < b > c", "<script>never closed"):
         blocks_of(broken)
 

@@ -15,12 +15,16 @@ _NAMED = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]
 _PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|[0-9]+")
 
 # Elements whose content is not markup; only a title's is ever shown.
-RAW = {"script", "style", "textarea", "title", "noscript", "template", "iframe", "xmp", "svg", "math"}
+RAW = {"script", "style", "textarea", "title", "noscript", "template", "iframe", "xmp", "svg"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 INLINE = {
     "a", "abbr", "acronym", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i",
     "img", "ins", "kbd", "mark", "q", "rp", "rt", "ruby", "s", "samp", "small", "span", "strike", "strong", "sub",
     "sup", "time", "tt", "u", "var", "wbr",
+    # Formulas
+    "math", "maction", "menclose", "merror", "mfrac", "mi", "mmultiscripts", "mn", "mo", "mover", "mpadded", "mphantom",
+    "mprescripts", "mroot", "mrow", "ms", "mspace", "msqrt", "mstyle", "msub", "msubsup", "msup", "mtable", "mtd", "mtext",
+    "mtr", "munder", "munderover", "none", "semantics", "annotation", "annotation-xml",
 }
 # An element of the first kind ends when one of the second kind starts.
 CLOSED_BY = {
@@ -61,6 +65,10 @@ def blocks_of(page: str) -> list[Block]:
             parts.clear()
         linked = 0
 
+    def after(name: str, at: int) -> int | None:
+        end = re.compile(rf"</{re.escape(name)}\b[^>]*>", re.I).search(page, at)
+        return end.end() if end else None
+
     at = 0
     while at < len(page):
         token = _TOKEN.search(page, at)
@@ -80,6 +88,8 @@ def blocks_of(page: str) -> list[Block]:
                 parts.append(" " if name == "br" else "")
             elif name == "a":
                 links = 0 if closing else 1
+            elif name.startswith("annotation") and not closing and not attributes.endswith("/"):
+                at = after(name, at) or at  # the formula again in another notation, never shown
             continue
         flush()
         if closing:
@@ -95,9 +105,10 @@ def blocks_of(page: str) -> list[Block]:
                 break
             if stack[i][0] in ("ul", "ol", "table", "dl", "div", "article", "section", "body"):
                 break
-        if name in RAW:
-            end = re.compile(rf"</{re.escape(name)}\b[^>]*>", re.I).search(page, at)
-            at = end.end() if end else len(page)
+        if name == "svg":  # may close itself; left open, it ends at the next HTML element
+            at = at if attributes.endswith("/") else after(name, at) or at
+        elif name in RAW:
+            at = after(name, at) or len(page)
         elif name not in VOID and not attributes.endswith("/"):
             stack.append((name, attributes))
     flush()
