@@ -20,10 +20,15 @@ def good_documents(spark: SparkSession, docs: DataFrame, source_dir: str) -> Dat
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Keep the first document of every group of near copies."""
-    groups = similarity.near_duplicates(docs, words=5, threshold="0.8")
-    first = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    return docs.join(first, "doc_id", "left_semi")
+    """Keep one document of every group of near copies.
+
+    Rows go by a hash of their id and text, so null and repeated ids lose nothing;
+    rows equal in both are one document.
+    """
+    rows = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+    groups = similarity.near_duplicates(rows, words=5, threshold="0.8", key="_row")
+    first = groups.where(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id").alias("_row"))
+    return rows.join(first, "_row", "left_semi").dropDuplicates(["_row"]).select(docs.columns)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
