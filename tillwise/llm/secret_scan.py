@@ -2,10 +2,11 @@
 
 Known shapes are assignments (``token = ...``), cloud access keys and long
 lower-case hexadecimal runs.  Besides, every run of 20 or more characters that
-keys are written in, with letters and digits mixed, goes through three tests of
-randomness over the smallest alphabet that holds it: a chi-squared test of
-uniform use, a test of runs above and below the middle, and a test of the
-correlation of neighbours.  Fisher's method joins them to one p-value.
+keys are written in, with letters and digits mixed or with a capital right after
+a small letter, goes through three tests of randomness over the smallest
+alphabet that holds it: a chi-squared test of uniform use, a test of runs above
+and below the middle, and a test of the correlation of neighbours.  Fisher's
+method joins them to one p-value.
 
 Runs whose randomness is refuted are ordinary text (paths, names, codes).  How
 small a p-value must be for that is set per length class by the
@@ -168,7 +169,7 @@ def randomness(token: Column) -> Column:
 def random_runs(text: Column) -> Column:
     """Runs that could be keys: start, end, length class and bin of the p-value."""
     mixed = F.filter(
-        _matches(text, RANDOM), lambda m: m["match"].rlike("[0-9]") & m["match"].rlike("[A-Za-z]")
+        _matches(text, RANDOM), lambda m: (m["match"].rlike("[0-9]") & m["match"].rlike("[A-Za-z]")) | m["match"].rlike("[a-z][A-Z]")
     )
     size = lambda m: m["end"] - m["start"]
     return F.transform(
