@@ -72,9 +72,12 @@ class Likeness:
         return needed + spare, spare
 
     def bands_of(self, size: int) -> list[int]:
-        """The band of a size, and the next one if a set there could link to it."""
+        """The band of a size, and all larger ones in which a set could link to it."""
         band = int(np.searchsorted(self.bands, size, side="right")) - 1
-        return [band, band + 1] if size >= self.t * self.bands[band + 1] else [band]
+        last = band
+        while last + 2 < len(self.bands) and size >= self.t * self.bands[last + 1]:
+            last += 1
+        return list(range(band, last + 1))
 
     def links(self, shared: np.ndarray, sizes: np.ndarray, size: int) -> np.ndarray:
         return shared * self.t.denominator >= (sizes + size - shared) * self.t.numerator
