@@ -113,17 +113,22 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
     ).drop("_words", "_lines")
 
 
+def _failed() -> Column:
+    """A bit per failed rule, from the measurements."""
+    bits = [F.when(F.expr(rule), F.lit(1 << i)).otherwise(F.lit(0)) for i, rule in enumerate(RULES.values())]
+    failed = bits[0]
+    for bit in bits[1:]:
+        failed = failed.bitwiseOR(bit)
+    return failed.cast("long")
+
+
 def ledger(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
     """Per document: ``key``, every measurement, and ``failed``, a bit per failed rule.
 
     Repeated rows give repeated ledger rows; other columns of ``docs`` are ignored.
     """
     measured = measure(docs.select(F.col(key).alias("_key"), F.col(text).alias("_text")), "_text")
-    bits = [F.when(F.expr(rule), F.lit(1 << i)).otherwise(F.lit(0)) for i, rule in enumerate(RULES.values())]
-    failed = bits[0]
-    for bit in bits[1:]:
-        failed = failed.bitwiseOR(bit)
-    return measured.select(F.col("_key").alias(key), "measured.*").withColumn("failed", failed.cast("long"))
+    return measured.select(F.col("_key").alias(key), "measured.*").withColumn("failed", _failed())
 
 
 def kept(policy: Policy) -> Column:
@@ -164,10 +169,7 @@ def ablations(rows: DataFrame, policies: Sequence[Policy] = (BASE, STANDARD)) ->
 def keep_good(docs: DataFrame, policy: Policy = STANDARD, text: str = "text") -> DataFrame:
     """The rows of ``docs`` that pass ``policy``, with their columns unchanged."""
     measured = measure(docs.select(F.struct("*").alias("_row"), F.col(text).alias("_text")), "_text")
-    fails = F.lit(False)
-    for rule in policy.rules:
-        fails = fails | F.coalesce(F.expr(RULES[rule]), F.lit(False))
-    return measured.select("_row", "measured.*").where(~fails).select("_row.*")
+    return measured.select("_row", "measured.*").withColumn("failed", _failed()).where(kept(policy)).select("_row.*")
 
 
 def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
