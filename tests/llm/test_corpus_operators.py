@@ -4,10 +4,11 @@ import os
 import zlib
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tillwise.llm import chat, inner_products, mixing, packing, page_text, toxicity
+from tillwise.llm import chat, inner_products, mixing, packing, page_text, sharding, toxicity
 from tillwise.llm.html_blocks import blocks_of
 
 
@@ -71,8 +72,21 @@ def test_packing_round_trip(spark, monkeypatch):
         assert part["length"].sum() <= 4096
 
 
-def test_top_products_equal_brute_force(spark, monkeypatch):
-    for name, value in (("BLOCK", 40), ("QUERIES", 7), ("STEP", 8)):
+def test_packing_gives_back_half_at_most():
+    """Pieces of which two or three fit in a sequence leave much room, yet most are settled."""
+    sizes, left = [], np.random.default_rng(5).integers(1000, 2000, 60_000)
+    while len(left) > 10_000:
+        sizes.append(len(left))
+        packed = [packing.pack_group(pd.DataFrame({"length": part, "uid": range(len(part))}), 4096, False) for part in np.array_split(left, -(-len(left) // 10_000))]
+        left = np.concatenate([p.loc[~p["settled"], "length"].to_numpy() for p in packed])
+    assert all(b <= 0.6 * a for a, b in zip(sizes, sizes[1:]))
+
+
+@pytest.mark.parametrize("partitions", [None, 23])
+def test_top_products_equal_brute_force(spark, monkeypatch, partitions):
+    if partitions:  # more ranges than asked for
+        monkeypatch.setattr(sharding, "partitions_for", lambda rows: partitions)
+    for name, value in (("BLOCK", 40), ("QUERIES", 7), ("STEP", 8), ("LONGEST", 30)):
         monkeypatch.setattr(inner_products, name, value)
     rng = np.random.default_rng(0)
     vectors = [(rng.normal(size=24) * rng.uniform(0.1, 3)).tolist() for _ in range(300)]

@@ -1,15 +1,16 @@
 """Exact search for the largest inner products.
 
-Vectors are sorted by length, longest first, and packed into blocks.  By
+Vectors are sorted by length, longest first, and dealt to blocks.  By
 Cauchy-Schwarz no vector scores more than the product of the two lengths, so a
-query that already has its k results skips every block of shorter vectors that
-can't beat the k-th.  Inside a block vectors are rotated (by the singular
-vectors of a sample) so that the first coordinates carry most of the length:
-their partial sum plus the product of the remaining lengths bounds the score,
-and only vectors whose bound reaches the k-th are scored in full, in integers.
-
-The longest vectors form a first block of bounded size that every query sees,
-to start with a high k-th score.
+query that already has its k results goes only to blocks with vectors long
+enough to beat the k-th.  Inside a block vectors are rotated (by the singular
+vectors of all of them) so that the first coordinates carry most of the length:
+their partial sum plus the product of the remaining lengths bounds the score.
+One matrix product gives the partial sums of many pairs, and only pairs whose
+bound reaches the k-th are scored in full, in whole numbers.
+
+Queries meet copies of the longest vectors first, to start with a high k-th
+score.  Blocks stay where they are while the queries stream past them.
 """
 
 from __future__ import annotations
@@ -18,93 +19,107 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillwise.llm.sharding import numbered
+from tillwise.llm.whitening import exact_products, matrix_of, summed, whole_numbers
 from tillwise.session import ship_code, stored
 
 BLOCK = 8192  # vectors in a block
-QUERIES = 1024  # queries in a block
-SAMPLE = 5000  # vectors that the rotation is fitted to
-LEAD = 16  # coordinates in the partial sum
-STEP = 1024  # vectors bounded at once
+LONGEST = 2048  # vectors that every query meets first
+QUERIES = 8192  # queries that meet them in one task
+LEAD = 0.9  # share of the squared lengths in the coordinates of the partial sum
+STEP = 1024  # vectors, and queries, compared at once
 
-_BLOCKS = "block long, longest double, ids binary, vectors binary"
+_FOUND = "query_id long, vec_id long, score long"
 
 
 class Best:
     """The k best results of each query so far; ties go to the smaller id."""
 
-    def __init__(self, n: int, k: int) -> None:
-        self.n, self.k = n, k
+    def __init__(self, least: np.ndarray, k: int) -> None:
+        self.k, self.least = k, least.copy()  # score that a new result must reach
         self.query, self.id, self.score = (np.empty(0, np.int64) for _ in range(3))
-        self.least = np.full(n, -np.inf)  # score that a new result must reach
 
     def add(self, query: np.ndarray, ids: np.ndarray, score: np.ndarray) -> None:
         query, ids, score = (np.concatenate(x) for x in ((self.query, query), (self.id, ids), (self.score, score)))
         order = np.lexsort((ids, -score, query))
         query, ids, score = query[order], ids[order], score[order]
-        starts = np.searchsorted(query, np.arange(self.n))
-        rank = np.arange(len(query)) - starts[query]
+        rank = np.arange(len(query)) - np.searchsorted(query, query)
         last = rank == self.k - 1
         self.least[query[last]] = np.maximum(self.least[query[last]], score[last])
         self.query, self.id, self.score = (x[rank < self.k] for x in (query, ids, score))
 
 
-def search(best: Best, query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, rotation: np.ndarray) -> None:
-    """Add to ``best`` what the block ``vectors``, longest first, has for ``queries``."""
-    if not len(ids) or not len(query_ids):
-        return
-    turned_q, turned_v = queries @ rotation, vectors @ rotation
-    length = np.linalg.norm(queries, axis=1)
-    lengths = np.linalg.norm(vectors, axis=1)
-    rest_q = np.linalg.norm(turned_q[:, LEAD:], axis=1)
-    rest_v = np.linalg.norm(turned_v[:, LEAD:], axis=1)
-    slack = 1e-6 * (1 + length * lengths[0])  # rounding of the bounds
-    for i in range(0, len(ids), STEP):
-        open_ = np.flatnonzero(length * lengths[i] + slack >= best.least)
-        if not len(open_):
-            return
-        part = slice(i, i + STEP)
-        bound = turned_q[open_, :LEAD] @ turned_v[part, :LEAD].T + np.outer(rest_q[open_], rest_v[part])
-        q, v = np.nonzero(bound + slack[open_, None] >= best.least[open_, None])
-        q, v = open_[q], v + i
-        other = query_ids[q] != ids[v]
-        q, v = q[other], v[other]
-        score = np.empty(len(q), np.int64)
-        for j in range(0, len(q), 1 << 16):
-            x = slice(j, j + (1 << 16))
-            score[x] = np.einsum("ij,ij->i", queries[q[x]].astype(np.int64), vectors[v[x]].astype(np.int64))
-        good = score >= best.least[q]
-        best.add(q[good], ids[v[good]], score[good])
-
-
-def _pack(rows: DataFrame, blocks: int, most: int) -> DataFrame:
-    """``rows`` (id, vector, length) in about ``blocks`` blocks, longest vectors first."""
+class Block:
+    """Vectors, longest first, ready to be searched."""
+
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, rotation: np.ndarray, lead: int) -> None:
+        order = np.argsort(-(vectors.astype(float) ** 2).sum(axis=1), kind="stable")
+        self.ids, self.vectors, self.rotation, self.lead = ids[order], vectors[order], rotation, lead
+        self.lengths, self.first, self.rest = self.turned(self.vectors)
+
+    def turned(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Lengths, first coordinates after the rotation, and the lengths of the others."""
+        turned = vectors @ self.rotation
+        return np.linalg.norm(turned, axis=1), turned[:, : self.lead], np.linalg.norm(turned[:, self.lead :], axis=1)
+
+    def search(self, best: Best, query_ids: np.ndarray, queries: np.ndarray) -> None:
+        """Add to ``best`` what this block has for ``queries``."""
+        length, first, rest = self.turned(queries)
+        slack = 1e-9 * (1 + length * self.lengths[0])  # rounding of the bounds
+        for i in range(0, len(self.ids), STEP):
+            open_ = np.flatnonzero(length * self.lengths[i] + slack >= best.least)
+            if not len(open_):
+                return
+            part = slice(i, i + STEP)
+            bound = first[open_] @ self.first[part].T
+            bound += np.outer(rest[open_], self.rest[part])
+            q, v = np.nonzero(bound >= (best.least - slack)[open_, None])
+            q, v = open_[q], v + i
+            other = query_ids[q] != self.ids[v]
+            q, v = q[other], v[other]
+            score = np.empty(len(q), np.int64)
+            for j in range(0, len(q), 1 << 16):
+                x = slice(j, j + (1 << 16))
+                score[x] = np.einsum("ij,ij->i", queries[q[x]], self.vectors[v[x]])
+            good = score >= best.least[q]
+            best.add(q[good], self.ids[v[good]], score[good])
+
+
+def _runs(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """``batch`` cut where the block or the kind of row changes."""
+    block, query = batch.column(0).to_numpy(), batch.column(1).to_numpy(zero_copy_only=False)
+    edges = np.flatnonzero((np.diff(block) != 0) | np.diff(query)) + 1
+    for a, b in zip([0, *edges], [*edges, len(block)]):
+        yield batch.slice(a, b - a)
+
+
+def _search(vectors: DataFrame, queries: DataFrame, blocks: int, k: int, rotation: np.ndarray, lead: int) -> DataFrame:
+    """What ``queries`` (block, id, x, least) find among the ``vectors`` (block, id, x) of their block."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, vectors, lengths = [], [], []
-
-        def packed() -> pa.RecordBatch:
-            i, v = np.concatenate(ids), np.concatenate(vectors)
-            row = [TaskContext.get().partitionId(), lengths[0], i.tobytes(), v.tobytes()]
-            ids.clear(), vectors.clear(), lengths.clear()
-            return pa.RecordBatch.from_pylist([dict(zip(("block", "longest", "ids", "vectors"), row))])
-
-        for batch in batches:
-            if not batch.num_rows:
+        of_block, found, block = None, [], None
+        for batch in (part for whole in batches if whole.num_rows for part in _runs(whole)):
+            ids, x = batch.column(2).to_numpy(), matrix_of(batch.column(3))
+            if batch.column(0)[0].as_py() != of_block:
+                of_block, found, block = batch.column(0)[0].as_py(), [], None
+            if not batch.column(1)[0].as_py():
+                found.append((ids, x))
+                continue
+            if found:
+                block, found = Block(*map(np.concatenate, zip(*found)), rotation, lead), []
+            if block is None:
                 continue
-            ids.append(batch.column(0).to_numpy())
-            vectors.append(batch.column(1).flatten().to_numpy())
-            lengths.append(batch.column(2)[0].as_py())
-            if sum(map(len, ids)) >= most:
-                yield packed()
-        if ids:
-            yield packed()
+            best = Best(batch.column(4).to_numpy(), k)
+            block.search(best, ids, x)
+            yield pa.RecordBatch.from_arrays([pa.array(ids[best.query]), pa.array(best.id), pa.array(best.score)], names=["query_id", "vec_id", "score"])
 
-    order = [F.col("length").desc(), F.col("id")]
-    return rows.repartitionByRange(blocks, *order).sortWithinPartitions(*order).mapInArrow(run, _BLOCKS)
+    columns = ("block", "is_query", "id", "x", "least")
+    vectors = vectors.withColumns({"is_query": F.lit(False), "least": F.lit(0.0)}).select(*columns)
+    rows = vectors.unionByName(queries.withColumn("is_query", F.lit(True)).select(*columns))
+    return rows.repartitionById(blocks, F.col("block").cast("int")).sortWithinPartitions("block", "is_query").mapInArrow(run, _FOUND)
 
 
 def top_products(vectors: DataFrame, is_query: str, k: int = 20, key: str = "vec_id", vector: str = "embedding", scale: float = 64.0) -> DataFrame:
@@ -119,53 +134,38 @@ def top_products(vectors: DataFrame, is_query: str, k: int = 20, key: str = "vec
     spark = vectors.sparkSession
     ship_code(spark)
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(STEP))
-    x = F.transform(F.col(vector), lambda v: v.cast("double"))
-    finite = F.forall(x, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
-    whole = vectors.where(F.col(key).isNotNull() & F.col(vector).isNotNull() & finite).select(
-        F.col(key).cast("long").alias("id"), F.expr(is_query).alias("is_query"),
-        F.transform(x, lambda v: F.floor(v * scale).cast("long")).alias("vector"),
-    )
-    size, count, n_queries = whole.agg(F.max(F.size("vector")), F.count("*"), F.count_if("is_query")).first()
-    schema = "query_id long, rank int, vec_id long, score long"
+    rows = vectors.where(F.col(key).isNotNull()).select(
+        F.col(key).cast("long").alias("id"), F.coalesce(F.expr(is_query), F.lit(False)).alias("asks"), whole_numbers(F.col(vector), scale).alias("x")
+    ).where("x IS NOT NULL")
+    size, count, n_queries = rows.agg(F.max(F.size("x")), F.count("*"), F.count_if("asks")).first()
     if not n_queries or not size:
-        return spark.createDataFrame([], schema)
-    filled = F.slice(F.concat("vector", F.array_repeat(F.lit(0).cast("long"), size)), 1, size)
-    length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda a, v: a + v.cast("double") * v))
-    whole = whole.select("id", "is_query", filled.alias("vector"), length.alias("length"))
-
-    sample = np.array([r[0] for r in whole.orderBy(F.xxhash64("id"), "id").select("vector").limit(SAMPLE).collect()], float)
-    rotation = np.linalg.svd(sample.T @ sample)[0]
-    columns = ("id", "vector", "length")
-    blocks = -(-count // BLOCK)
-    longest = [F.col("length").desc(), F.col("id")]
-    first = whole.orderBy(*longest).select(*columns).limit(BLOCK // 4).collect()
-    first_ids = np.array([r[0] for r in first], np.int64)
-    first_vectors = np.array([r[1] for r in first], float)
-
-    found = stored(_pack(whole.select(*columns), blocks, BLOCK), "vector-blocks")
-    asked = _pack(whole.where("is_query").select(*columns), -(-n_queries // QUERIES), QUERIES)
-    asked = asked.select(
-        F.col("ids").alias("query_ids"), F.col("vectors").alias("queries"),
+        return spark.createDataFrame([], "query_id long, rank int, vec_id long, score long")
+    filled = F.slice(F.concat("x", F.array_repeat(F.lit(0).cast("long"), size)), 1, size)
+    length = F.sqrt(F.aggregate("x", F.lit(0.0), lambda a, v: a + v.cast("double") * v))
+    rows = stored(rows.withColumn("x", filled).withColumn("shortness", -length), "vectors")
+    rows = numbered(rows, ["shortness", "id"], "place")
+
+    moments = summed(rows, size, exact_products(np.zeros(size, np.int64)), "decimal(38,0)").astype(float)
+    rotation, energy, _ = np.linalg.svd(moments)
+    lead = 1 + int(np.searchsorted(np.cumsum(energy), LEAD * energy.sum()))
+
+    # Every group of queries meets its own copy of the longest vectors, for a first k-th score.
+    groups, blocks = -(-n_queries // QUERIES), -(-count // BLOCK)
+    group = F.pmod(F.xxhash64("id"), F.lit(groups))
+    asked = rows.where("asks")
+    longest = rows.where(F.col("place") < LONGEST).withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(groups - 1).cast("long"))))
+    first = _search(longest, asked.select("id", "x", group.alias("block"), F.lit(float("-inf")).alias("least")), groups, k, rotation, lead)
+    kth = first.groupBy("query_id").agg(F.when(F.count("*") >= k, F.min("score").cast("double")).alias("least"))
+
+    of_block = F.floor(F.col("place") / BLOCK)
+    lengths = rows.groupBy(of_block.alias("block")).agg(-F.min("shortness") * (1 + 1e-9) + 1e-9)
+    lengths = lengths.toDF("block", "longest")  # a row per block
+    asked = asked.join(kth, asked["id"] == kth["query_id"], "left").select(
+        "id", "x", "shortness", F.coalesce("least", F.lit(float("-inf"))).alias("least"),
         F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))).alias("block"),
     )
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers = lambda value: np.frombuffer(value.as_py(), np.int64)
-        for batch in batches:
-            for row in range(batch.num_rows):
-                query_ids, queries, ids, rows = (numbers(batch.column(i)[row]) for i in range(4))
-                queries, rows = queries.reshape(-1, size).astype(float), rows.reshape(-1, size).astype(float)
-                start = Best(len(query_ids), k)
-                search(start, query_ids, queries, first_ids, first_vectors, rotation)
-                best = Best(len(query_ids), k)
-                best.least = start.least
-                search(best, query_ids, queries, ids, rows, rotation)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(query_ids[best.query]), pa.array(best.id), pa.array(best.score)], names=["query_id", "vec_id", "score"]
-                )
-
-    pairs = asked.join(found, "block").select("query_ids", "queries", "ids", "vectors")
-    results = pairs.repartition(max(1, blocks * -(-n_queries // QUERIES))).mapInArrow(run, "query_id long, vec_id long, score long")
+    asked = asked.join(lengths, "block").where(-F.col("shortness") * F.col("longest") >= F.col("least"))
+    results = _search(rows.withColumn("block", of_block), asked, blocks, k, rotation, lead)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id"))
     return results.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", F.col("rank").cast("int"), "vec_id", "score")
 

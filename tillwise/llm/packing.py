@@ -7,12 +7,13 @@ of sequences is held against a lower bound from dual-feasible functions.  A
 group that reaches its bound is certified and keeps its full sequences; the
 emptiest sequences of each group, more of them the larger its gap, give their
 documents back.  Those meet the documents of other groups and are packed again,
-in ever fewer groups, until one group is left.
+in ever fewer groups of the same bounded size, until one group is left.
 """
 
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Callable, Iterator
 
@@ -29,7 +30,6 @@ from tillwise.session import ship_code, stored
 SEQUENCE = 4096
 END_ID = 1
 GROUP = 20_000  # pieces packed together
-FAN_IN = 8  # groups whose leftovers meet in the next pass
 MEMO = 800_000  # words whose ids a worker remembers
 MARK = "\x01"  # a word that hardly any text holds
 JOINED = 2000  # words between marks in one call of the tokenizer
@@ -43,11 +43,21 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+# A word of plain letters and the punctuation after it.
+PLAIN = re.compile(r"([A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+)([.,;:!?]*)")
+PROBES = ("a", "Words", "l\u00e9ger,", "\u00c9T\u00c9.", "it;", "na\u00efvet\u00e9?!", "unbelievably:")
+# Byte-level models read every byte as one character: printable ones as themselves, others as those from 256 on.
+_ODD_BYTES = [*range(33), *range(127, 161), 173]
+_BYTE_TEXT = {byte: 256 + i for i, byte in enumerate(_ODD_BYTES)}
+
+
 class TokenIds:
     """Token ids of texts as little-endian 32-bit integers.
 
     The tokenizer drops white space and never joins what it separates, so a
     text's ids are those of its words, and common words are looked up once.
+    Plain words go straight to the tokenizer's model, their punctuation apart,
+    if that gives the tokenizer's own ids for a few probes.
     """
 
     def __init__(self, path: str) -> None:
@@ -55,7 +65,11 @@ class TokenIds:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
         self.memo: dict[bytes, bytes] = {}
+        self.parts: dict[str, bytes] = {}
+        probes = [self.plain(*PLAIN.fullmatch(p).groups()) for p in PROBES]
+        self.direct = probes == [ids.tobytes() for ids in self.encode(list(PROBES))]
 
     def __call__(self, texts: list[bytes]) -> Iterator[bytes]:
         split = [text.split() for text in texts]
@@ -64,20 +78,41 @@ class TokenIds:
             new = set().union(*group).difference(self.memo)
             if len(self.memo) + len(new) > MEMO:
                 self.memo.clear()
+                self.parts.clear()
                 new = set().union(*group)
             self.learn(list(new))
             for words in group:
                 yield b"".join(map(self.memo.__getitem__, words))
 
+    def plain(self, letters: str, marks: str) -> bytes:
+        return self.part(letters.lower()) + (self.part(marks) if marks else b"")
+
+    def part(self, text: str) -> bytes:
+        """Ids of lower-case letters, or of punctuation."""
+        ids = self.parts.get(text)
+        if ids is None:
+            readable = text if text.isascii() else text.encode().decode("latin-1").translate(_BYTE_TEXT)
+            ids = self.parts[text] = b"".join([t.id.to_bytes(4, "little") for t in self.model.tokenize(readable)])
+        return ids
+
     def learn(self, words: list[bytes]) -> None:
-        """Remember the ids of ``words``, many at a time with a mark between them."""
+        """Remember the ids of ``words``; of those not plain, many at a time with a mark between them."""
+        if self.direct:
+            other = []
+            for word in words:
+                match = PLAIN.fullmatch(word.decode())
+                if match:
+                    self.memo[word] = self.plain(*match.groups())
+                else:
+                    other.append(word)
+            words = other
         mark = self.encode([MARK])[0]
         alone = [w for w in words if len(mark) != 1 or MARK.encode() in w]
         for word, ids in zip(alone, self.encode([w.decode() for w in alone])):
             self.memo[word] = ids.tobytes()
-        plain = [w for w in words if w not in self.memo] if alone else words
-        for i in range(0, len(plain), JOINED):
-            group = plain[i : i + JOINED]
+        together = [w for w in words if w not in self.memo] if alone else words
+        for i in range(0, len(together), JOINED):
+            group = together[i : i + JOINED]
             ids = self.encode([f" {MARK} ".join(w.decode() for w in group)])[0]
             marks = np.flatnonzero(ids == mark[0]) * 4
             data, starts, ends = ids.tobytes(), [0, *(marks + 4).tolist()], [*marks.tolist(), 4 * len(ids)]
@@ -170,7 +205,7 @@ def pack_group(group: pd.DataFrame, capacity: int, last: bool) -> pd.DataFrame:
     released = np.zeros(len(filled), bool)
     if not last:
         gap = len(filled) - lower_bound(sizes, capacity)
-        released[np.argsort(filled, kind="stable")[: 1 + 4 * gap]] = True
+        released[np.argsort(filled, kind="stable")[: min(1 + 4 * gap, max(1, len(filled) // 2))]] = True
         released &= filled < capacity
     group["sequence_id"] = bins
     group["offset"] = offsets
@@ -208,7 +243,8 @@ def pack(docs: DataFrame, tokenizer: str | None = None, sequence: int = SEQUENCE
         number = F.lit(level << 56) + F.col("bucket") * (1 << 20) + F.col("sequence_id")
         done = done.unionByName(packed.where("settled").withColumn("sequence_id", number).drop("uid", "bucket", "settled"))
         items = packed.where("NOT settled").select(*cut_up.columns)
-        groups = 0 if last else -(-groups // FAN_IN)
+        # At most half of a group's tokens come back, so the groups needed soon become few.
+        groups = 0 if last else min(groups - 1, -(-items.count() // GROUP))
         level += 1
     return done
 

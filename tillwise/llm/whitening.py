@@ -76,7 +76,8 @@ def _turned(matrix: np.ndarray, x: np.ndarray) -> np.ndarray:
     middle = np.trace(inner) / len(inner)
     # Relative to the middle the entries are small, so double precision tells them apart.
     inner = inner - middle * (x.T @ x)
-    return x @ np.linalg.eigh(((inner + inner.T) / 2).astype(float))[1].astype(x.dtype)
+    turn = np.linalg.eigh(((inner + inner.T) / 2).astype(float))[1].astype(x.dtype)
+    return x @ (1.5 * turn - turn @ (turn.T @ turn) / 2)  # orthogonal in full precision
 
 
 @dataclass(frozen=True)
@@ -100,17 +101,17 @@ def whole_numbers(vector: Column, scale: float = SCALE) -> Column:
     return F.when(finite, F.transform(x, lambda v: F.floor(v * scale).cast("long")))
 
 
-def _matrix(column: pa.Array) -> np.ndarray:
+def matrix_of(column: pa.Array) -> np.ndarray:
     """A column of equally long lists as a matrix."""
     return column.flatten().to_numpy().reshape(len(column), -1)
 
 
-def _total(vectors: DataFrame, size: int, of_batch: Callable[[np.ndarray], np.ndarray], kind: str) -> np.ndarray:
+def summed(vectors: DataFrame, size: int, of_batch: Callable[[np.ndarray], np.ndarray], kind: str) -> np.ndarray:
     """The matrices that ``of_batch`` makes of all batches of ``vectors``, added up entry by entry."""
     exact = kind.startswith("decimal")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sum(of_batch(_matrix(batch.column(0))) for batch in batches if batch.num_rows)
+        total = sum(of_batch(matrix_of(batch.column(0))) for batch in batches if batch.num_rows)
         if np.ndim(total):
             flat = total.reshape(-1).tolist()
             values = pa.array([Decimal(int(v)) for v in flat], pa.decimal128(38, 0)) if exact else pa.array(flat, pa.float64())
@@ -121,7 +122,9 @@ def _total(vectors: DataFrame, size: int, of_batch: Callable[[np.ndarray], np.nd
     return np.array([int(v) for v in values] if exact else values, object if exact else float).reshape(-1, size)
 
 
-def _products(middle: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+def exact_products(middle: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+    """Gives, for a batch of whole vectors, the sum of the outer products of their distances from ``middle``."""
+
     def run(x: np.ndarray) -> np.ndarray:
         centred = x - middle
         if float(np.abs(centred).max()) ** 2 * len(x) < 2**53:
@@ -136,9 +139,9 @@ def fit(distinct: DataFrame, size: int) -> Whitening | None:
     count = distinct.count()
     if not count:
         return None
-    sums = _total(distinct, size, lambda x: x.sum(axis=0).astype(object), "decimal(38,0)")[0]
+    sums = summed(distinct, size, lambda x: x.sum(axis=0).astype(object), "decimal(38,0)")[0]
     middle = np.array([(2 * s + count) // (2 * count) for s in sums], np.int64)
-    products = _total(distinct, size, _products(middle), "decimal(38,0)")
+    products = summed(distinct, size, exact_products(middle), "decimal(38,0)")
     rest = sums - count * middle.astype(object)
     exact = count * products - np.outer(rest, rest)  # the covariance times count squared
     covariance = np.array([[np.longdouble(v) / count / count for v in row] for row in exact.tolist()], np.longdouble)
@@ -158,7 +161,7 @@ def identity_error(distinct: DataFrame, whitening: Whitening) -> float:
         return white.T @ white
 
     size = turn.shape[1]
-    return float(np.abs(_total(distinct, size, run, "double") / whitening.count - np.eye(size)).max()) if size else 0.0
+    return float(np.abs(summed(distinct, size, run, "double") / whitening.count - np.eye(size)).max()) if size else 0.0
 
 
 def prepared(vectors: DataFrame, key: str, vector: str, scale: float) -> tuple[DataFrame, DataFrame, int]:
@@ -178,7 +181,7 @@ def whiten(rows: DataFrame, whitening: Whitening, key: str, components: int | No
         for batch in batches:
             if not batch.num_rows:
                 continue
-            white = (_matrix(batch.column(1)) - mean) @ turn
+            white = (matrix_of(batch.column(1)) - mean) @ turn
             lists = pa.ListArray.from_arrays(
                 np.arange(0, white.size + 1, turn.shape[1], dtype=np.int32) if turn.shape[1] else np.zeros(len(white) + 1, np.int32),
                 white.reshape(-1),
