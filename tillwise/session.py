@@ -124,8 +124,8 @@ def stored(df, label: str = "stored"):
 
 # Target size of one partition when a job chooses its own partition count.
 TARGET_PARTITION_BYTES = 128 * 1024 * 1024
-# The optimizer's estimate for rows that don't come from files.
-UNKNOWN_BYTES = 2**63 - 1
+# The optimizer's estimates are this large, at least, for rows that don't come from files.
+UNKNOWN_BYTES = 2**53
 
 
 def partitions_for(df, target_bytes: int = TARGET_PARTITION_BYTES) -> int:
