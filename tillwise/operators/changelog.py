@@ -7,7 +7,7 @@ order.  Keys are compared as exact text.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.columns import ARRIVAL_COLUMNS
@@ -40,6 +40,23 @@ def latest_table(changes: DataFrame, payload: list[str]) -> DataFrame:
     )
 
 
+def history(changes: DataFrame, payload: list[str]) -> DataFrame:
+    """What the table held at every past moment: one row per value and the time it was current.
+
+    A value holds from ``valid_from`` until just before ``valid_to``, when the
+    key's next record arrived (null if none has).  Deletes end a value and
+    start nothing; a value replaced in the instant it arrived was never
+    current.  The intervals of a key don't overlap.
+    """
+    later = Window.partitionBy("record_key").orderBy(*ARRIVAL_COLUMNS)
+    return (
+        changes.where(F.col("record_key").isNotNull())
+        .withColumn("valid_to", F.lead("appended_at").over(later))
+        .where(~F.col("is_null_value") & (F.col("valid_to").isNull() | (F.col("valid_to") > F.col("appended_at"))))
+        .select("record_key", *payload, F.col("appended_at").alias("valid_from"), "valid_to")
+    )
+
+
 def write_snapshot(changes: DataFrame, payload: list[str], path: str) -> None:
     """Store the compacted state of ``changes`` as a snapshot table.
 

@@ -13,7 +13,7 @@ chain moves three times and the scans move once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.session import stored
@@ -82,18 +82,38 @@ def enrich(scans: DataFrame, chain: DataFrame, keep_misses: bool = False) -> Dat
     joined = scans.join(
         chain, scans["idTrasaccion"] == chain["c_key"], "left" if keep_misses else "inner"
     )
-    has_store = "s_key" in chain.columns
-    has_register = "r_key" in chain.columns
-    stages = F.when(F.col("c_key").isNull(), F.lit(0))
-    if has_store:
-        stages = stages.when(F.col("s_key").isNull(), F.lit(1))
-        if has_register:
-            stages = stages.when(F.col("r_key").isNull(), F.lit(2)).otherwise(F.lit(3))
-        else:
-            stages = stages.otherwise(F.lit(2))
-    else:
-        stages = stages.otherwise(F.lit(1))
-    return joined.select(*[F.col(c) for c in scan_cols], *[F.col(c) for c in chain.columns], stages.alias("stages"))
+    return joined.select(*scan_cols, *chain.columns, _reached(chain.columns).alias("stages"))
+
+
+def _reached(columns: list[str]) -> Column:
+    """How many lookups in a row found something, of those that ``columns`` has."""
+    keys = [key for key in ("c_key", "s_key", "r_key") if key in columns]
+    reached = F.lit(len(keys))
+    for i, key in reversed(list(enumerate(keys))):
+        reached = F.when(F.col(key).isNull(), F.lit(i)).otherwise(reached)
+    return reached
+
+
+def enrich_as_of(scans: DataFrame, histories: dict[str, DataFrame]) -> DataFrame:
+    """Like ``enrich``, but each scan sees the tables as they stood when it arrived.
+
+    ``histories`` maps ``cliente`` and, as wanted, ``almacen`` and ``caja`` to
+    the tables' histories (see ``changelog.history``).  At most one of a key's
+    values holds at a time, so every lookup is an equi-join on the id.
+    """
+    columns, joined, key = list(scans.columns), scans, "idTrasaccion"
+    for prefix, (attribute, history) in zip("csr", histories.items()):
+        held = history.select(
+            F.col("record_key").alias(f"{prefix}_key"), F.col("idTrasaccion").alias(f"{prefix}_id"), attribute,
+            F.col("valid_from").alias("_from"), F.col("valid_to").alias("_to"),
+        )
+        at = F.col("appended_at")
+        current = (F.col("_from") <= at) & (F.col("_to").isNull() | (at < F.col("_to")))
+        same = joined[key] == held[f"{prefix}_key"]
+        joined = joined.join(held, same & current, "inner" if prefix == "c" else "left").drop("_from", "_to")
+        columns += [f"{prefix}_key", f"{prefix}_id", attribute]
+        key = f"{prefix}_id"
+    return joined.select(*columns, _reached(columns).alias("stages"))
 
 
 def stage_rows(enriched: DataFrame, stage: int) -> DataFrame:

@@ -7,12 +7,14 @@ topic of keyed JSON records.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.operators import changelog, lookup
 from tillwise.plans.run import CheckoutRun
-from tillwise.settings import CUSTOMERS, REGISTERS, SCANS, STORES, TopicSpec
+from tillwise.settings import CHANGELOGS, CUSTOMERS, REGISTERS, SCANS, STORES, TopicSpec
 
 STAGE_COLUMNS = ["record_key", "idTrasaccion", "cliente", "plu", "ts", "appended_at", "log_partition", "log_offset"]
 
@@ -38,6 +40,19 @@ def register_latest(spark: SparkSession, source_dir: str, out_dir: str | None =
     return _latest(spark, source_dir, REGISTERS, out_dir)
 
 
+def lookup_history(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every customer, store and register value with the time it was current, to look up any past moment."""
+    run = CheckoutRun(spark, source_dir, out_dir, "lookup_history")
+    run.quarantine(CHANGELOGS)
+    parts = [
+        run.history(spec).select(
+            F.lit(spec.topic).alias("topic"), "record_key", "idTrasaccion", F.col(spec.topic).alias("attribute"), "valid_from", "valid_to"
+        )
+        for spec in CHANGELOGS
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def snapshot_then_merge(
     spark: SparkSession, earlier: DataFrame, later: DataFrame, spec: TopicSpec, path: str
 ) -> DataFrame:

@@ -63,6 +63,7 @@ class CheckoutRun:
         ship_code(spark)
         self._decoded: dict[str, DataFrame] = {}
         self._latest: dict[str, DataFrame] = {}
+        self._histories: dict[str, DataFrame] = {}
         self._stages: dict[tuple, dict[int, DataFrame]] = {}
 
     def path(self, *parts: str) -> str:
@@ -108,6 +109,13 @@ class CheckoutRun:
             self._latest[spec.table] = self.spark.read.parquet(path)
         return self._latest[spec.table]
 
+    def history(self, spec: TopicSpec) -> DataFrame:
+        """What a changelog's table held at every past moment, stored for the joins."""
+        if spec.table not in self._histories:
+            rows = changelog.history(self.typed(spec), list(spec.fields))
+            self._histories[spec.table] = topics.publish(rows, self.path("history", spec.topic))
+        return self._histories[spec.table]
+
     def scans(self) -> DataFrame:
         """Scan records with a value (null values carry nothing to look up)."""
         return self.typed(SCANS).where(~F.col("is_null_value")).drop("is_null_value")
@@ -119,16 +127,26 @@ class CheckoutRun:
         source = scans if scans is not None else self.scans()
         return lookup.enrich(source, chain, keep_misses)
 
-    def publish_stages(self, depth: int, scans: DataFrame | None = None, tag: str = "") -> dict[int, DataFrame]:
+    def enriched_as_of(self, depth: int) -> DataFrame:
+        """Scans with what the first ``depth`` tables held when each scan arrived (not stored)."""
+        return lookup.enrich_as_of(self.scans(), {s.topic: self.history(s) for s in TABLE_FOR_DEPTH[depth]})
+
+    def publish_stages(
+        self, depth: int, scans: DataFrame | None = None, tag: str = "", as_of: bool = False
+    ) -> dict[int, DataFrame]:
         """Publish stage topics 1..depth as keyed JSON records; return their typed rows.
 
         The lookup join runs once; each joined row is emitted once per stage it
         reached, into the folder of that stage's topic, in a single write.
+        With ``as_of`` each scan sees the tables as they stood when it arrived,
+        instead of as the logs leave them.
         """
+        tag = f"{tag}_as_of" if as_of else tag
         key = (depth, tag)
         if key not in self._stages:
             path = self.path("topics", f"stages{tag}")
-            rows = lookup.all_stage_rows(self.enriched(depth, scans=scans), depth, self.stage_topics)
+            enriched = self.enriched_as_of(depth) if as_of else self.enriched(depth, scans=scans)
+            rows = lookup.all_stage_rows(enriched, depth, self.stage_topics)
             published = topics.publish(rows, path, partition_by=["topic"])
             out = {}
             for stage in range(1, depth + 1):
