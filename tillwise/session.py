@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import os
+import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -119,9 +122,29 @@ def stored(df, label: str = "stored"):
     spark = df.sparkSession
     path = f"{shared_dir(spark)}/tillwise/stored/{label}-{uuid.uuid4().hex[:12]}"
     df.write.parquet(path)
+    if getattr(_SCOPE, "paths", None) is not None:
+        _SCOPE.paths.append(path)
     return spark.read.parquet(path)
 
 
+_SCOPE = threading.local()
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove, at the end of the block, the tables that ``stored`` wrote within it.
+
+    For steps whose results are written elsewhere before the block ends.
+    """
+    outer, _SCOPE.paths = getattr(_SCOPE, "paths", None), []
+    try:
+        yield
+    finally:
+        for path in _SCOPE.paths:
+            discard(spark, path)
+        _SCOPE.paths = outer
+
+
 # Target size of one partition when a job chooses its own partition count.
 TARGET_PARTITION_BYTES = 128 * 1024 * 1024
 # The optimizer's estimates are this large, at least, for rows that don't come from files.
@@ -157,10 +180,10 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
-def write_hidden(df, folder: str) -> str:
+def write_hidden(df, folder: str, partition_by: tuple[str, ...] = ()) -> str:
     """Write ``df`` inside ``folder`` under a new name that readers ignore; returns its path."""
     pending = f"{folder.rstrip('/')}/_pending-{uuid.uuid4().hex}"
-    df.write.parquet(pending)
+    df.write.partitionBy(*partition_by).parquet(pending)
     return pending
 
 
@@ -172,6 +195,6 @@ def reveal(spark: SparkSession, pending: str, final: str) -> None:
 
 
 def discard(spark: SparkSession, pending: str) -> None:
-    """Remove a folder that ``write_hidden`` has just made."""
+    """Remove a folder that ``write_hidden`` or ``stored`` has just made."""
     fs, hpath = file_system(spark, pending)
     fs.delete(hpath, True)

@@ -5,45 +5,67 @@ took and the next offset of every log partition.  Records at or past that
 offset are new; the few below it are compared with the records taken before.
 Nothing is dropped for being old, and a batch that runs again after a failure
 only looks at the batches before it, so it takes the same records.
+
+The records taken are kept as ranges of offsets, so what is stored and read
+back grows with the gaps in the log, not with its records.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwise.session import path_exists
 from tillwise.sources.logs import OFFSETS_DIR, OFFSETS_SCHEMA
-from tillwise.streaming.publish import publish_batch
+from tillwise.streaming.publish import earlier_batches, publish_batch
+
+SPAN = 65_536  # a range never crosses a multiple of this offset
+RANGES_SCHEMA = "log_partition int, span bigint, first bigint, last bigint"
+
 
-RECORD = ["log_partition", "log_offset"]
+def _span() -> Column:
+    return F.floor(F.col("log_offset") / SPAN).alias("span")
 
 
-def _before(batch: DataFrame, path: str, schema: str, batch_id: int) -> DataFrame:
-    spark = batch.sparkSession
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], f"{schema}, batch bigint")
-    return spark.read.schema(f"{schema}, batch bigint").parquet(path).where(F.col("batch") < batch_id)
+def offset_ranges(records: DataFrame, log: Sequence[str] = ("log_partition",)) -> DataFrame:
+    """Runs of consecutive offsets in distinct ``records``: their span, first and last offset."""
+    order = Window.partitionBy(*log, "span").orderBy("log_offset")
+    runs = records.select(*log, _span(), "log_offset").withColumn("_run", F.col("log_offset") - F.row_number().over(order))
+    return runs.groupBy(*log, "span", "_run").agg(F.min("log_offset").alias("first"), F.max("log_offset").alias("last")).drop("_run")
+
+
+def outside(records: DataFrame, ranges: DataFrame, log: Sequence[str] = ("log_partition",)) -> DataFrame:
+    """The ``records`` that lie in none of the ``ranges``."""
+    spanned = records.withColumn("span", _span()).alias("record")
+    held = ranges.alias("held")
+    inside = F.col("record.log_offset").between(F.col("held.first"), F.col("held.last"))
+    for column in (*log, "span"):
+        inside = inside & (F.col(f"record.{column}") == F.col(f"held.{column}"))
+    return spanned.join(held, inside, "left_anti").select(*records.columns)
 
 
 @contextmanager
-def new_records(batch: DataFrame, checkpoint: str, batch_id: int) -> Iterator[DataFrame]:
-    """The records of ``batch`` that no earlier batch took, each once."""
-    taken_path, offsets_path = f"{checkpoint}/records", f"{checkpoint}/{OFFSETS_DIR}"
-    offsets = _before(batch, offsets_path, OFFSETS_SCHEMA, batch_id).select("log_partition", "next_offset")
-    reached = offsets.groupBy("log_partition").agg(F.max("next_offset").alias("_next"))  # one row per partition
-    records = batch.distinct().join(F.broadcast(reached), "log_partition", "left").persist()
+def new_records(batch: DataFrame, checkpoint: str, batch_id: int, by: Sequence[str] = ()) -> Iterator[DataFrame]:
+    """The records of ``batch`` that no earlier batch took, each once.
+
+    ``by`` names text columns that tell several logs in one batch apart.
+    """
+    log = [*by, "log_partition"]
+    names = "".join(f"{column} string, " for column in by)
+    taken_path, offsets_path = f"{checkpoint}/ranges", f"{checkpoint}/{OFFSETS_DIR}"
+    offsets = earlier_batches(batch.sparkSession, offsets_path, names + OFFSETS_SCHEMA, batch_id)
+    reached = offsets.groupBy(*log).agg(F.max("next_offset").alias("_next"))  # one row per partition
+    records = batch.distinct().join(F.broadcast(reached), log, "left").persist()
     behind = F.coalesce(F.col("log_offset") < F.col("_next"), F.lit(False))
     new, old = records.where(~behind), records.where(behind)
     if not old.isEmpty():
-        taken = _before(batch, taken_path, "log_partition int, log_offset bigint", batch_id)
-        new = new.unionByName(old.join(taken.select(*RECORD), RECORD, "left_anti"))
+        taken = earlier_batches(batch.sparkSession, taken_path, names + RANGES_SCHEMA, batch_id)
+        new = new.unionByName(outside(old, taken, log))
     new = new.select(*batch.columns)
-    publish_batch(new.select(*RECORD), taken_path, batch_id)
-    ends = new.groupBy("log_partition").agg((F.max("log_offset") + 1).alias("next_offset"))
+    publish_batch(offset_ranges(new, log), taken_path, batch_id)
+    ends = new.groupBy(*log).agg((F.max("log_offset") + 1).alias("next_offset"))
     publish_batch(ends.coalesce(1), offsets_path, batch_id)
     try:
         yield new
