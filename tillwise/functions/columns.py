@@ -22,6 +22,11 @@ def epoch_ms(ts: str | Column) -> Column:
     return F.unix_millis(F.col(ts) if isinstance(ts, str) else ts)
 
 
+def utc_day(ts: str) -> Column:
+    """The date of ``ts`` in UTC, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(epoch_ms(ts) / F.lit(86_400_000)).cast("int"))
+
+
 def window_index(ts: str | Column, window_ms: int) -> Column:
     """Number of the tumbling window holding ``ts``, counted from 1970 (may be negative)."""
     return F.floor(epoch_ms(ts) / F.lit(window_ms)).cast("long")

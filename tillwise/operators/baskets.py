@@ -7,7 +7,7 @@ it.  The other fields come from the last arrival.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.columns import ARRIVAL_COLUMNS, window_start
@@ -28,53 +28,55 @@ BLOCK_MS = 1_000
 
 
 def gather(
-    rows: DataFrame, window_ms: int, last_fields: list[str] | tuple[str, ...] = (), block_ms: int = BLOCK_MS
+    rows: DataFrame,
+    window_ms: int,
+    last_fields: list[str] | tuple[str, ...] = (),
+    block_ms: int = BLOCK_MS,
+    group: list[str] | tuple[str, ...] = ("cliente",),
+    joined: list[str] | tuple[str, ...] = ("plu",),
 ) -> DataFrame:
-    """One basket per (cliente, window_start).
+    """One basket per ``group`` and window.
 
-    Output: ``cliente``, ``window_start``, ``window_end``, ``idTrasaccion``,
-    ``plu``, ``last_ts``, ``n_scans`` and ``last_fields`` of the last arrival.
+    Output: ``group``, ``window_start``, ``window_end``, the ``joined`` fields
+    of all rows, newest first, ``last_ts``, ``n_scans``, and ``idTrasaccion``
+    (unless joined) and ``last_fields`` of the last arrival.
     Rows are first joined per append-time block, newest first.  Every row of
     an earlier block arrived before every row of a later one, so the block
     texts only need joining, newest block first, and no task sorts the rows of
     a whole busy basket.
     """
-    keys = ["cliente", "window_start", "window_end"]
+    keys = [*group, "window_start", "window_end"]
+    last_fields = [c for c in dict.fromkeys(["idTrasaccion", *last_fields]) if c not in joined]
     block = F.floor(F.unix_millis("appended_at") / F.lit(block_ms)).cast("long")
     blocked = with_window(rows, window_ms).withColumn("_block", block)
-    last = F.max(F.struct(*[F.col(c) for c in ARRIVAL_COLUMNS], "idTrasaccion", *last_fields))
-    items = F.sort_array(F.collect_list(F.struct(*[F.col(c) for c in ARRIVAL_COLUMNS], "plu")), asc=False)
+    last = F.max(F.struct(*[F.col(c) for c in ARRIVAL_COLUMNS], F.struct(*last_fields).alias("fields")))
+    items = F.sort_array(F.collect_list(F.struct(*[F.col(c) for c in ARRIVAL_COLUMNS], F.struct(*joined).alias("fields"))), asc=False)
+
+    def texts(name: str) -> list[Column]:
+        """The field ``name`` of a block's rows joined, and that of its newest row as it is."""
+        value = lambda item: item["fields"][name]
+        whole = F.array_join(F.transform("_items", value), ",", "null")
+        return [whole.alias(f"joined_{name}"), value(F.col("_items")[0]).alias(f"single_{name}")]
+
     pieces = blocked.groupBy(*keys, "_block").agg(
         items.alias("_items"), last.alias("_last"), F.max("ts").alias("_max_ts"), F.count(F.lit(1)).alias("_n")
     ).select(
-        *keys,
-        "_last",
-        "_max_ts",
-        "_n",
-        F.struct(
-            F.col("_block").alias("block"),
-            F.array_join(F.transform("_items", lambda x: x.getField("plu")), ",", "null").alias("joined"),
-            F.col("_items").getItem(0).getField("plu").alias("single"),
-        ).alias("_piece"),
+        *keys, "_last", "_max_ts", "_n",
+        F.struct(F.col("_block").alias("block"), *[text for name in joined for text in texts(name)]).alias("_piece"),
     )
     agg = pieces.groupBy(*keys).agg(
         F.sort_array(F.collect_list("_piece"), asc=False).alias("_pieces"),
         F.max("_last").alias("_last"),
         F.max("_max_ts").alias("last_ts"),
-        F.sum("_n").alias("n_scans"),
-    )
-    plu = F.when(F.col("n_scans") == 1, F.col("_pieces").getItem(0).getField("single")).otherwise(
-        F.array_join(F.transform("_pieces", lambda p: p.getField("joined")), ",")
+        F.sum("_n").cast("long").alias("n_scans"),
     )
+
+    def whole_text(name: str) -> Column:
+        together = F.array_join(F.transform("_pieces", lambda piece: piece[f"joined_{name}"]), ",")
+        return F.when(F.col("n_scans") == 1, F.col("_pieces")[0][f"single_{name}"]).otherwise(together).alias(name)
+
     return agg.select(
-        "cliente",
-        "window_start",
-        "window_end",
-        F.col("_last.idTrasaccion").alias("idTrasaccion"),
-        plu.alias("plu"),
-        "last_ts",
-        F.col("n_scans").cast("long").alias("n_scans"),
-        *[F.col(f"_last.{c}").alias(c) for c in last_fields],
+        *keys, *[whole_text(name) for name in joined], "last_ts", "n_scans", *[F.col(f"_last.fields.{c}").alias(c) for c in last_fields]
     )
 
 

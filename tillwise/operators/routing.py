@@ -9,13 +9,15 @@ from tillwise.functions.columns import null_as_text
 from tillwise.settings import BRANCH_RULES, EXCLUDED_PLU, OTHER_BRANCH
 
 
-def branch_label(key: str = "record_key") -> Column:
+Rules = tuple[tuple[str, str], ...]  # key prefix and branch, tried in order
+
+
+def branch_label(key: str = "record_key", rules: Rules = BRANCH_RULES, other: str = OTHER_BRANCH) -> Column:
     """First matching rule wins: case-sensitive prefixes, then the catch-all."""
-    label = None
-    for prefix, name in BRANCH_RULES:
-        test = F.col(key).startswith(prefix)
-        label = F.when(test, F.lit(name)) if label is None else label.when(test, F.lit(name))
-    return label.otherwise(F.lit(OTHER_BRANCH))
+    label = F.lit(other)
+    for prefix, name in reversed(rules):
+        label = F.when(F.col(key).startswith(prefix), F.lit(name)).otherwise(label)
+    return label
 
 
 def routable(tap: DataFrame) -> DataFrame:
@@ -27,8 +29,8 @@ def unroutable(tap: DataFrame) -> DataFrame:
     return tap.where(F.col("record_key").isNull() | F.col("is_null_value")).withColumn("reason", reason)
 
 
-def route(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("branch", branch_label())
+def route(rows: DataFrame, rules: Rules = BRANCH_RULES, other: str = OTHER_BRANCH) -> DataFrame:
+    return rows.withColumn("branch", branch_label(rules=rules, other=other))
 
 
 def testable(tap: DataFrame) -> DataFrame:
