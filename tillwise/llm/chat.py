@@ -13,6 +13,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 TURN = "<|im_start|>{role}\n{text}<|im_end|>\n"
+MARKS = r"<\|(im_start|im_end)\|>"
+
+
+def _plain(said: Column) -> Column:
+    """``said`` with the marks of turns broken up, so that no text can pass for a turn."""
+    return F.regexp_replace(said, MARKS, "< |$1| >")
 
 
 def _render(role: Column, text: Column) -> Column:
@@ -28,8 +34,7 @@ def turn_hashes(turns: DataFrame) -> DataFrame:
     """
     order = Window.partitionBy("conv_id").orderBy(F.col("turn").asc_nulls_last(), "digest")
     so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    # Nulls and empty strings differ in the hash: the flags tell them apart.
-    said = (F.coalesce("role", F.lit("")), F.coalesce("text", F.lit("")), F.col("role").isNull(), F.col("text").isNull())
+    said = ("role", "text")
     hashed = turns.select("conv_id", "turn", F.xxhash64(*said).alias("digest"), F.xxhash64(F.lit(1), *said).alias("second"))
     placed = hashed.withColumn("place", F.row_number().over(order))
     return placed.select(
@@ -60,14 +65,16 @@ def format_chats(
     """One row per maximal conversation: conv_id, n_turns and the rendered text.
 
     Rows with a null conversation id are left out; turns with equal numbers keep
-    a fixed order; a null role is rendered as "user" and a null text as empty.
-    Repeated turns stay.
+    a fixed order; a null role is "user" and a null text empty, also when
+    conversations are compared.  Marks of turns inside a text or role are broken
+    up, and a role is one line.  Repeated turns stay.
     """
+    speaker = F.regexp_replace(_plain(F.coalesce(F.col(role).cast("string"), F.lit("user"))), r"\s+", " ")
     named = turns.select(
-        F.col(conversation).alias("conv_id"), F.col(turn).alias("turn"), F.col(role).cast("string").alias("role"),
-        F.col(text).cast("string").alias("text"),
+        F.col(conversation).alias("conv_id"), F.col(turn).alias("turn"), speaker.alias("role"),
+        _plain(F.coalesce(F.col(text).cast("string"), F.lit(""))).alias("text"),
     ).where("conv_id IS NOT NULL")
-    said = _render(F.coalesce("role", F.lit("user")), F.coalesce("text", F.lit("")))
+    said = _render(F.col("role"), F.col("text"))
     lines = F.sort_array(F.collect_list(F.struct(F.col("turn").isNull().alias("last"), "turn", said.alias("line"))))
     rendered = (
         named.join(maximal(named), "conv_id")

@@ -34,6 +34,8 @@ CLOSED_BY = {
     "th": {"td", "th", "tr"}, "option": {"option"}, "head": {"body"},
 }
 
+DEEPEST = 256  # elements inside more than these count as part of the last one, as in browsers
+
 PATHS, WORDS, SHAPES = 2048, 512, 16
 FEATURES = PATHS + WORDS + SHAPES
 
@@ -54,7 +56,11 @@ def blocks_of(page: str) -> list[Block]:
     result: list[Block] = []
     stack: list[tuple[str, str]] = []
     parts: list[str] = []
-    linked = links = 0
+    linked = links = deeper = 0
+    # No tag ends after the last ">", so what follows is text, or an open comment.
+    last = page.rfind(">") + 1
+    comment = page.find("<!--", last)
+    absent: set[str] = set()  # elements without an end tag in the rest of the page
 
     def flush() -> None:
         nonlocal linked
@@ -66,13 +72,15 @@ def blocks_of(page: str) -> list[Block]:
         linked = 0
 
     def after(name: str, at: int) -> int | None:
-        end = re.compile(rf"</{re.escape(name)}\b[^>]*>", re.I).search(page, at)
+        end = None if name in absent else re.compile(rf"</{re.escape(name)}\b[^>]*>", re.I).search(page, at, last)
+        if not end:
+            absent.add(name)
         return end.end() if end else None
 
     at = 0
     while at < len(page):
-        token = _TOKEN.search(page, at)
-        text = page[at : token.start() if token else len(page)]
+        token = _TOKEN.search(page, at, last)
+        text = page[at : token.start() if token else comment if comment >= 0 else len(page)]
         if text:
             parts.append(text)
             linked += len(text) if links else 0
@@ -92,6 +100,9 @@ def blocks_of(page: str) -> list[Block]:
                 at = after(name, at) or at  # the formula again in another notation, never shown
             continue
         flush()
+        if closing and deeper and name not in RAW:
+            deeper -= 1
+            continue
         if closing:
             for i in range(len(stack) - 1, -1, -1):
                 if stack[i][0] == name:
@@ -110,7 +121,10 @@ def blocks_of(page: str) -> list[Block]:
         elif name in RAW:
             at = after(name, at) or len(page)
         elif name not in VOID and not attributes.endswith("/"):
-            stack.append((name, attributes))
+            if len(stack) < DEEPEST:
+                stack.append((name, attributes))
+            else:
+                deeper += 1
     flush()
     return result
 

@@ -9,8 +9,8 @@ Those fractions are rounded by pivotal sampling: two documents exchange words
 of probability until one of them is certain, in or out, so the expected number
 of words never changes.  Documents are rounded in buckets of bounded size; each
 bucket leaves at most one undecided document, and these meet in a reduction
-tree until a source has one left, which is rounded to the nearer side.  A source
-thus misses its target by at most half the words of one document.
+tree until a source has one left, which is rounded to the nearer side.  What its
+words then leave of the target, single documents of fitting size make up.
 
 All draws come from hashes of the ids: the same input gives the same mix.
 """
@@ -31,6 +31,7 @@ from tillwise.session import ship_code, stored
 MOST_COPIES = 3
 WEIGHTS = (1, 2, 3)  # repeating, over the sources in code point order, null last
 BUCKET = 1000  # documents rounded together, and fan-in of the tree
+SWITCHES = 20  # documents that may change sides to meet a target
 EDGE = 1e-9
 
 _UNITS = "source string, bucket long, id long, size long, chance double"
@@ -65,7 +66,7 @@ def source_targets(sizes: DataFrame) -> DataFrame:
 
 def round_bucket(units: pd.DataFrame, seed: int, last: bool) -> pd.DataFrame:
     """Round the chances of one bucket; at most one stays fractional unless ``last``."""
-    # From long to short: what is left undecided at the end is then mostly a short document.
+    # From long to short, so that few words are left undecided at the end.
     units = units.sort_values(["size", "id", "chance"], ascending=[False, True, True], kind="stable", ignore_index=True)
     sizes, chances = units["size"].to_numpy(float), units["chance"].to_numpy(float).copy()
     keys = units["id"].fillna(0).to_numpy(np.int64).view(np.uint64)
@@ -91,12 +92,25 @@ def round_bucket(units: pd.DataFrame, seed: int, last: bool) -> pd.DataFrame:
                 open_ = k
             else:
                 result[k] = round(result[k])
-    if last and open_ >= 0:
-        result[open_] = round(result[open_])
+    if last:
+        if open_ >= 0:
+            result[open_] = round(result[open_])
+        settle(result, sizes, float(units["chance"].to_numpy() @ sizes))
     units["chance"] = result
     return units
 
 
+def settle(chosen: np.ndarray, sizes: np.ndarray, wanted: float) -> None:
+    """Add or leave out single documents while that brings the words ``chosen`` nearer to ``wanted``."""
+    for _ in range(SWITCHES):
+        missing = wanted - chosen @ sizes
+        left = np.abs(missing - np.where(chosen == 0, sizes, -sizes))
+        best = int(np.argmin(left))
+        if left[best] >= abs(missing):
+            return
+        chosen[best] = 1 - chosen[best]
+
+
 def _rounding(seed: int, last: bool) -> Callable[[pd.DataFrame], pd.DataFrame]:
     return lambda units: round_bucket(units, seed, last)
 

@@ -41,7 +41,7 @@ OTHERS = (
     "<aside>", '<aside class="sidebar">', '<div class="sidebar">', '<div id="related">', '<div class="widget">', '<div class="recommended">',
     '<div class="cookie-notice">', '<div class="notice">', '<div id="consent-banner">', '<div class="alert">', '<div role="alert">', '<div class="popup modal">',
     '<div class="ad">', '<div class="ads">', '<div class="advert">', '<div class="advertisement">', '<div class="banner">', '<div class="sponsored">', '<div class="promo">',
-    "<form>", '<form class="search">', '<form class="newsletter subscribe">', '<div class="login">', '<div class="share social">',
+    "<form>", '<form class="search">', '<form class="newsletter subscribe">', '<div class="newsletter">', '<div class="sign-up">', '<div class="login">', '<div class="share social">',
     '<div class="comments">', '<section id="comments">', '<section class="comments">', '<ol class="comment-list">', '<div class="comment">', '<div class="discussion replies">',
 )
 KEEP = " data-keep"
@@ -86,6 +86,9 @@ def compose(texts: list[str], rng: random.Random) -> str:
         body.insert(rng.randint(0, len(body)), other())
     article = opening[:-1] + KEEP + ">" + "".join(body) + _closed(opening)
     before, after = ("".join(other() for _ in range(rng.randint(0, 4))) for _ in range(2))
+    if rng.random() < 0.08:  # an old design: a table with the menu in one cell and the article in another
+        links = rng.choice(("", "<br>", " | ")).join(f'<a href="/x">{passage(True)}</a>' for _ in range(rng.randint(1, 6)))
+        article = f"<table><tr><td>{links}</td><td{KEEP}>{''.join(body)}</td></tr></table>"
     page = before + article + after
     return f'<body><div class="{rng.choice(("wrapper", "container", "page", "site"))}">{page}</div>' if rng.random() < 0.4 else f"<body>{page}"
 
@@ -223,7 +226,10 @@ class Labeller:
 
 def train(pages: DataFrame, html: str = "html", key: str = "page_id", sample: int = SAMPLE, composed: int = COMPOSED) -> Labeller:
     """A labeller trained on ``composed`` pages with texts of ``sample`` real ones."""
-    rows = pages.where(F.col(html).isNotNull()).orderBy(F.xxhash64(key), key).select(html).limit(sample).collect()
+    # Keys are sampled first, so that only the pages of the sample reach the driver.
+    rows, order = pages.where(F.col(html).isNotNull()), F.xxhash64(key)
+    last = rows.select(order.alias("order")).orderBy("order").limit(sample).agg(F.max("order")).scalar()
+    rows = rows.where(order <= last).orderBy(order, key).select(html).limit(sample).collect()
     texts = sorted({block.text for row in rows for block in blocks_of(row[0])}) or ["text"]
     rng, memo = random.Random(0), {}
     data = []

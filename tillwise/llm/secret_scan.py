@@ -21,6 +21,7 @@ A null text counts as empty.  Positions are in code points, ends exclusive.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,41 +49,43 @@ ENCODINGS = (
 
 BINS_PER_LOG = 8  # bins of p-values for each factor of e
 MOST_BINS = 400
+BLOCK = 200  # matches placed together
 LENGTH_CLASSES = 16  # by powers of two; the last holds all longer runs
 
 SPAN = "array<struct<start:int,kind:int,end:int>>"
 
 
+def running(items: Column, value: Callable[[Column], Column], join: Callable[[Column, Column], Column], use: Callable[[Column, Column], Column]) -> Column:
+    """``use(before, item)`` for each item, ``before`` joining the values of all items before it, from 0.
+
+    Items are taken in blocks, since an array that grows by single items is
+    copied for each of them.
+    """
+    zero, blocks = F.lit(0), F.ceil(F.size(items) / BLOCK).cast("int")
+
+    def of_block(start: Column, block: Column) -> Column:
+        add = lambda acc, item: F.concat(acc, F.array(join(F.element_at(acc, -1), value(item))))
+        return let(F.aggregate(block, F.array(start), add), lambda before: F.transform(block, lambda item, i: use(F.get(before, i), item)))
+
+    def of_blocks(parts: Column) -> Column:
+        whole = lambda block: F.aggregate(block, zero, lambda acc, item: join(acc, value(item)))
+        starts = F.aggregate(parts, F.array(zero), lambda acc, block: F.concat(acc, F.array(join(F.element_at(acc, -1), whole(block)))))
+        return let(starts, lambda start: F.flatten(F.transform(parts, lambda block, i: of_block(F.get(start, i), block))))
+
+    cut = F.transform(F.sequence(F.lit(1), blocks), lambda i: F.slice(items, (i - 1) * BLOCK + 1, BLOCK))
+    return let(cut, of_blocks)
+
+
 def _matches(text: Column, pattern: str) -> Column:
     """Every match with its position, as structs of start, end and match."""
 
     def placed(found: Column) -> Column:
         gaps = F.transform(F.split(text, pattern), lambda part: F.length(part))
-        sizes = let(
-            gaps,
-            lambda g: F.transform(
-                found, lambda m, i: F.struct(F.get(g, i).alias("gap"), F.length(m).alias("size"), m.alias("match"))
-            ),
-        )
-        empty = F.array().cast("array<struct<start:int,end:int,match:string>>")
-        return F.aggregate(
-            sizes,
-            F.struct(F.lit(0).alias("at"), empty.alias("spans")),
-            lambda acc, m: F.struct(
-                (acc["at"] + m["gap"] + m["size"]).alias("at"),
-                F.concat(
-                    acc["spans"],
-                    F.array(
-                        F.struct(
-                            (acc["at"] + m["gap"]).alias("start"),
-                            (acc["at"] + m["gap"] + m["size"]).alias("end"),
-                            m["match"].alias("match"),
-                        )
-                    ),
-                ).alias("spans"),
-            ),
-            lambda acc: acc["spans"],
+        sized = lambda g: F.transform(found, lambda m, i: F.struct(F.get(g, i).alias("gap"), F.length(m).alias("size"), m.alias("match")))
+        at = lambda before, m: F.struct(
+            (before + m["gap"]).alias("start"), (before + m["gap"] + m["size"]).alias("end"), m["match"].alias("match")
         )
+        return let(let(gaps, sized), lambda sizes: running(sizes, lambda m: m["gap"] + m["size"], lambda a, b: a + b, at))
 
     return let(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), lambda m: F.when(F.size(m) > 0, placed(m)))
 
@@ -227,23 +230,13 @@ def redact(docs: DataFrame, text: str = "text", mark: str = "[secret]") -> DataF
     whole = F.col(text)
 
     def rebuilt(spans: Column) -> Column:
-        parts = F.aggregate(
-            spans,
-            F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts")),
-            lambda acc, s: F.struct(
-                F.greatest(acc["at"], s["end"]).alias("at"),
-                F.when(
-                    s["start"] >= acc["at"],
-                    F.concat(acc["parts"], F.array(F.substring(whole, acc["at"] + 1, s["start"] - acc["at"]), F.lit(mark))),
-                )
-                .otherwise(acc["parts"])
-                .alias("parts"),
-            ),
-        )
-        return let(
-            parts,
-            lambda p: F.concat(F.array_join(p["parts"], ""), F.substring(whole, p["at"] + 1, F.length(whole))),
-        )
+        # Before each span that starts after all earlier ones end: the text between, and the mark.
+        piece = lambda before, s: F.when(
+            s["start"] >= before, F.concat(F.substring(whole, before + 1, s["start"] - before), F.lit(mark))
+        ).otherwise("")
+        pieces = running(spans, lambda s: s["end"], lambda a, b: F.greatest(a, b), piece)
+        rest = F.substring(whole, F.array_max(F.transform(spans, lambda s: s["end"])) + 1, F.length(whole))
+        return F.concat(F.array_join(pieces, ""), rest)
 
     clean = let(all_spans(whole, cuts), lambda s: F.when(F.size(s) > 0, rebuilt(s)).otherwise(whole))
     return docs.withColumn(text, clean)

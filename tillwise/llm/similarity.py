@@ -31,6 +31,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillwise.llm.columns import with_row_key
 from tillwise.llm.graph import components
 from tillwise.llm.words import combine, encoded, hashed, mix, text_batches, window_hashes
 from tillwise.session import partitions_for, ship_code, stored
@@ -283,13 +284,22 @@ def near_duplicates(
     """Per document: key, n_shingles, and component_id, the least id reachable over links.
 
     Null and blank texts have no n-grams and link to nothing.  Ids are longs;
-    repeated ids count as one document per row.
+    rows with repeated or null ids are documents of their own.
     """
-    spark = docs.sparkSession
-    ship_code(spark)
-    text_batches(spark)
-    likeness = Likeness(threshold)
-    texts = docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text"))
+    ship_code(docs.sparkSession)
+    text_batches(docs.sparkSession)
+    rows, unique = with_row_key(docs, key, text)
+    found = _grouped(rows.select(F.col("row").alias("doc_id"), "text"), Likeness(threshold), words, block)
+    if unique:
+        return found
+    found = stored(found.distinct().toDF("row", "n_shingles", "component"), "rows-grouped")
+    named = rows.select("row", "doc_id").join(found, "row")
+    heads = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    return named.join(heads, "component").select("doc_id", "n_shingles", "component_id")
+
+
+def _grouped(texts: DataFrame, likeness: Likeness, words: int, block: int) -> DataFrame:
+    """``near_duplicates`` of ``texts`` (doc_id, text), where rows that share an id are equal."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -30,6 +30,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwise.llm.columns import with_row_key
 from tillwise.llm.words import combine, encoded, hashed, text_batches, window_hashes
 from tillwise.session import partitions_for, ship_code
 
@@ -257,12 +258,13 @@ def repeats(docs: DataFrame, window: int = WINDOW, anchor: int = ANCHOR, key: st
 def without_repeats(docs: DataFrame, window: int = WINDOW, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Per document: key, n_words, n_removed and the kept words joined by one space.
 
-    Null texts have no words.  Ids must be unique; rows with a null id are left out.
+    Null texts have no words.  Repeated and null ids are documents of their
+    own, row by row.
     """
-    found = repeats(docs, window, key=key, text=text).groupBy("doc_id").agg(
+    docs, _ = with_row_key(docs, key, text)
+    found = repeats(docs, window, key="row", text="text").groupBy(F.col("doc_id").alias("row")).agg(
         F.collect_list("begin").alias("begins"), F.collect_list("end").alias("ends")
-    )  # at most one pair for each word of the document
-    texts = docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text"))
+    )  # at most one pair for each word of the document, and of rows equal to it
 
     def rest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -282,7 +284,8 @@ def without_repeats(docs: DataFrame, window: int = WINDOW, key: str = "doc_id",
                 names=["doc_id", "n_words", "n_removed", "kept"],
             )
 
-    return texts.join(found, "doc_id", "left").mapInArrow(rest, "doc_id long, n_words long, n_removed long, kept string")
+    joined = docs.join(found, "row", "left").select("doc_id", "text", "begins", "ends")
+    return joined.mapInArrow(rest, "doc_id long, n_words long, n_removed long, kept string")
 
 
 def document_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
