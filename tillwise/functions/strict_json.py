@@ -77,12 +77,16 @@ def _parse(body: str):
     return OK, parsed
 
 
-def decode_flat_object(raw: bytes, names: tuple[str, ...]) -> tuple[str, tuple | None]:
+_LOWER = {ord(c): c.lower() for c in "ABCDEFGHIJKLMNOPQRSTUVWXYZ"}
+
+
+def decode_flat_object(raw: bytes, names: tuple[str, ...], lenient: bool = False) -> tuple[str, tuple | None]:
     """Decode one JSON object whose only members are ``names`` with scalar values.
 
     Numbers and booleans become their text as written, a missing name gives
     None and a repeated name keeps its last value.  Text after the object is
-    ignored.
+    ignored.  With ``lenient``, names match whatever the case of their ASCII
+    letters, and other members are ignored.
     """
     status, body = _prepare(raw, "{")
     if status != OK:
@@ -91,7 +95,12 @@ def decode_flat_object(raw: bytes, names: tuple[str, ...]) -> tuple[str, tuple |
     if status != OK:
         return status, None
     values = dict.fromkeys(names)
+    known = {name.translate(_LOWER): name for name in names} if lenient else {}
     for name, value in obj:
+        if lenient:
+            name = known.get(name.translate(_LOWER))
+            if name is None:
+                continue
         if name not in values:
             return f"unexpected field {name!r}", None
         if isinstance(value, list):

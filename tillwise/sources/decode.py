@@ -56,7 +56,8 @@ def _scalar_text(token: Column) -> Column:
     )
 
 
-def _object_udf(names: tuple[str, ...]):
+def object_decoder(names: tuple[str, ...], lenient: bool = False):
+    """The per-value decoder as a function of value columns: ``status`` and the fields ``names``."""
     fields = [T.StructField("status", T.StringType())] + [
         T.StructField(n, T.StringType()) for n in names
     ]
@@ -68,7 +69,7 @@ def _object_udf(names: tuple[str, ...]):
         for i, raw in enumerate(values):
             if raw is None:
                 continue
-            status, decoded = strict_json.decode_flat_object(raw, names)
+            status, decoded = strict_json.decode_flat_object(raw, names, lenient)
             out["status"][i] = status
             if decoded is not None:
                 for name, text in zip(names, decoded):
@@ -127,7 +128,7 @@ def decode_object_values(records: DataFrame, fields: tuple[str, ...]) -> DataFra
     )
     staged = records.withColumn("_path", path)
     slow_input = F.when(F.col("_path") == "python", F.col("value")).otherwise(F.lit(None).cast("binary"))
-    staged = staged.withColumn("_slow", _object_udf(tuple(fields))(slow_input))
+    staged = staged.withColumn("_slow", object_decoder(tuple(fields))(slow_input))
 
     # In the canonical shape the values are the 4th and 8th quote-separated pieces.
     pieces = F.split(text, '"')
