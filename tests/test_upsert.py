@@ -1,5 +1,8 @@
 """Stored tables: safe to stop, safe to read while they change, incremental."""
 
+import glob
+
+import pytest
 from pyspark.sql import functions as F
 
 from tillwise.operators import upsert
@@ -28,7 +31,7 @@ def test_newest_version_wins_and_only_changes_are_written(spark, out_dir):
     assert table(spark, path) == {"a": (2, "new"), "b": (3, "b3"), "c": (1, "c1")}
     # A reader that began earlier still sees the table as it was.
     assert {r.k: r.x for r in before.collect()} == {"a": "new", "b": None}
-    delta = spark.read.parquet(f"{path}/000000001-delta")
+    delta = spark.read.parquet(f"{path}/_part=000000001-000000001")
     assert sorted(r.k for r in delta.collect()) == ["b", "c"]
     assert put(spark, [("b", 3, "b3")], path) == 0
 
@@ -43,13 +46,40 @@ def test_an_upsert_stopped_midway_changes_nothing(spark, out_dir):
     assert table(spark, path) == {"a": (2, "two"), "b": (1, "one")}
 
 
-def test_a_new_base_replaces_many_parts(spark, out_dir, monkeypatch):
-    monkeypatch.setattr(upsert, "PARTS_PER_BASE", 2)
+def test_parts_are_merged_level_by_level(spark, out_dir, monkeypatch):
+    monkeypatch.setattr(upsert, "PARTS_PER_MERGE", 2)
     path = f"{out_dir}/table"
-    for version in range(4):
+    for version in range(5):
         put(spark, [("a", version, str(version)), (f"k{version}", 0, "x")], path)
-    assert table(spark, path) == {"a": (3, "3"), **{f"k{i}": (0, "x") for i in range(4)}}
-    assert spark.read.parquet(f"{path}/000000003-base").where(F.col("k") == "a").count() == 1
+    assert upsert._parts(spark, path) == [(0, 3), (4, 4)]
+    assert table(spark, path) == {"a": (4, "4"), **{f"k{i}": (0, "x") for i in range(5)}}
+    assert spark.read.parquet(f"{path}/_part=000000000-000000003").where(F.col("k") == "a").count() == 1
+
+
+def test_an_update_reads_only_the_slices_it_touches(spark, out_dir):
+    path, by_letter = f"{out_dir}/table", "substring(k, 1, 1)"
+
+    def change(data):
+        return upsert.upsert(spark, rows(spark, data), KEYS, VERSION, COLUMNS, path, by_letter)
+
+    assert change([("a1", 1, "x"), ("b1", 1, "x"), (None, 1, "x"), ("", 1, "x")]) == 4
+    assert change([(None, 1, "again"), ("", 2, "newer")]) == 1
+    # Break the files of one slice on purpose: only a job that reads them fails.
+    for file in glob.glob(f"{path}/_part=*/_slice=b/*.parquet"):
+        with open(file, "wb") as out:
+            out.write(b"not a table")
+    assert change([("a1", 2, "new"), ("a2", 1, "x")]) == 2
+    touched = upsert.read_table(spark, path, KEYS, VERSION, rows(spark, [("a9", 0, "")]), by_letter)
+    assert sorted(touched.collect()) == [("a1", 2, "new"), ("a2", 1, "x")]
+    with pytest.raises(Exception, match="parquet"):
+        change([("b1", 2, "new")])
+
+
+def test_appending_reads_nothing_and_keeps_the_newest(spark, out_dir):
+    path = f"{out_dir}/table"
+    for data in ([("a", 2, "new")], [("a", 1, "old"), ("b", 1, "b")], [("a", 2, "new")]):
+        upsert.append(rows(spark, data), KEYS, VERSION, COLUMNS, path)
+    assert table(spark, path) == {"a": (2, "new"), "b": (1, "b")}
 
 
 def test_a_table_made_from_no_rows_can_be_read(spark, out_dir):

@@ -85,6 +85,11 @@ def merge_into_snapshot(spark: SparkSession, changes: DataFrame, payload: list[s
     )
 
 
+def append_to_snapshot(changes: DataFrame, payload: list[str], path: str) -> None:
+    """Like ``merge_into_snapshot``, at the cost of the slice alone: stored keys aren't read or counted."""
+    upsert.append(changes.where(F.col("record_key").isNotNull()), KEY, VERSION, ["is_null_value", "ts", *payload], path)
+
+
 def read_snapshot(spark: SparkSession, path: str, payload: list[str]) -> DataFrame:
     """Live rows of a stored snapshot."""
     return (

@@ -13,6 +13,7 @@ from tillwise.settings import CUSTOMERS, GRACE_MS, REGISTERS, SCANS, STORES, WIN
 from tillwise.sources import decode
 
 BASKET_KEY = ["cliente", "window_start"]
+BASKET_DAY = "floor(unix_millis(window_start) / 86400000)"  # slices of the stored baskets
 RESTATED = ["idTrasaccion", "plu", *CHECKOUT_EXTRA, "last_ts"]
 
 
@@ -20,7 +21,7 @@ RESTATED = ["idTrasaccion", "plu", *CHECKOUT_EXTRA, "last_ts"]
 def store_baskets(published: DataFrame, path: str) -> None:
     """Store baskets as a table that restatements can correct."""
     rows = published.select(*BASKET_KEY, *RESTATED, F.lit(False).alias("deleted"), F.lit(0).cast("long").alias("revision"))
-    upsert.create_table(rows, BASKET_KEY, ["revision"], ["deleted", *RESTATED], path)
+    upsert.create_table(rows, BASKET_KEY, ["revision"], ["deleted", *RESTATED], path, BASKET_DAY)
 
 
 def read_baskets(spark: SparkSession, path: str) -> DataFrame:
@@ -49,7 +50,7 @@ def apply_restatement(spark: SparkSession, rows: DataFrame, path: str, revision:
     changes = rows.select(
         *BASKET_KEY, *RESTATED, (F.col("action") == "delete").alias("deleted"), F.lit(revision).cast("long").alias("revision")
     )
-    return upsert.upsert(spark, changes, BASKET_KEY, ["revision"], ["deleted", *RESTATED], path)
+    return upsert.upsert(spark, changes, BASKET_KEY, ["revision"], ["deleted", *RESTATED], path, BASKET_DAY)
 
 
 def checkout_basket_restatement(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:

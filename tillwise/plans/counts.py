@@ -60,6 +60,8 @@ def window_count_running(spark: SparkSession, source_dir: str, out_dir: str | No
 
 
 COUNT_KEYS = ["cliente", "window_start"]
+# Slices of the stored counts: the UTC day of a window, as a number.
+COUNT_DAY = "floor(unix_millis(window_start) / 86400000)"
 
 
 def apply_count_updates(spark: SparkSession, updates: DataFrame, path: str) -> int:
@@ -74,7 +76,7 @@ def apply_count_updates(spark: SparkSession, updates: DataFrame, path: str) -> i
         F.max("n_scans").alias("n_scans"),
         F.max("window_end").alias("window_end"),
     )
-    return upsert.upsert(spark, updates, COUNT_KEYS, ["n_scans"], ["window_end"], path)
+    return upsert.upsert(spark, updates, COUNT_KEYS, ["n_scans"], ["window_end"], path, COUNT_DAY)
 
 
 def read_counts(spark: SparkSession, path: str) -> DataFrame:

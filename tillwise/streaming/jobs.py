@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillwise.functions.columns import ARRIVAL_COLUMNS, newest_first_join
 from tillwise.operators import changelog, lookup, routing, upsert
 from tillwise.plans.baskets import basket_records
-from tillwise.plans.counts import COUNT_KEYS
+from tillwise.plans.counts import COUNT_DAY, COUNT_KEYS
 from tillwise.plans.run import STAGE_TOPICS, stage_records
 from tillwise.session import ensure_checkpoint_dir, ship_code, stored
 from tillwise.settings import CUSTOMERS, EXCLUDED_PLU, GRACE_MS, RUNNING_GRACE_MS, SCANS, WINDOW_MS, TopicSpec
@@ -38,7 +38,7 @@ STAGE_SCHEMA[2] = STAGE_SCHEMA[1] + ", almacen string"
 STAGE_SCHEMA[3] = STAGE_SCHEMA[2] + ", caja string"
 
 
-def _prepare(spark: SparkSession) -> None:
+def prepare(spark: SparkSession) -> None:
     ensure_checkpoint_dir(spark)
     ship_code(spark)
 
@@ -59,7 +59,7 @@ def read_topic_stream(spark: SparkSession, path: str, max_files_per_trigger: int
     return reader.parquet(path).select(*[f.name for f in ENVELOPE_SCHEMA.fields])
 
 
-def _start(stream: DataFrame, handle, checkpoint: str) -> StreamingQuery:
+def start(stream: DataFrame, handle, checkpoint: str) -> StreamingQuery:
     """Run ``handle`` on each batch of a topic, every record of the log once."""
 
     def once(batch: DataFrame, batch_id: int) -> None:
@@ -77,7 +77,7 @@ def _start(stream: DataFrame, handle, checkpoint: str) -> StreamingQuery:
 # -- ingest, routing and exclusion -------------------------------------------
 def ingest_stream(spark: SparkSession, topic_dir: str, out_dir: str, checkpoint: str, spec: TopicSpec = SCANS) -> StreamingQuery:
     """Decode a topic continuously into ``typed`` rows and a ``quarantine``."""
-    _prepare(spark)
+    prepare(spark)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         decoded = topics.decode_topic(batch, spec).persist()
@@ -85,12 +85,12 @@ def ingest_stream(spark: SparkSession, topic_dir: str, out_dir: str, checkpoint:
         publish_batch(topics.reject_rows(decoded, spec), f"{out_dir}/quarantine", batch_id)
         decoded.unpersist()
 
-    return _start(read_topic_stream(spark, topic_dir), handle, checkpoint)
+    return start(read_topic_stream(spark, topic_dir), handle, checkpoint)
 
 
 def route_stream(spark: SparkSession, topic_dir: str, out_dir: str, checkpoint: str) -> StreamingQuery:
     """Route scans continuously: the tap, one folder per branch, and a quarantine."""
-    _prepare(spark)
+    prepare(spark)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         decoded = topics.decode_topic(batch, SCANS).persist()
@@ -106,12 +106,12 @@ def route_stream(spark: SparkSession, topic_dir: str, out_dir: str, checkpoint:
         tap.unpersist()
         decoded.unpersist()
 
-    return _start(read_topic_stream(spark, topic_dir), handle, checkpoint)
+    return start(read_topic_stream(spark, topic_dir), handle, checkpoint)
 
 
 def exclude_stream(spark: SparkSession, topic_dir: str, out_dir: str, checkpoint: str, plu: str = EXCLUDED_PLU) -> StreamingQuery:
     """Filter a product out continuously: the tap, the kept scans and a quarantine."""
-    _prepare(spark)
+    prepare(spark)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         decoded = topics.decode_topic(batch, SCANS).persist()
@@ -125,7 +125,7 @@ def exclude_stream(spark: SparkSession, topic_dir: str, out_dir: str, checkpoint
         tap.unpersist()
         decoded.unpersist()
 
-    return _start(read_topic_stream(spark, topic_dir), handle, checkpoint)
+    return start(read_topic_stream(spark, topic_dir), handle, checkpoint)
 
 
 # -- enrichment ----------------------------------------------------------------
@@ -145,7 +145,7 @@ def enrichment_stream(
     read when the query starts, or again for every batch with
     ``refresh_lookups`` while other jobs keep them current.
     """
-    _prepare(spark)
+    prepare(spark)
     order = ["cliente", "almacen", "caja"][:depth]
 
     def load_chain() -> DataFrame:
@@ -175,7 +175,7 @@ def enrichment_stream(
         enriched.unpersist()
         decoded.unpersist()
 
-    return _start(read_topic_stream(spark, topic_dir), handle, checkpoint)
+    return start(read_topic_stream(spark, topic_dir), handle, checkpoint)
 
 
 def read_stage_stream(spark: SparkSession, stage_dir: str, depth: int) -> DataFrame:
@@ -205,7 +205,7 @@ def basket_stream(
     a basket may also hold records that a record-at-a-time clock would have
     dropped as late; it never misses one that such a clock accepts.
     """
-    _prepare(spark)
+    prepare(spark)
     last_fields = ["almacen", "caja"] if depth == 3 else []
     grouped = _windowed(read_stage_stream(spark, stage_dir, depth), window_ms, grace_ms)
     agg = grouped.agg(
@@ -237,7 +237,7 @@ def final_count_stream(
     spark: SparkSession, stage_dir: str, out_dir: str, checkpoint: str, window_ms: int = WINDOW_MS, grace_ms: int = GRACE_MS
 ) -> StreamingQuery:
     """One count per customer and window, appended once when the window closes."""
-    _prepare(spark)
+    prepare(spark)
     agg = _windowed(read_stage_stream(spark, stage_dir, 1), window_ms, grace_ms).agg(
         F.count(F.lit(1)).alias("n_scans")
     )
@@ -271,7 +271,7 @@ def running_count_stream(
     grow, so the count itself orders the updates: replaying a trigger after a
     restart changes nothing.
     """
-    _prepare(spark)
+    prepare(spark)
     agg = _windowed(read_stage_stream(spark, stage_dir, 1), window_ms, grace_ms).agg(
         F.count(F.lit(1)).alias("n_scans")
     )
@@ -280,7 +280,7 @@ def running_count_stream(
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        upsert.upsert(spark, batch, COUNT_KEYS, ["n_scans"], ["window_end"], table_path)
+        upsert.append(batch, COUNT_KEYS, ["n_scans"], ["window_end"], table_path, COUNT_DAY)
 
     return (
         updates.writeStream.foreachBatch(handle)
@@ -295,18 +295,18 @@ def running_count_stream(
 def snapshot_stream(
     spark: SparkSession, topic_dir: str, table_path: str, quarantine_dir: str, checkpoint: str, spec: TopicSpec = CUSTOMERS
 ) -> StreamingQuery:
-    """Keep a changelog's lookup table current by upserting every micro-batch.
+    """Keep a changelog's lookup table current by appending every micro-batch to it.
 
     The newest record of a key by arrival wins, so a replayed batch or an old
     copy never overrides a newer value and deleted keys stay deleted.
     """
-    _prepare(spark)
+    prepare(spark)
     payload = list(spec.fields)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         decoded = topics.decode_topic(batch, spec).persist()
         publish_batch(topics.reject_rows(decoded, spec), quarantine_dir, batch_id)
-        changelog.merge_into_snapshot(spark, topics.typed_rows(decoded, spec), payload, table_path)
+        changelog.append_to_snapshot(topics.typed_rows(decoded, spec), payload, table_path)
         decoded.unpersist()
 
-    return _start(read_topic_stream(spark, topic_dir), handle, checkpoint)
+    return start(read_topic_stream(spark, topic_dir), handle, checkpoint)
