@@ -18,6 +18,9 @@ from tillwise.llm.columns import SPACES, let, words_of
 
 SYMBOLS = "[#*$%&|<>]"
 WINDOW = 5  # words in a window that counts as repeated text
+BULLETS = ("-", "*", "•", "‣", "▪", "●")  # at the start of a line
+CUT_OFF = ("...", "…")  # at its end
+BLANK_LINES = r"\n\s*\n"
 
 # Rule by name, in the order of their bits: true where a document fails.
 RULES: dict[str, Column | str] = {
@@ -26,6 +29,12 @@ RULES: dict[str, Column | str] = {
     "symbols": "100 * n_symbols > 30 * n_words",
     "repeated_lines": "n_lines >= 4 AND 100 * n_dup_lines > 50 * n_lines",
     "run_together": "word_chars > 200 * n_words",
+    "spaced_out": "word_chars < 2 * n_words",
+    "few_letters": "100 * n_letters < 50 * word_chars",
+    "shouting": "100 * n_capitals > 40 * n_letters",
+    "repeated_paragraphs": "n_paragraphs >= 4 AND 100 * n_dup_paragraphs > 30 * n_paragraphs",
+    "bullets": "n_lines >= 4 AND 100 * n_bullet_lines > 90 * n_lines",
+    "cut_off_lines": "n_lines >= 4 AND 100 * n_cut_lines > 30 * n_lines",
 }
 
 
@@ -42,7 +51,8 @@ class Policy:
 
 
 BASE = Policy("base", ("few_words", "repeated_words"))
-STANDARD = Policy("standard-1", tuple(RULES))
+STANDARD_1 = Policy("standard-1", (*BASE.rules, "symbols", "repeated_lines", "run_together"))
+STANDARD = Policy("standard-2", tuple(RULES))
 
 
 def _repeated_words(words: Column) -> Column:
@@ -79,11 +89,13 @@ def _repeated_words(words: Column) -> Column:
 def measure(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` with a struct column ``measured`` of what the rules look at.
 
-    A null text counts as empty: every measurement is 0.
+    A null text counts as empty: every measurement is 0.  Letters are those of
+    any script; scripts without capitals have none to count.
     """
     whole = F.coalesce(F.col(text), F.lit(""))
     symbols = F.length(whole) - F.length(F.regexp_replace(whole, SYMBOLS, ""))
-    lines = F.filter(F.split(whole, "\n"), lambda line: F.btrim(line, F.lit(SPACES)) != "")
+    trimmed = lambda part: F.btrim(part, F.lit(SPACES))
+    lines = F.filter(F.split(whole, "\n"), lambda line: trimmed(line) != "")
     counts = let(
         words_of(whole),
         lambda w: F.struct(
@@ -97,9 +109,29 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
         lambda x: F.struct(
             F.size(x).cast("long").alias("n_lines"),
             (F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
+            F.size(F.filter(x, lambda line: F.left(trimmed(line), F.lit(1)).isin(*BULLETS))).cast("long").alias("n_bullet_lines"),
+            F.size(F.filter(x, lambda line: trimmed(line).endswith(CUT_OFF[0]) | trimmed(line).endswith(CUT_OFF[1])))
+            .cast("long")
+            .alias("n_cut_lines"),
         ),
     )
-    parts = docs.withColumns({"_words": counts, "_lines": line_counts})
+    letter_counts = let(
+        F.regexp_replace(whole, r"\P{L}+", ""),
+        lambda x: F.struct(
+            F.length(x).cast("long").alias("n_letters"),
+            (F.length(x) - F.length(F.regexp_replace(x, r"\p{Lu}+", ""))).cast("long").alias("n_capitals"),
+        ),
+    )
+    paragraph_counts = let(
+        F.filter(F.split(whole, BLANK_LINES), lambda part: trimmed(part) != ""),
+        lambda x: F.struct(
+            F.size(x).cast("long").alias("n_paragraphs"),
+            (F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_paragraphs"),
+        ),
+    )
+    parts = docs.withColumns(
+        {"_words": counts, "_lines": line_counts, "_letters": letter_counts, "_paragraphs": paragraph_counts}
+    )
     return parts.withColumn(
         "measured",
         F.struct(
@@ -109,8 +141,12 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
             "_lines.n_lines",
             "_lines.n_dup_lines",
             "_words.n_repeat_words",
+            "_letters.*",
+            "_paragraphs.*",
+            "_lines.n_bullet_lines",
+            "_lines.n_cut_lines",
         ),
-    ).drop("_words", "_lines")
+    ).drop("_words", "_lines", "_letters", "_paragraphs")
 
 
 def _failed() -> Column:
@@ -136,7 +172,7 @@ def kept(policy: Policy) -> Column:
     return F.col("failed").bitwiseAND(F.lit(policy.mask)) == 0
 
 
-def ablations(rows: DataFrame, policies: Sequence[Policy] = (BASE, STANDARD)) -> DataFrame:
+def ablations(rows: DataFrame, policies: Sequence[Policy] = (BASE, STANDARD_1, STANDARD)) -> DataFrame:
     """What each rule of each policy does to a ledger.
 
     Returns policy, rule, ``rejected`` (documents failing the rule) and
