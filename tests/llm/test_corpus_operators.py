@@ -200,3 +200,11 @@ def test_mix_meets_the_target_of_a_few_long_documents():
     units = pd.DataFrame({"id": range(8), "size": sizes, "chance": 0.55})
     taken = mixing.round_bucket(units, 0, True)
     assert set(taken["chance"]) <= {0, 1} and abs(taken["chance"] @ taken["size"] - 0.55 * sizes.sum()) <= 0.3 * sizes.sum()
+
+
+def test_settled_mix_tries_documents_together():
+    """No single document closes the gap of 6 words, but 10 for 16 does."""
+    chosen, sizes = np.array([1.0, 0.0, 1.0]), np.array([10.0, 16.0, 100.0])
+    mixing.settle(chosen, sizes, 116.0)
+    assert chosen.tolist() == [0, 1, 1]
+    mixing.settle(np.empty(0), np.empty(0), 3.0)

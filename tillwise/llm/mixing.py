@@ -32,6 +32,7 @@ MOST_COPIES = 3
 WEIGHTS = (1, 2, 3)  # repeating, over the sources in code point order, null last
 BUCKET = 1000  # documents rounded together, and fan-in of the tree
 SWITCHES = 20  # documents that may change sides to meet a target
+TOGETHER = 14  # documents of which all combinations are tried to meet it
 EDGE = 1e-9
 
 _UNITS = "source string, bucket long, id long, size long, chance double"
@@ -101,14 +102,28 @@ def round_bucket(units: pd.DataFrame, seed: int, last: bool) -> pd.DataFrame:
 
 
 def settle(chosen: np.ndarray, sizes: np.ndarray, wanted: float) -> None:
-    """Add or leave out single documents while that brings the words ``chosen`` nearer to ``wanted``."""
+    """Bring the words ``chosen`` nearer to ``wanted`` by changing the choice of a few documents.
+
+    Single ones are added or left out while that helps.  Then, of ``TOGETHER``
+    documents of all sizes, the combination that fits best is taken if it is nearer.
+    """
+    if not len(sizes):
+        return
     for _ in range(SWITCHES):
         missing = wanted - chosen @ sizes
         left = np.abs(missing - np.where(chosen == 0, sizes, -sizes))
         best = int(np.argmin(left))
         if left[best] >= abs(missing):
-            return
+            break
         chosen[best] = 1 - chosen[best]
+    few = np.unique(np.linspace(0, len(sizes) - 1, TOGETHER).astype(int))  # sizes are in order
+    sums = np.zeros(1)
+    for size in sizes[few]:
+        sums = np.append(sums, sums + size)
+    rest = chosen @ sizes - chosen[few] @ sizes[few]
+    best = int(np.argmin(np.abs(wanted - rest - sums)))
+    if abs(wanted - rest - sums[best]) < abs(wanted - chosen @ sizes) - EDGE:
+        chosen[few] = best >> np.arange(len(few)) & 1
 
 
 def _rounding(seed: int, last: bool) -> Callable[[pd.DataFrame], pd.DataFrame]:

@@ -29,6 +29,7 @@ BITS = 20
 SAMPLE = 4000  # labelled rows, and documents without a label, that a model is trained on at most
 PRIOR = 0.1  # assumed share of toxic text where the labels name only toxic documents
 TOXIC_FROM = 0.3
+EXCESS = 2  # standard deviations by which a feature must be commoner in toxic texts than in others
 
 _U = np.uint64
 
@@ -105,11 +106,14 @@ def fit(
     positive, unlabelled = _Rows(confirmed), _Rows(others)
     if not positive.n:
         return Model(np.empty(0, np.int64), np.empty(0), -6.0)
-    # Keep what several toxic texts share and unlabelled text has half as much of.
+    # Keep what several toxic texts share, more often than chance would have it,
+    # and unlabelled text has half as much of.
     size = 1 << BITS
     seen = np.bincount(positive.feature, minlength=size)
     lift = positive.totals(size) / positive.n >= 2 * unlabelled.totals(size) / unlabelled.n
-    kept = np.flatnonzero((seen >= min(5, 1 + positive.n // 10)) & lift)
+    usual = (np.bincount(unlabelled.feature, minlength=size) + 1) / (unlabelled.n + 1)
+    spread = np.sqrt(positive.n * usual * (1 - np.minimum(usual, 0.999)))
+    kept = np.flatnonzero((seen >= 3) & lift & (seen - positive.n * usual >= EXCESS * spread))
     place = np.full(size, -1, np.int64)
     place[kept] = np.arange(len(kept))
     positive, unlabelled = positive.only(place), unlabelled.only(place)
