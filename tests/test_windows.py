@@ -226,6 +226,25 @@ def test_copy_removal_is_a_hash_aggregation(spark):
     assert "HashAggregate" in plan and "SortAggregate" not in plan
 
 
+def test_records_without_copies_are_not_shuffled(spark):
+    from tillwise.sources import logs
+
+    from helpers import envelope
+
+    single = [("K", '{"plu":"1"}', 0, i, 1_000, 2_000) for i in range(9)]
+    plan = logs.distinct_records(envelope(spark, single))._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning" not in plan
+    copied = envelope(spark, single + single[:4])
+    for max_ids in (0, 10):
+        rows = logs.distinct_records(copied, max_ids=max_ids).collect()
+        assert sorted(r.log_offset for r in rows) == list(range(9))
+
+
+def test_baskets_bring_their_scans_together_once(spark):
+    plan = baskets.gather(as_frame(spark, random_rows(23, 60)), 60_000)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("hashpartitioning") == 1
+
+
 def test_baskets_join_products_newest_first_over_blocks(spark):
     rows = random_rows(29, 400)
     data = [(c, i, p, at(ts), at(10_000_000 + 350 * seq), part, seq) for seq, c, i, p, ts, part in rows]

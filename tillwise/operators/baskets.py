@@ -40,15 +40,17 @@ def gather(
     Output: ``group``, ``window_start``, ``window_end``, the ``joined`` fields
     of all rows, newest first, ``last_ts``, ``n_scans``, and ``idTrasaccion``
     (unless joined) and ``last_fields`` of the last arrival.
-    Rows are first joined per append-time block, newest first.  Every row of
-    an earlier block arrived before every row of a later one, so the block
-    texts only need joining, newest block first, and no task sorts the rows of
-    a whole busy basket.
+    The rows of a basket are brought together once, with only the columns it
+    needs.  They are first joined per append-time block, newest first.  Every
+    row of an earlier block arrived before every row of a later one, so the
+    block texts only need joining, newest block first, and the rows of a whole
+    busy basket are never sorted as one list.
     """
-    keys = [*group, "window_start", "window_end"]
+    keys = [*group, "window_start"]
     last_fields = [c for c in dict.fromkeys(["idTrasaccion", *last_fields]) if c not in joined]
     block = F.floor(F.unix_millis("appended_at") / F.lit(block_ms)).cast("long")
-    blocked = with_window(rows, window_ms).withColumn("_block", block)
+    needed = dict.fromkeys([*keys, *ARRIVAL_COLUMNS, "ts", *joined, *last_fields])
+    blocked = with_window(rows, window_ms).select(*needed).repartition(*keys).withColumn("_block", block)
     last = F.max(F.struct(*[F.col(c) for c in ARRIVAL_COLUMNS], F.struct(*last_fields).alias("fields")))
     items = F.sort_array(F.collect_list(F.struct(*[F.col(c) for c in ARRIVAL_COLUMNS], F.struct(*joined).alias("fields"))), asc=False)
 
@@ -75,8 +77,9 @@ def gather(
         together = F.array_join(F.transform("_pieces", lambda piece: piece[f"joined_{name}"]), ",")
         return F.when(F.col("n_scans") == 1, F.col("_pieces")[0][f"single_{name}"]).otherwise(together).alias(name)
 
+    window_end = F.timestamp_millis(F.unix_millis("window_start") + F.lit(window_ms)).alias("window_end")
     return agg.select(
-        *keys, *[whole_text(name) for name in joined], "last_ts", "n_scans", *[F.col(f"_last.fields.{c}").alias(c) for c in last_fields]
+        *keys, window_end, *[whole_text(name) for name in joined], "last_ts", "n_scans", *[F.col(f"_last.fields.{c}").alias(c) for c in last_fields]
     )
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.columns import keyed_json, utf8_bytes
 from tillwise.operators import changelog, lookup
-from tillwise.session import ensure_checkpoint_dir, run_dir, ship_code
+from tillwise.session import ensure_checkpoint_dir, run_dir, ship_code, write_table
 from tillwise.settings import (
     CUSTOMERS,
     REGISTERS,
@@ -105,7 +105,7 @@ class CheckoutRun:
         """The compacted lookup table of a changelog, stored for the joins."""
         if spec.table not in self._latest:
             path = self.path("lookup", spec.topic)
-            changelog.latest_table(self.typed(spec), list(spec.fields)).write.mode("overwrite").parquet(path)
+            write_table(changelog.latest_table(self.typed(spec), list(spec.fields)), path, mode="overwrite")
             self._latest[spec.table] = self.spark.read.parquet(path)
         return self._latest[spec.table]
 

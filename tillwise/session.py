@@ -112,6 +112,27 @@ def ship_code(spark: SparkSession) -> None:
     _SHIPPED.add(sc.applicationId)
 
 
+# Folders that one task of a table's writer keeps open before it sorts its rows by folder.
+OPEN_FOLDERS = 8
+_OPEN_FOLDERS_KEY = "spark.sql.maxConcurrentOutputFileWriters"
+
+
+def write_table(df, path: str, partition_by: list[str] | tuple[str, ...] = (), mode: str = "errorifexists") -> None:
+    """Write ``df`` as parquet files for later steps, with few bytes and no needless sort.
+
+    Zstandard takes about 60% of the default codec's space.  With few folders per
+    task, rows go straight to their folder instead of being sorted, and
+    spilled, by it first.
+    """
+    conf = df.sparkSession.conf
+    before = conf.get(_OPEN_FOLDERS_KEY)
+    conf.set(_OPEN_FOLDERS_KEY, str(OPEN_FOLDERS))
+    try:
+        df.write.mode(mode).option("compression", "zstd").partitionBy(*partition_by).parquet(path)
+    finally:
+        conf.set(_OPEN_FOLDERS_KEY, before)
+
+
 def stored(df, label: str = "stored"):
     """Write ``df`` as a parquet table in the shared folder and read it back.
 
@@ -121,7 +142,7 @@ def stored(df, label: str = "stored"):
     """
     spark = df.sparkSession
     path = f"{shared_dir(spark)}/tillwise/stored/{label}-{uuid.uuid4().hex[:12]}"
-    df.write.parquet(path)
+    write_table(df, path)
     if getattr(_SCOPE, "paths", None) is not None:
         _SCOPE.paths.append(path)
     return spark.read.parquet(path)
@@ -183,7 +204,7 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 def write_hidden(df, folder: str, partition_by: tuple[str, ...] = ()) -> str:
     """Write ``df`` inside ``folder`` under a new name that readers ignore; returns its path."""
     pending = f"{folder.rstrip('/')}/_pending-{uuid.uuid4().hex}"
-    df.write.partitionBy(*partition_by).parquet(pending)
+    write_table(df, pending, partition_by)
     return pending
 
 

@@ -66,9 +66,8 @@ def object_decoder(names: tuple[str, ...], lenient: bool = False):
     @F.pandas_udf(schema)
     def decode_objects(values: pd.Series) -> pd.DataFrame:
         out = {f.name: [None] * len(values) for f in fields}
-        for i, raw in enumerate(values):
-            if raw is None:
-                continue
+        for i in values.notna().to_numpy().nonzero()[0]:  # mostly few
+            raw = values.iat[i]
             status, decoded = strict_json.decode_flat_object(raw, names, lenient)
             out["status"][i] = status
             if decoded is not None:
@@ -130,14 +129,16 @@ def decode_object_values(records: DataFrame, fields: tuple[str, ...]) -> DataFra
     slow_input = F.when(F.col("_path") == "python", F.col("value")).otherwise(F.lit(None).cast("binary"))
     staged = staged.withColumn("_slow", object_decoder(tuple(fields))(slow_input))
 
-    # In the canonical shape the values are the 4th and 8th quote-separated pieces.
-    pieces = F.split(text, '"')
-    first_is_a = pieces.getItem(1) == F.lit(a)
+    # In the canonical shape the values lie before the 4th quote and before the last one.
+    first_is_a = text.startswith('{"' + a + '"')
+    start = F.when(first_is_a, F.lit(len(a) + 6)).otherwise(F.lit(len(b) + 6))
+    first = F.substring_index(F.substring(text, start, F.length(text)), '"', 1)
+    last = F.substring_index(F.substring_index(text, '"', -2), '"', 1)
     jvm_value = {
-        a: F.when(F.col("_path") == "canonical", F.when(first_is_a, pieces.getItem(3)).otherwise(pieces.getItem(7)))
+        a: F.when(F.col("_path") == "canonical", F.when(first_is_a, first).otherwise(last))
         .when(F.col("_path") == "forward", _scalar_text(F.regexp_extract(text, relaxed[0], 1)))
         .otherwise(_scalar_text(F.regexp_extract(text, relaxed[1], 2))),
-        b: F.when(F.col("_path") == "canonical", F.when(first_is_a, pieces.getItem(7)).otherwise(pieces.getItem(3)))
+        b: F.when(F.col("_path") == "canonical", F.when(first_is_a, last).otherwise(first))
         .when(F.col("_path") == "forward", _scalar_text(F.regexp_extract(text, relaxed[0], 2)))
         .otherwise(_scalar_text(F.regexp_extract(text, relaxed[1], 1))),
     }

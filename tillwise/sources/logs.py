@@ -7,7 +7,10 @@ and all stay.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -37,16 +40,31 @@ def read_log(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(table_path(source_dir, table)).select(*ENVELOPE_COLUMNS)
 
 
-def distinct_records(log: DataFrame) -> DataFrame:
+# Largest number of copied records whose ids every task may hold (about 60 bytes each).
+COPIED_IDS = 3_000_000
+
+
+def distinct_records(log: DataFrame, by: Sequence[str] = (), max_ids: int = COPIED_IDS) -> DataFrame:
     """One row per (partition, offset): copies of a record collapse to one.
 
     A partition and offset name exactly one record of a log, so copies are
     byte-identical rows and a distinct over all columns collapses exactly
-    them.  It plans as a hash aggregation with a partial step on each input
-    split; keeping "any row per offset" instead would need a sort-based
-    aggregation, because the kept columns are binary.
+    them.  Few records have copies: only the ids of all records are shuffled to
+    find those, and only their rows go through the distinct.  With more than
+    ``max_ids`` of them, all rows do.  ``by`` names columns that tell several
+    logs apart.
     """
-    return log.distinct()
+    ids = [*by, *RECORD_ID]
+    counts = log.groupBy(*ids).agg(F.count(F.lit(1)).alias("_copies"))
+    copied = stored(counts.where("_copies > 1").select(*[F.col(c).alias(f"_{c}") for c in ids]), "copied-records")
+    n = copied.count()
+    if n == 0:
+        return log
+    if n > max_ids:
+        return log.distinct()
+    same = reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in ids])
+    copied = F.broadcast(copied)
+    return log.join(copied, same, "left_anti").unionByName(log.join(copied, same, "left_semi").distinct())
 
 
 def with_arrival_rank(records: DataFrame, partitions: int | None = None) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.functions.columns import key_text
-from tillwise.session import path_exists, stored
+from tillwise.session import path_exists, stored, write_table
 from tillwise.settings import TopicSpec
 from tillwise.sources import decode
 from tillwise.sources.logs import distinct_records, read_log
@@ -125,10 +125,7 @@ def publish(records: DataFrame, path: str, partition_by: list[str] | None = None
 
     They are read with the schema of ``records``, since a folder without rows has none.
     """
-    writer = records.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    write_table(records, path, partition_by or (), "overwrite")
     return records.sparkSession.read.schema(records.schema).parquet(path)
 
 

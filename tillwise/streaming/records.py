@@ -18,7 +18,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwise.sources.logs import OFFSETS_DIR, OFFSETS_SCHEMA
+from tillwise.sources.logs import OFFSETS_DIR, OFFSETS_SCHEMA, distinct_records
 from tillwise.streaming.publish import earlier_batches, publish_batch
 
 SPAN = 65_536  # a range never crosses a multiple of this offset
@@ -57,7 +57,7 @@ def new_records(batch: DataFrame, checkpoint: str, batch_id: int, by: Sequence[s
     taken_path, offsets_path = f"{checkpoint}/ranges", f"{checkpoint}/{OFFSETS_DIR}"
     offsets = earlier_batches(batch.sparkSession, offsets_path, names + OFFSETS_SCHEMA, batch_id)
     reached = offsets.groupBy(*log).agg(F.max("next_offset").alias("_next"))  # one row per partition
-    records = batch.distinct().join(F.broadcast(reached), log, "left").persist()
+    records = distinct_records(batch, by).join(F.broadcast(reached), log, "left")
     behind = F.coalesce(F.col("log_offset") < F.col("_next"), F.lit(False))
     new, old = records.where(~behind), records.where(behind)
     if not old.isEmpty():
@@ -67,7 +67,4 @@ def new_records(batch: DataFrame, checkpoint: str, batch_id: int, by: Sequence[s
     publish_batch(offset_ranges(new, log), taken_path, batch_id)
     ends = new.groupBy(*log).agg((F.max("log_offset") + 1).alias("next_offset"))
     publish_batch(ends.coalesce(1), offsets_path, batch_id)
-    try:
-        yield new
-    finally:
-        records.unpersist()
+    yield new
