@@ -57,7 +57,7 @@ def new_records(batch: DataFrame, checkpoint: str, batch_id: int, by: Sequence[s
     taken_path, offsets_path = f"{checkpoint}/ranges", f"{checkpoint}/{OFFSETS_DIR}"
     offsets = earlier_batches(batch.sparkSession, offsets_path, names + OFFSETS_SCHEMA, batch_id)
     reached = offsets.groupBy(*log).agg(F.max("next_offset").alias("_next"))  # one row per partition
-    records = distinct_records(batch, by).join(F.broadcast(reached), log, "left")
+    records = distinct_records(batch, by).join(F.broadcast(reached), log, "left").persist()
     behind = F.coalesce(F.col("log_offset") < F.col("_next"), F.lit(False))
     new, old = records.where(~behind), records.where(behind)
     if not old.isEmpty():
@@ -67,4 +67,7 @@ def new_records(batch: DataFrame, checkpoint: str, batch_id: int, by: Sequence[s
     publish_batch(offset_ranges(new, log), taken_path, batch_id)
     ends = new.groupBy(*log).agg((F.max("log_offset") + 1).alias("next_offset"))
     publish_batch(ends.coalesce(1), offsets_path, batch_id)
-    yield new
+    try:
+        yield new
+    finally:
+        records.unpersist()
