@@ -167,3 +167,17 @@ def test_running_job_equals_the_replay_however_logs_lag(spark, out_dir, monkeypa
     assert spark.read.parquet(f"{out_dir}/live/quarantine").count() == 1
     latest = live.read_live_table(spark, f"{out_dir}/live", "almacen").select("record_key", "almacen")
     assert sorted(latest.collect()) == sorted(run.latest(CHANGELOGS[1]).select("record_key", "almacen").collect())
+
+
+def test_stages_of_two_times_share_the_records_that_are_alike(spark, out_dir):
+    source = write_tables(spark, f"{out_dir}/in", made_up_logs(seed=4, transactions=60))
+    run = CheckoutRun(spark, source, f"{out_dir}/run")
+    compared = run.publish_compared_stages(3)
+    columns = [c for c in compared.columns if c != "lookups"]
+    for as_of, other in ((True, "now"), (False, "then")):
+        got = compared.where(F.col("lookups") != other).select(columns).collect()
+        expected = run.publish_stages(3, as_of=as_of)[3].select(columns).collect()
+        assert sorted(map(tuple, got), key=str) == sorted(map(tuple, expected), key=str)
+    assert {r.lookups for r in compared.select("lookups").distinct().collect()} == {"then", "now", "both"}
+    records = compared.where("lookups = 'both'").groupBy("log_partition", "log_offset").count()
+    assert records.where("count > 1").isEmpty()

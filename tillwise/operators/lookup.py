@@ -28,16 +28,15 @@ REGISTER_STAGE = "caja"
 BROADCAST_ROWS = 1_000_000
 
 
-def join_checked(big: DataFrame, small: DataFrame, on, how: str = "inner", max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Join with ``small`` broadcast only when its materialised size allows it.
+def checked(small: DataFrame, label: str = "small-side", max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Store ``small`` in the shared folder, count it, and mark it for broadcast when it holds at most ``max_rows`` rows."""
+    small = stored(small, label)
+    return F.broadcast(small) if small.count() <= max_rows else small
 
-    ``small`` is stored in the shared folder, counted, and broadcast when it
-    holds at most ``max_rows`` rows; otherwise both sides shuffle.
-    """
-    small = stored(small, "small-side")
-    if small.count() <= max_rows:
-        small = F.broadcast(small)
-    return big.join(small, on, how)
+
+def join_checked(big: DataFrame, small: DataFrame, on, how: str = "inner", max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Join with ``small`` broadcast only when its materialised size allows it; otherwise both sides shuffle."""
+    return big.join(checked(small, max_rows=max_rows), on, how)
 
 
 def checked_chain(chain: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
@@ -48,8 +47,7 @@ def checked_chain(chain: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame
     the join runs in as many tasks as the scans have partitions.  Beyond the
     limit both sides shuffle on the transaction id.
     """
-    chain = stored(chain, "lookup-chain")
-    return F.broadcast(chain) if chain.count() <= max_rows else chain
+    return checked(chain, "lookup-chain", max_rows)
 
 
 def chain_tables(customers: DataFrame, stores: DataFrame | None = None, registers: DataFrame | None = None) -> DataFrame:
@@ -94,26 +92,77 @@ def _reached(columns: list[str]) -> Column:
     return reached
 
 
-def enrich_as_of(scans: DataFrame, histories: dict[str, DataFrame]) -> DataFrame:
-    """Like ``enrich``, but each scan sees the tables as they stood when it arrived.
+def _whole_time(history: DataFrame) -> DataFrame:
+    """A table's ``history`` with rows without a value (``held`` is false) for the times when a key had none.
+
+    The rows of a key cover all time: a null ``valid_from`` means since ever.
+    """
+    rising = Window.partitionBy("record_key").orderBy("valid_from")
+    before, after = F.lag("valid_to").over(rising), F.lead("valid_from").over(rising)
+    span = lambda held, start, end: F.struct(F.lit(held).alias("held"), start.alias("valid_from"), end.alias("valid_to"))
+    start, end = F.col("valid_from"), F.col("valid_to")
+    spans = F.array(
+        span(True, start, end),
+        F.when(before.isNull() | (before < start), span(False, before, start)),
+        F.when(end.isNotNull() & after.isNull(), span(False, end, F.lit(None).cast("timestamp"))),
+    )
+    values = [c for c in history.columns if c not in ("valid_from", "valid_to")]
+    spanned = history.select(*values, F.array_compact(spans).alias("_spans"))
+    return spanned.select(*values, F.explode("_spans").alias("_span")).select(*values, "_span.*")
+
+
+def chain_histories(histories: dict[str, DataFrame]) -> DataFrame:
+    """What the chained lookups of every customer key gave at each past moment.
 
     ``histories`` maps ``cliente`` and, as wanted, ``almacen`` and ``caja`` to
-    the tables' histories (see ``changelog.history``).  At most one of a key's
-    values holds at a time, so every lookup is an equi-join on the id.
+    the tables' histories (see ``changelog.history``).  The rows are those of
+    ``chain_tables``, each with the time it held for: from ``valid_from`` until
+    just before ``valid_to`` (null if it still holds).  Those of a key don't
+    overlap.
     """
-    columns, joined, key = list(scans.columns), scans, "idTrasaccion"
+    chain, key = None, None
     for prefix, (attribute, history) in zip("csr", histories.items()):
-        held = history.select(
-            F.col("record_key").alias(f"{prefix}_key"), F.col("idTrasaccion").alias(f"{prefix}_id"), attribute,
-            F.col("valid_from").alias("_from"), F.col("valid_to").alias("_to"),
-        )
-        at = F.col("appended_at")
-        current = (F.col("_from") <= at) & (F.col("_to").isNull() | (at < F.col("_to")))
-        same = joined[key] == held[f"{prefix}_key"]
-        joined = joined.join(held, same & current, "inner" if prefix == "c" else "left").drop("_from", "_to")
-        columns += [f"{prefix}_key", f"{prefix}_id", attribute]
+        if chain is None:
+            chain = history.select(
+                F.col("record_key").alias("c_key"), F.col("idTrasaccion").alias("c_id"), attribute, "valid_from", "valid_to"
+            )
+        else:
+            value = lambda name: F.when(F.col("held"), F.col(name))
+            held = _whole_time(history).select(
+                F.col("record_key").alias("_key"), value("record_key").alias(f"{prefix}_key"),
+                value("idTrasaccion").alias(f"{prefix}_id"), value(attribute).alias(attribute),
+                F.col("valid_from").alias("_from"), F.col("valid_to").alias("_to"),
+            )
+            overlap = F.coalesce(F.col("_from") < F.col("valid_to"), F.lit(True)) & F.coalesce(F.col("valid_from") < F.col("_to"), F.lit(True))
+            joined = chain.join(held, (F.col(key) == F.col("_key")) & overlap, "left")
+            chain = joined.select(
+                *[c for c in chain.columns if c not in ("valid_from", "valid_to")], f"{prefix}_key", f"{prefix}_id", attribute,
+                F.greatest("valid_from", "_from").alias("valid_from"), F.least("valid_to", "_to").alias("valid_to"),
+            )
         key = f"{prefix}_id"
-    return joined.select(*columns, _reached(columns).alias("stages"))
+    return chain
+
+
+# Which lookups an enriched scan comes from: those of its arrival, those of today, or both alike.
+THEN, NOW, BOTH = "then", "now", "both"
+
+
+def enrich_as_of(scans: DataFrame, histories: dict[str, DataFrame], and_now: bool = False) -> DataFrame:
+    """Like ``enrich``, but each scan sees the tables as they stood when it arrived.
+
+    ``histories`` are those of ``chain_histories``.  They are chained before the
+    scans are joined, so the scans move once.  With ``and_now``, scans are also
+    joined to the tables as the histories leave them, and ``lookups`` tells
+    which of the two a row comes from: ``then``, ``now`` or, if one row serves
+    for both, ``both``.
+    """
+    chain = chain_histories(histories)
+    columns = [*scans.columns, *[c for c in chain.columns if c not in ("valid_from", "valid_to")]]
+    at, lasting = F.col("appended_at"), F.col("valid_to").isNull()
+    current = (F.col("valid_from") <= at) & (lasting | (at < F.col("valid_to")))
+    joined = scans.join(chain, (F.col("idTrasaccion") == F.col("c_key")) & ((current | lasting) if and_now else current))
+    which = [F.when(current & lasting, BOTH).when(current, THEN).otherwise(NOW).alias("lookups")] if and_now else []
+    return joined.select(*columns, _reached(columns).alias("stages"), *which)
 
 
 def stage_rows(enriched: DataFrame, stage: int) -> DataFrame:
@@ -207,12 +256,13 @@ def as_of_lookup(scans: DataFrame, changes: DataFrame, attribute: str) -> DataFr
 
 
 
-def all_stage_rows(enriched: DataFrame, depth: int, topic_names: dict[int, str]) -> DataFrame:
+def all_stage_rows(enriched: DataFrame, depth: int, topic_names: dict[int, str], kept: tuple[str, ...] = ()) -> DataFrame:
     """Every enriched row once per stage it reached, up to ``depth``, in one pass.
 
     Each output row carries its stage's ``topic``, the stage's payload id as
     ``idTrasaccion`` and only the fields that stage publishes (later fields
-    are null).  ``value`` is the stage's keyed JSON.
+    are null).  ``value`` is the stage's keyed JSON.  Columns named in ``kept``
+    stay.
     """
     ids = ["c_id", "s_id", "r_id"][:depth]
     reached = F.least(F.col("stages"), F.lit(depth))
@@ -226,7 +276,7 @@ def all_stage_rows(enriched: DataFrame, depth: int, topic_names: dict[int, str])
     for i in range(2, depth + 1):
         cols[extra[i]] = F.when(stage >= i, F.col(extra[i]))
     framed = rows.select(
-        "record_key", "cliente", "plu", "ts", "appended_at", "log_partition", "log_offset", "_stage",
+        "record_key", "cliente", "plu", "ts", "appended_at", "log_partition", "log_offset", "_stage", *kept,
         *[c.alias(n) for n, c in cols.items()],
     )
     fields = ["idTrasaccion", "cliente", "plu"]
@@ -240,5 +290,6 @@ def all_stage_rows(enriched: DataFrame, depth: int, topic_names: dict[int, str])
         F.encode(value, "UTF-8").alias("value"),
         "record_key", "idTrasaccion", "cliente", "plu", "ts", "appended_at", "log_partition", "log_offset",
         *[extra[i] for i in range(2, depth + 1)],
+        *kept,
         topic.alias("topic"),
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.operators import baskets, lateness, lookup, upsert
-from tillwise.plans.baskets import CHECKOUT_EXTRA, final_baskets
+from tillwise.plans.baskets import CHECKOUT_EXTRA
 from tillwise.plans.run import CheckoutRun
 from tillwise.session import stored
 from tillwise.settings import CUSTOMERS, GRACE_MS, REGISTERS, SCANS, STORES, WINDOW_MS
@@ -64,11 +64,18 @@ def checkout_basket_restatement(spark: SparkSession, source_dir: str, out_dir: s
     """
     run = CheckoutRun(spark, source_dir, out_dir, "basket_restatement")
     run.quarantine([SCANS, CUSTOMERS, STORES, REGISTERS])
-    seen = run.publish_stages(3, as_of=True)[3].where(F.col("cliente").isNotNull())
-    store_baskets(final_baskets(seen, last_fields=CHECKOUT_EXTRA), run.path("baskets"))
-    whole = baskets.gather(run.publish_stages(3)[3].where(F.col("cliente").isNotNull()), WINDOW_MS, CHECKOUT_EXTRA)
-    closed = F.coalesce(lateness.emitted(F.col("window_end"), GRACE_MS, seen), F.lit(False))
-    corrections = stored(restatement(read_baskets(spark, run.path("baskets")), whole.where(closed)), "restatement")
+    rows = run.publish_compared_stages(3).where(F.col("cliente").isNotNull())
+    seen, latest = F.col("lookups") != lookup.NOW, F.col("lookups") != lookup.THEN
+    points = lateness.clock_points(rows.where(seen), WINDOW_MS, GRACE_MS)
+    marked = lateness.mark_late(rows, WINDOW_MS, GRACE_MS, points=points)
+    closed = marked.where(lateness.emitted(F.col("window_end"), GRACE_MS, points))
+    published = seen & ~F.col("late")
+    store_baskets(baskets.gather(closed.where(published), WINDOW_MS, CHECKOUT_EXTRA), run.path("baskets"))
+    # Baskets made of the same rows are equal; only the others are gathered again and compared.
+    unlike = lookup.checked(closed.where(published != latest).select(*BASKET_KEY).distinct(), "unlike-baskets")
+    whole = baskets.gather(closed.where(latest).join(unlike, BASKET_KEY, "left_semi"), WINDOW_MS, CHECKOUT_EXTRA)
+    before = read_baskets(spark, run.path("baskets")).join(unlike, BASKET_KEY, "left_semi")
+    corrections = stored(restatement(before, whole), "restatement")
     apply_restatement(spark, corrections, run.path("baskets"))
     return corrections
 

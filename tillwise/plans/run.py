@@ -127,9 +127,9 @@ class CheckoutRun:
         source = scans if scans is not None else self.scans()
         return lookup.enrich(source, chain, keep_misses)
 
-    def enriched_as_of(self, depth: int) -> DataFrame:
+    def enriched_as_of(self, depth: int, and_now: bool = False) -> DataFrame:
         """Scans with what the first ``depth`` tables held when each scan arrived (not stored)."""
-        return lookup.enrich_as_of(self.scans(), {s.topic: self.history(s) for s in TABLE_FOR_DEPTH[depth]})
+        return lookup.enrich_as_of(self.scans(), {s.topic: self.history(s) for s in TABLE_FOR_DEPTH[depth]}, and_now)
 
     def publish_stages(
         self, depth: int, scans: DataFrame | None = None, tag: str = "", as_of: bool = False
@@ -156,6 +156,17 @@ class CheckoutRun:
             self._stages[key] = out
         return self._stages[key]
 
+    def publish_compared_stages(self, depth: int) -> DataFrame:
+        """Publish stage topics 1..depth with lookups of two times; returns the last stage's typed rows.
+
+        The topics hold every scan as the tables stood when it arrived and as
+        the logs leave them.  Mostly both are alike and are published as one
+        record; ``lookups`` says which of them a record is.
+        """
+        rows = lookup.all_stage_rows(self.enriched_as_of(depth, and_now=True), depth, self.stage_topics, ("lookups",))
+        published = topics.publish(rows, self.path("topics", "compared_stages"), partition_by=["topic"])
+        return published.where(F.col("topic") == self.stage_topics[depth]).select(*STAGE_BASE, *STAGE_FIELDS[depth][3:], "lookups")
+
 
 def stage_records(rows: DataFrame, stage: int) -> DataFrame:
     """Keyed JSON records of a stage, with typed columns kept for consumers."""

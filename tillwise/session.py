@@ -114,23 +114,31 @@ def ship_code(spark: SparkSession) -> None:
 
 # Folders that one task of a table's writer keeps open before it sorts its rows by folder.
 OPEN_FOLDERS = 8
-_OPEN_FOLDERS_KEY = "spark.sql.maxConcurrentOutputFileWriters"
+# Times as whole numbers, which pack far smaller than the default's 12 bytes.
+_WRITE_SETTINGS = {
+    "spark.sql.maxConcurrentOutputFileWriters": str(OPEN_FOLDERS),
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+}
 
 
 def write_table(df, path: str, partition_by: list[str] | tuple[str, ...] = (), mode: str = "errorifexists") -> None:
     """Write ``df`` as parquet files for later steps, with few bytes and no needless sort.
 
-    Zstandard takes about 60% of the default codec's space.  With few folders per
-    task, rows go straight to their folder instead of being sorted, and
+    Zstandard takes about 60% of the default codec's space, and version 2 pages
+    keep numbers and texts as differences from the row before.  With few folders
+    per task, rows go straight to their folder instead of being sorted, and
     spilled, by it first.
     """
     conf = df.sparkSession.conf
-    before = conf.get(_OPEN_FOLDERS_KEY)
-    conf.set(_OPEN_FOLDERS_KEY, str(OPEN_FOLDERS))
+    before = {key: conf.get(key) for key in _WRITE_SETTINGS}
+    for key, value in _WRITE_SETTINGS.items():
+        conf.set(key, value)
     try:
-        df.write.mode(mode).option("compression", "zstd").partitionBy(*partition_by).parquet(path)
+        writer = df.write.mode(mode).option("compression", "zstd").option("parquet.writer.version", "PARQUET_2_0")
+        writer.partitionBy(*partition_by).parquet(path)
     finally:
-        conf.set(_OPEN_FOLDERS_KEY, before)
+        for key, value in before.items():
+            conf.set(key, value)
 
 
 def stored(df, label: str = "stored"):
