@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillwise.operators import upsert
-from tillwise.session import write_hidden
+from tillwise.session import stored, write_hidden
 
 KEYS, VERSION, COLUMNS = ["k"], ["v"], ["x"]
 
@@ -85,3 +85,16 @@ def test_appending_reads_nothing_and_keeps_the_newest(spark, out_dir):
 def test_a_table_made_from_no_rows_can_be_read(spark, out_dir):
     assert put(spark, [], f"{out_dir}/table") == 0
     assert table(spark, f"{out_dir}/table") == {}
+
+
+def test_stored_tables_give_back_every_type(spark):
+    rows = spark.range(20_000).selectExpr(
+        "id", "if(id % 7 = 0, null, cast(id * 7919 as int)) AS i", "cast(hash(id) AS float) AS f", "sqrt(id) AS d", "id % 3 = 0 AS b",
+        "if(id % 5 = 0, null, md5(cast(id AS string))) AS s", "cast(md5(cast(id AS string)) AS binary) AS raw", "cast(id AS decimal(30, 4)) AS m",
+        "timestamp_micros(id * 123456789123 - 9000000000000000) AS t", "date_from_unix_date(cast(id - 9999 AS int)) AS day",
+        "transform(sequence(0, id % 9), x -> sqrt(x + id)) AS vector", "transform(sequence(0, id % 4), x -> struct(x + id AS n, md5(string(x + id)) AS w)) AS items",
+        "if(id % 4 = 0, null, array(id, null, hash(id))) AS longs", "array(timestamp_micros(id), null) AS times",
+    )
+    back = stored(rows)
+    assert back.schema.simpleString() == rows.schema.simpleString()
+    assert rows.exceptAll(back).isEmpty() and back.count() == 20_000
