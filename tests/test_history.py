@@ -131,6 +131,18 @@ def test_ranges_of_offsets(spark, monkeypatch):
     assert left == [(1, o) for o in range(30) if o not in offsets] + [(2, 1)]
 
 
+def test_one_pass_over_the_offsets_finds_ranges_and_copies(spark, out_dir):
+    log = spark.createDataFrame([(0, o, "x") for o in (1, 2, 2, 3, 7, 7, 7)], "log_partition int, log_offset long, value string")
+    ranges = records.offset_ranges(log)
+    assert ranges._jdf.queryExecution().executedPlan().toString().count("hashpartitioning") == 1
+    assert sorted((r.first, r.last, r.copied) for r in ranges.collect()) == [(1, 3, [2]), (7, 7, [7])]
+    first = records.new_records(log, out_dir, 0)
+    assert sorted(r.log_offset for r in first.collect()) == [1, 2, 3, 7]
+    later = spark.createDataFrame([(0, o, "x") for o in (3, 5, 5, 7, 8)], log.schema)
+    for _ in range(2):  # a batch that runs again takes the same records
+        assert sorted(r.log_offset for r in records.new_records(later, out_dir, 1).collect()) == [5, 8]
+
+
 def test_running_job_equals_the_replay_however_logs_lag(spark, out_dir, monkeypatch):
     """Slices that cut every log elsewhere, one partition behind the others, and copies of old records."""
     monkeypatch.setattr(live, "PARTS_PER_BASE", 2)

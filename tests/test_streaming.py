@@ -6,7 +6,7 @@ import os
 from pyspark.sql import functions as F
 
 from tillwise.sources.logs import read_committed_offsets
-from tillwise.streaming import jobs
+from tillwise.streaming import jobs, publish
 
 from helpers import envelope
 from test_windows import TEN_ROWS
@@ -41,6 +41,16 @@ def test_stepped_stream_emits_each_basket_once_after_its_window(spark, out_dir):
     assert spark.read.parquet(stage).count() == 10
 
 
+def test_one_write_publishes_a_batch_to_all_topics(spark, out_dir):
+    rows = spark.createDataFrame([(1, "a"), (2, "a"), (2, "b")], "n int, topic string")
+    os.makedirs(f"{out_dir}/b/batch=0")  # published before a restart
+    for _ in range(2):
+        publish.publish_topics(rows, out_dir, 0, ["a", "b", "c"])
+    assert sorted(r.n for r in spark.read.schema("n int").parquet(f"{out_dir}/a").collect()) == [1, 2]
+    assert [os.listdir(f"{out_dir}/{topic}/batch=0") for topic in "bc"] == [[], []]
+    assert sorted(os.listdir(out_dir)) == ["a", "b", "c"]
+
+
 def test_restarted_ingest_repeats_and_loses_nothing(spark, out_dir):
     topic = f"{out_dir}/topics/scan_log"
     os.makedirs(topic)

@@ -165,23 +165,6 @@ def enrich_as_of(scans: DataFrame, histories: dict[str, DataFrame], and_now: boo
     return joined.select(*columns, _reached(columns).alias("stages"), *which)
 
 
-def stage_rows(enriched: DataFrame, stage: int) -> DataFrame:
-    """Published rows of one stage: the id is the payload id of the last table used.
-
-    Stage 1 carries ``cliente``; stage 2 adds ``almacen``; stage 3 adds ``caja``.
-    """
-    base = ["record_key", "cliente", "plu", "ts", "appended_at", "log_partition", "log_offset"]
-    ids = {1: "c_id", 2: "s_id", 3: "r_id"}
-    extra = {1: [], 2: ["almacen"], 3: ["almacen", "caja"]}
-    cols = [
-        F.col("record_key"),
-        F.col(ids[stage]).alias("idTrasaccion"),
-        *[F.col(c) for c in base[1:]],
-        *[F.col(c) for c in extra[stage]],
-    ]
-    return enriched.where(F.col("stages") >= stage).select(*cols)
-
-
 def misses(enriched: DataFrame) -> DataFrame:
     """Scans lost at a lookup, with the stage that failed and the id it looked up."""
     stage = (

@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.functions.columns import keyed_json, utf8_bytes
 from tillwise.operators import changelog, lookup
 from tillwise.session import ensure_checkpoint_dir, run_dir, ship_code, write_table
 from tillwise.settings import (
@@ -166,12 +165,3 @@ class CheckoutRun:
         rows = lookup.all_stage_rows(self.enriched_as_of(depth, and_now=True), depth, self.stage_topics, ("lookups",))
         published = topics.publish(rows, self.path("topics", "compared_stages"), partition_by=["topic"])
         return published.where(F.col("topic") == self.stage_topics[depth]).select(*STAGE_BASE, *STAGE_FIELDS[depth][3:], "lookups")
-
-
-def stage_records(rows: DataFrame, stage: int) -> DataFrame:
-    """Keyed JSON records of a stage, with typed columns kept for consumers."""
-    return rows.select(
-        utf8_bytes("record_key").alias("key"),
-        keyed_json(STAGE_FIELDS[stage]).alias("value"),
-        *rows.columns,
-    )

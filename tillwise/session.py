@@ -119,6 +119,20 @@ _WRITE_SETTINGS = {
     "spark.sql.maxConcurrentOutputFileWriters": str(OPEN_FOLDERS),
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
+WRITE_OPTIONS = {"compression": "zstd", "parquet.writer.version": "PARQUET_2_0"}
+
+
+@contextmanager
+def write_settings(spark: SparkSession) -> Iterator[None]:
+    """Session settings for writing tables; a stream started within the block keeps them."""
+    before = {key: spark.conf.get(key) for key in _WRITE_SETTINGS}
+    for key, value in _WRITE_SETTINGS.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
 
 
 def write_table(df, path: str, partition_by: list[str] | tuple[str, ...] = (), mode: str = "errorifexists") -> None:
@@ -129,16 +143,8 @@ def write_table(df, path: str, partition_by: list[str] | tuple[str, ...] = (), m
     per task, rows go straight to their folder instead of being sorted, and
     spilled, by it first.
     """
-    conf = df.sparkSession.conf
-    before = {key: conf.get(key) for key in _WRITE_SETTINGS}
-    for key, value in _WRITE_SETTINGS.items():
-        conf.set(key, value)
-    try:
-        writer = df.write.mode(mode).option("compression", "zstd").option("parquet.writer.version", "PARQUET_2_0")
-        writer.partitionBy(*partition_by).parquet(path)
-    finally:
-        for key, value in before.items():
-            conf.set(key, value)
+    with write_settings(df.sparkSession):
+        df.write.mode(mode).options(**WRITE_OPTIONS).partitionBy(*partition_by).parquet(path)
 
 
 def stored(df, label: str = "stored"):

@@ -56,7 +56,13 @@ def distinct_records(log: DataFrame, by: Sequence[str] = (), max_ids: int = COPI
     """
     ids = [*by, *RECORD_ID]
     counts = log.groupBy(*ids).agg(F.count(F.lit(1)).alias("_copies"))
-    copied = stored(counts.where("_copies > 1").select(*[F.col(c).alias(f"_{c}") for c in ids]), "copied-records")
+    return without_copies(log, stored(counts.where("_copies > 1").select(*ids), "copied-records"), by, max_ids)
+
+
+def without_copies(log: DataFrame, copied: DataFrame, by: Sequence[str] = (), max_ids: int = COPIED_IDS) -> DataFrame:
+    """``log`` with one row per record; ``copied`` has the ids, once each, of the records that come more than once."""
+    ids = [*by, *RECORD_ID]
+    copied = copied.select(*[F.col(c).alias(f"_{c}") for c in ids])
     n = copied.count()
     if n == 0:
         return log

@@ -22,12 +22,12 @@ from tillwise.functions.columns import ARRIVAL_COLUMNS, newest_first_join
 from tillwise.operators import changelog, lookup, routing, upsert
 from tillwise.plans.baskets import basket_records
 from tillwise.plans.counts import COUNT_DAY, COUNT_KEYS
-from tillwise.plans.run import STAGE_TOPICS, stage_records
-from tillwise.session import ensure_checkpoint_dir, ship_code, stored
+from tillwise.plans.run import STAGE_TOPICS
+from tillwise.session import WRITE_OPTIONS, ensure_checkpoint_dir, ship_code, stored, write_settings
 from tillwise.settings import CUSTOMERS, EXCLUDED_PLU, GRACE_MS, RUNNING_GRACE_MS, SCANS, WINDOW_MS, TopicSpec
 from tillwise.sources import topics
 from tillwise.sources.logs import ENVELOPE_SCHEMA
-from tillwise.streaming.publish import publish_batch
+from tillwise.streaming.publish import publish_batch, publish_topics
 from tillwise.streaming.records import new_records
 
 STAGE_SCHEMA = {
@@ -63,8 +63,7 @@ def start(stream: DataFrame, handle, checkpoint: str) -> StreamingQuery:
     """Run ``handle`` on each batch of a topic, every record of the log once."""
 
     def once(batch: DataFrame, batch_id: int) -> None:
-        with new_records(batch, checkpoint, batch_id) as records:
-            handle(records, batch_id)
+        handle(new_records(batch, checkpoint, batch_id), batch_id)
 
     return (
         stream.writeStream.foreachBatch(once)
@@ -168,11 +167,8 @@ def enrichment_stream(
         publish_batch(topics.reject_rows(decoded, SCANS), f"{out_dir}/quarantine", batch_id)
         scans = topics.typed_rows(decoded, SCANS).where(~F.col("is_null_value")).drop("is_null_value")
         chain = load_chain() if refresh_lookups else chain_at_start
-        enriched = lookup.enrich(scans, chain).persist()
-        for stage in range(1, depth + 1):
-            rows = lookup.stage_rows(enriched, stage)
-            publish_batch(stage_records(rows, stage), f"{out_dir}/{STAGE_TOPICS[stage]}", batch_id)
-        enriched.unpersist()
+        rows = lookup.all_stage_rows(lookup.enrich(scans, chain), depth, STAGE_TOPICS)
+        publish_topics(rows, out_dir, batch_id, [STAGE_TOPICS[stage] for stage in range(1, depth + 1)])
         decoded.unpersist()
 
     return start(read_topic_stream(spark, topic_dir), handle, checkpoint)
@@ -184,6 +180,20 @@ def read_stage_stream(spark: SparkSession, stage_dir: str, depth: int) -> DataFr
 
 
 # -- windows -------------------------------------------------------------------
+def _append(rows: DataFrame, out_dir: str, checkpoint: str) -> StreamingQuery:
+    """Write finished rows to a folder, each once."""
+    with write_settings(rows.sparkSession):
+        return (
+            rows.writeStream.format("parquet")
+            .options(**WRITE_OPTIONS)
+            .option("path", out_dir)
+            .option("checkpointLocation", checkpoint)
+            .outputMode("append")
+            .trigger(availableNow=True)
+            .start()
+        )
+
+
 def _windowed(rows: DataFrame, window_ms: int, grace_ms: int) -> DataFrame:
     return rows.where(F.col("cliente").isNotNull()).withWatermark("ts", f"{grace_ms} milliseconds").groupBy(
         "cliente", F.window("ts", f"{window_ms} milliseconds")
@@ -223,14 +233,7 @@ def basket_stream(
         *[F.col(f"_last.{c}").alias(c) for c in last_fields],
     )
     records = basket_records(result, ["idTrasaccion", "cliente", "plu", *last_fields])
-    return (
-        records.writeStream.format("parquet")
-        .option("path", out_dir)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
-    )
+    return _append(records, out_dir, checkpoint)
 
 
 def final_count_stream(
@@ -241,20 +244,10 @@ def final_count_stream(
     agg = _windowed(read_stage_stream(spark, stage_dir, 1), window_ms, grace_ms).agg(
         F.count(F.lit(1)).alias("n_scans")
     )
-    return (
-        agg.select(
-            "cliente",
-            F.col("window.start").alias("window_start"),
-            F.col("window.end").alias("window_end"),
-            "n_scans",
-        )
-        .writeStream.format("parquet")
-        .option("path", out_dir)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
+    counts = agg.select(
+        "cliente", F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "n_scans"
     )
+    return _append(counts, out_dir, checkpoint)
 
 
 def running_count_stream(

@@ -90,7 +90,8 @@ class LiveCheckout:
     def step(self, batch: DataFrame, batch_id: int) -> None:
         """Take one batch of the streams all the way to published baskets."""
         spark = batch.sparkSession
-        with temporary_tables(spark), new_records(batch.where(F.col("table") != ENDS), self.state_dir, batch_id, ["table"]) as records:
+        with temporary_tables(spark):
+            records = new_records(batch.where(F.col("table") != ENDS), self.state_dir, batch_id, ["table"]).persist()
             scans = self._decode(records, batch_id)
             frontier = self._frontier(records, batch.where(F.col("table") == ENDS), batch_id)
             waiting = read_batch(spark, f"{self.state_dir}/waiting", _SCANS, batch_id - 1)
@@ -107,6 +108,7 @@ class LiveCheckout:
             if frontier is not None and batch_id % PARTS_PER_BASE == PARTS_PER_BASE - 1:
                 publish_batch(still_needed(changes, frontier), f"{self.out_dir}/lookup-bases", batch_id)
             self._baskets(spark, batch_id)
+            records.unpersist()
 
     def _decode(self, records: DataFrame, batch_id: int) -> DataFrame:
         """Publish invalid records and changes of the lookup tables; returns the scans with a value."""

@@ -15,7 +15,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.session import file_system, path_exists, reveal, write_hidden
+from tillwise.session import discard, file_system, path_exists, reveal, write_hidden
 
 
 def publish_batch(df: DataFrame, topic_dir: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> bool:
@@ -28,6 +28,22 @@ def publish_batch(df: DataFrame, topic_dir: str, batch_id: int, partition_by: tu
     return True
 
 
+def publish_topics(df: DataFrame, out_dir: str, batch_id: int, topics: list[str]) -> None:
+    """Write ``df`` in one pass as batch ``batch_id`` of the folder topics that its ``topic`` column names."""
+    spark = df.sparkSession
+    finals = {topic: f"{out_dir.rstrip('/')}/{topic}/batch={batch_id}" for topic in topics}
+    missing = {topic: final for topic, final in finals.items() if not path_exists(spark, final)}
+    if not missing:
+        return
+    pending = write_hidden(df, out_dir, ("topic",))
+    for topic, final in missing.items():
+        for folder in (f"{pending}/topic={topic}", f"{out_dir.rstrip('/')}/{topic}"):  # absent without rows, or before the first batch
+            fs, hpath = file_system(spark, folder)
+            fs.mkdirs(hpath)
+        reveal(spark, f"{pending}/topic={topic}", final)
+    discard(spark, pending)
+
+
 def published_batches(spark: SparkSession, topic_dir: str) -> list[int]:
     """Numbers of the batches in a folder topic, rising."""
     fs, folder = file_system(spark, topic_dir)

@@ -7,22 +7,23 @@ Nothing is dropped for being old, and a batch that runs again after a failure
 only looks at the batches before it, so it takes the same records.
 
 The records taken are kept as ranges of offsets, so what is stored and read
-back grows with the gaps in the log, not with its records.
+back grows with the gaps in the log, not with its records.  The pass over the
+batch's offsets that finds the ranges also finds the copies; after it, only the
+ranges tell whether a batch reaches back behind earlier ones.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwise.sources.logs import OFFSETS_DIR, OFFSETS_SCHEMA, distinct_records
-from tillwise.streaming.publish import earlier_batches, publish_batch
+from tillwise.sources.logs import OFFSETS_DIR, OFFSETS_SCHEMA, without_copies
+from tillwise.streaming.publish import earlier_batches, publish_batch, read_batch
 
 SPAN = 65_536  # a range never crosses a multiple of this offset
-RANGES_SCHEMA = "log_partition int, span bigint, first bigint, last bigint"
+RANGES_SCHEMA = "log_partition int, span bigint, first bigint, last bigint, copied array<bigint>"
 
 
 def _span() -> Column:
@@ -30,10 +31,15 @@ def _span() -> Column:
 
 
 def offset_ranges(records: DataFrame, log: Sequence[str] = ("log_partition",)) -> DataFrame:
-    """Runs of consecutive offsets in distinct ``records``: their span, first and last offset."""
+    """Runs of consecutive offsets in ``records``: their span, first and last offset, and the offsets that come again."""
     order = Window.partitionBy(*log, "span").orderBy("log_offset")
-    runs = records.select(*log, _span(), "log_offset").withColumn("_run", F.col("log_offset") - F.row_number().over(order))
-    return runs.groupBy(*log, "span", "_run").agg(F.min("log_offset").alias("first"), F.max("log_offset").alias("last")).drop("_run")
+    again = F.when(F.col("log_offset") == F.lag("log_offset").over(order), F.col("log_offset"))
+    runs = records.select(*log, _span(), "log_offset").select(
+        "*", (F.col("log_offset") - F.dense_rank().over(order)).alias("_run"), again.alias("_again")
+    )
+    return runs.groupBy(*log, "span", "_run").agg(
+        F.min("log_offset").alias("first"), F.max("log_offset").alias("last"), F.collect_set("_again").alias("copied")
+    ).drop("_run")
 
 
 def outside(records: DataFrame, ranges: DataFrame, log: Sequence[str] = ("log_partition",)) -> DataFrame:
@@ -46,28 +52,24 @@ def outside(records: DataFrame, ranges: DataFrame, log: Sequence[str] = ("log_pa
     return spanned.join(held, inside, "left_anti").select(*records.columns)
 
 
-@contextmanager
-def new_records(batch: DataFrame, checkpoint: str, batch_id: int, by: Sequence[str] = ()) -> Iterator[DataFrame]:
+def new_records(batch: DataFrame, checkpoint: str, batch_id: int, by: Sequence[str] = ()) -> DataFrame:
     """The records of ``batch`` that no earlier batch took, each once.
 
     ``by`` names text columns that tell several logs in one batch apart.
     """
-    log = [*by, "log_partition"]
+    spark, log = batch.sparkSession, [*by, "log_partition"]
     names = "".join(f"{column} string, " for column in by)
     taken_path, offsets_path = f"{checkpoint}/ranges", f"{checkpoint}/{OFFSETS_DIR}"
-    offsets = earlier_batches(batch.sparkSession, offsets_path, names + OFFSETS_SCHEMA, batch_id)
-    reached = offsets.groupBy(*log).agg(F.max("next_offset").alias("_next"))  # one row per partition
-    records = distinct_records(batch, by).join(F.broadcast(reached), log, "left").persist()
-    behind = F.coalesce(F.col("log_offset") < F.col("_next"), F.lit(False))
-    new, old = records.where(~behind), records.where(behind)
-    if not old.isEmpty():
-        taken = earlier_batches(batch.sparkSession, taken_path, names + RANGES_SCHEMA, batch_id)
-        new = new.unionByName(outside(old, taken, log))
-    new = new.select(*batch.columns)
-    publish_batch(offset_ranges(new, log), taken_path, batch_id)
-    ends = new.groupBy(*log).agg((F.max("log_offset") + 1).alias("next_offset"))
+    publish_batch(offset_ranges(batch, log), taken_path, batch_id)
+    ranges = read_batch(spark, taken_path, names + RANGES_SCHEMA, batch_id)
+    ends = ranges.groupBy(*log).agg((F.max("last") + 1).alias("next_offset"))
     publish_batch(ends.coalesce(1), offsets_path, batch_id)
-    try:
-        yield new
-    finally:
-        records.unpersist()
+    records = without_copies(batch, ranges.select(*log, F.explode("copied").alias("log_offset")), by)
+    offsets = earlier_batches(spark, offsets_path, names + OFFSETS_SCHEMA, batch_id)
+    reached = F.broadcast(offsets.groupBy(*log).agg(F.max("next_offset").alias("_next")))  # one row per partition
+    if ranges.join(reached, log).where(F.col("first") < F.col("_next")).isEmpty():
+        return records
+    placed = records.join(reached, log, "left")
+    behind = F.coalesce(F.col("log_offset") < F.col("_next"), F.lit(False))
+    taken = earlier_batches(spark, taken_path, names + RANGES_SCHEMA, batch_id)
+    return placed.where(~behind).unionByName(outside(placed.where(behind), taken, log)).select(*batch.columns)
