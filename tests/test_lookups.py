@@ -1,6 +1,7 @@
 """Changelog compaction, snapshot merges and the three-stage lookup."""
 
 import json
+import os
 
 from pyspark.sql import functions as F
 
@@ -122,3 +123,13 @@ def test_chain_is_one_row_per_customer_key(spark, out_dir):
     run = CheckoutRun(spark, tables(spark, out_dir), f"{out_dir}/run2")
     chain = lookup.chain_tables(*(run.latest(s) for s in (CUSTOMERS,)))
     assert chain.count() == chain.select("c_key").distinct().count()
+
+
+def test_large_lookup_tables_are_joined_without_being_stored(spark, out_dir, monkeypatch):
+    from tillwise.plans.run import CheckoutRun
+
+    run = CheckoutRun(spark, tables(spark, out_dir), f"{out_dir}/run")
+    broadcast = sorted(run.enriched(3).collect(), key=str)
+    monkeypatch.setattr(lookup, "BROADCAST_ROWS", 0)
+    assert broadcast and sorted(run.enriched(3).collect(), key=str) == broadcast
+    assert not os.path.exists(f"{out_dir}/run/lookup")

@@ -1,5 +1,6 @@
 """Lateness, baskets and counts on the ten-row window example and on random logs."""
 
+import re
 import random
 
 from pyspark.sql import functions as F
@@ -267,3 +268,9 @@ def test_final_baskets_read_their_input_once_after_the_clock_points(spark, out_d
     as_frame(spark, random_rows(31, 50)).write.parquet(f"{out_dir}/stage")
     plan = final_baskets(spark.read.parquet(f"{out_dir}/stage"))._jdf.queryExecution().executedPlan().toString()
     assert plan.count(f"{out_dir}/stage]") == 1
+
+
+def test_baskets_move_their_scans_without_the_window(spark):
+    plan = baskets.gather(as_frame(spark, random_rows(23, 60)), 60_000)._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(cliente" in plan
+    assert not re.search(r"hashpartitioning\(cliente#\d+, window_start", plan)

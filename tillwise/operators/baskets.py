@@ -49,8 +49,9 @@ def gather(
     keys = [*group, "window_start"]
     last_fields = [c for c in dict.fromkeys(["idTrasaccion", *last_fields]) if c not in joined]
     block = F.floor(F.unix_millis("appended_at") / F.lit(block_ms)).cast("long")
-    needed = dict.fromkeys([*keys, *ARRIVAL_COLUMNS, "ts", *joined, *last_fields])
-    blocked = with_window(rows, window_ms).select(*needed).repartition(*keys).withColumn("_block", block)
+    needed = dict.fromkeys([*group, *ARRIVAL_COLUMNS, "ts", *joined, *last_fields])
+    start = window_start("ts", window_ms)  # told from ts again after the shuffle, which so carries one column less
+    blocked = rows.select(*needed).repartition(*group, start).withColumns({"window_start": start, "_block": block})
     last = F.max(F.struct(*[F.col(c) for c in ARRIVAL_COLUMNS], F.struct(*last_fields).alias("fields")))
     items = F.sort_array(F.collect_list(F.struct(*[F.col(c) for c in ARRIVAL_COLUMNS], F.struct(*joined).alias("fields"))), asc=False)
 

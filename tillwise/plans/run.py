@@ -100,11 +100,14 @@ class CheckoutRun:
         return path
 
     # -- lookup tables and enrichment --------------------------------------
+    def _compacted(self, spec: TopicSpec) -> DataFrame:
+        return changelog.latest_table(self.typed(spec), list(spec.fields))
+
     def latest(self, spec: TopicSpec) -> DataFrame:
         """The compacted lookup table of a changelog, stored for the joins."""
         if spec.table not in self._latest:
             path = self.path("lookup", spec.topic)
-            write_table(changelog.latest_table(self.typed(spec), list(spec.fields)), path, mode="overwrite")
+            write_table(self._compacted(spec), path, mode="overwrite")
             self._latest[spec.table] = self.spark.read.parquet(path)
         return self._latest[spec.table]
 
@@ -121,8 +124,11 @@ class CheckoutRun:
 
     def enriched(self, depth: int, keep_misses: bool = False, scans: DataFrame | None = None) -> DataFrame:
         """Scans joined to the first ``depth`` lookup tables (not stored)."""
-        tables = [self.latest(s) for s in TABLE_FOR_DEPTH[depth]]
-        chain = lookup.checked_chain(lookup.chain_tables(*tables))
+        # Compaction leaves each table dealt by the key it is joined on, so storing it first would only move it again.
+        tables = [self._latest.get(s.table, self._compacted(s)) for s in TABLE_FOR_DEPTH[depth]]
+        chain = lookup.chain_tables(*tables)
+        if self.decoded(CUSTOMERS).count() <= lookup.BROADCAST_ROWS:  # the chain has no more rows than that
+            chain = lookup.checked_chain(chain)
         source = scans if scans is not None else self.scans()
         return lookup.enrich(source, chain, keep_misses)
 
