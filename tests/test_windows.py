@@ -1,7 +1,7 @@
 """Lateness, baskets and counts on the ten-row window example and on random logs."""
 
-import re
 import random
+import re
 
 from pyspark.sql import functions as F
 
