@@ -3,14 +3,17 @@
 import json
 import os
 import random
+from functools import reduce
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.operators import changelog
 from tillwise.plans import audit, baskets, lookups
 from tillwise.plans.run import CheckoutRun
 from tillwise.settings import CHANGELOGS
+from tillwise.sources import topics
 from tillwise.streaming import jobs, live, records
 
 from helpers import at, envelope, write_tables
@@ -181,6 +184,16 @@ def test_running_job_equals_the_replay_however_logs_lag(spark, out_dir, monkeypa
     assert sorted(latest.collect()) == sorted(run.latest(CHANGELOGS[1]).select("record_key", "almacen").collect())
 
 
+def test_running_job_decodes_every_record_once(spark, out_dir, monkeypatch):
+    decoded, decode_topic = spark.sparkContext.accumulator(0), topics.decode_topic
+    counted = F.udf(lambda offset: decoded.add(1) is None, "boolean").asNondeterministic()
+    monkeypatch.setattr(topics, "decode_topic", lambda records, spec: decode_topic(records.where(counted("log_offset")), spec))
+    logs = made_up_logs(seed=4, transactions=20)
+    batch = reduce(DataFrame.unionByName, [envelope(spark, rows).coalesce(1).withColumn("table", F.lit(table)) for table, rows in logs.items()])
+    live.LiveCheckout(f"{out_dir}/live", f"{out_dir}/state").step(batch, 0)
+    assert decoded.value == batch.distinct().count()
+
+
 def test_stages_of_two_times_share_the_records_that_are_alike(spark, out_dir):
     source = write_tables(spark, f"{out_dir}/in", made_up_logs(seed=4, transactions=60))
     run = CheckoutRun(spark, source, f"{out_dir}/run")

@@ -31,7 +31,7 @@ from tillwise.operators import baskets, changelog, lateness, lookup
 from tillwise.plans.baskets import CHECKOUT_EXTRA, basket_records
 from tillwise.plans.run import STAGE_TOPICS
 from tillwise.session import ensure_checkpoint_dir, ship_code, stored, temporary_tables
-from tillwise.settings import CHANGELOGS, CHECKOUT_BASKETS_TOPIC, GRACE_MS, SCANS, STAGE_REGISTER, WINDOW_MS
+from tillwise.settings import CHANGELOGS, CHECKOUT_BASKETS_TOPIC, GRACE_MS, SCANS, STAGE_REGISTER, WINDOW_MS, TopicSpec
 from tillwise.sources import topics
 from tillwise.streaming.publish import earlier_batches, publish_batch, published_batches, read_batch
 from tillwise.streaming.records import new_records
@@ -92,11 +92,14 @@ class LiveCheckout:
         spark = batch.sparkSession
         with temporary_tables(spark):
             records = new_records(batch.where(F.col("table") != ENDS), self.state_dir, batch_id, ["table"]).persist()
-            scans = self._decode(records, batch_id)
+            decoded = decode_logs(records).persist()
+            scans = self._publish_decoded(decoded, batch_id)
             frontier = self._frontier(records, batch.where(F.col("table") == ENDS), batch_id)
             waiting = read_batch(spark, f"{self.state_dir}/waiting", _SCANS, batch_id - 1)
             scans = stored(waiting.unionByName(scans.select(*waiting.columns)), "scans")
             ready = F.lit(False) if frontier is None else F.col("appended_at") < F.lit(frontier)
+            records.unpersist()
+            decoded.unpersist()
             publish_batch(scans.where(~ready), f"{self.state_dir}/waiting", batch_id)
             changes = stored(read_changes(spark, self.out_dir, batch_id), "changes")
             histories = {
@@ -108,23 +111,19 @@ class LiveCheckout:
             if frontier is not None and batch_id % PARTS_PER_BASE == PARTS_PER_BASE - 1:
                 publish_batch(still_needed(changes, frontier), f"{self.out_dir}/lookup-bases", batch_id)
             self._baskets(spark, batch_id)
-            records.unpersist()
 
-    def _decode(self, records: DataFrame, batch_id: int) -> DataFrame:
+    def _publish_decoded(self, decoded: DataFrame, batch_id: int) -> DataFrame:
         """Publish invalid records and changes of the lookup tables; returns the scans with a value."""
-        decoded = {
-            spec: topics.decode_topic(records.where(F.col("table") == spec.table).drop("table"), spec) for spec in (SCANS, *CHANGELOGS)
-        }
-        rejects = [topics.reject_rows(rows, spec) for spec, rows in decoded.items()]
+        rejects = [topics.reject_rows(_of_log(decoded, spec), spec) for spec in (SCANS, *CHANGELOGS)]
         publish_batch(reduce(DataFrame.unionByName, rejects), f"{self.out_dir}/quarantine", batch_id)
         changes = [
-            topics.typed_rows(decoded[spec], spec).select(
+            topics.typed_rows(_of_log(decoded, spec), spec).select(
                 F.lit(spec.topic).alias("topic"), "record_key", "idTrasaccion", F.col(spec.topic).alias("attribute"), "is_null_value", *ARRIVAL_COLUMNS
             )
             for spec in CHANGELOGS
         ]
         publish_batch(reduce(DataFrame.unionByName, changes), f"{self.out_dir}/lookups", batch_id)
-        return topics.typed_rows(decoded[SCANS], SCANS).where("NOT is_null_value")
+        return topics.typed_rows(_of_log(decoded, SCANS), SCANS).where("NOT is_null_value")
 
     def _frontier(self, records: DataFrame, ends: DataFrame, batch_id: int) -> datetime | None:
         """The time up to which every known log partition has been read; None if one hasn't begun."""
@@ -163,6 +162,20 @@ class LiveCheckout:
         publish_batch(records, f"{self.out_dir}/{CHECKOUT_BASKETS_TOPIC}", batch_id)
 
 
+def decode_logs(records: DataFrame) -> DataFrame:
+    """The records of all logs decoded, with their ``table``; the second field of each is its ``attribute``."""
+    decoded = [
+        topics.decode_topic(records.where(F.col("table") == spec.table).drop("table"), spec)
+        .withColumnRenamed(spec.fields[1], "attribute").withColumn("table", F.lit(spec.table))
+        for spec in (SCANS, *CHANGELOGS)
+    ]
+    return reduce(DataFrame.unionByName, decoded)
+
+
+def _of_log(decoded: DataFrame, spec: TopicSpec) -> DataFrame:
+    return decoded.where(F.col("table") == spec.table).withColumnRenamed("attribute", spec.fields[1])
+
+
 def _of_topic(changes: DataFrame, topic: str) -> DataFrame:
     return changes.where(F.col("topic") == topic).withColumnRenamed("attribute", topic)
 
